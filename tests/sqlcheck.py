@@ -42,8 +42,14 @@ def _norm(v):
     return (6, str(v))
 
 
+def _float_key(v: float) -> tuple:
+    if math.isfinite(v) and v == int(v):
+        return (0, int(v))
+    return (1, float(f"{v:.6g}"))
+
+
 def _sort_key(row: tuple) -> tuple:
-    return tuple((k, f"{v:.6g}" if isinstance(v, float) else v) for k, v in row)
+    return tuple((k, _float_key(v) if isinstance(v, float) else v) for k, v in row)
 
 
 def normalized(rows) -> list[tuple]:

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A 32-bit integer with surrounding ASCII white space allowed.
-_INT_WITH_SPACES = r"^[ \t\n\r\f\x0B]*([+-]?[0-9]+)[ \t\n\r\f\x0B]*$"
 # An integer with an optional sign and nothing else.
 _PLAIN_INT = r"^[+-]?[0-9]+$"
 # A decimal number: optional sign, digits, then an optional point with digits.
@@ -40,11 +38,12 @@ def parse_int(c: Column | str) -> Column:
     """Read a 32-bit integer, ignoring surrounding ASCII white space; anything else is null.
 
     ``'05'`` gives 5, ``'-1'`` gives -1, while ``'3.7'``, ``'B1'`` and out-of-range values give null.
+    ``try_cast`` accepts exactly an optional sign and digits with surrounding white space; the
+    all-ASCII guard (character count equals byte count) keeps Unicode spaces such as U+3000 from
+    being accepted as white space.  No regular expression runs per value.
     """
     c = _col(c)
-    return F.when(
-        c.rlike(_INT_WITH_SPACES), F.regexp_extract(c, _INT_WITH_SPACES, 1).try_cast("int")
-    )
+    return F.when(F.length(c) == F.octet_length(c), c.try_cast("int"))
 
 
 def parse_decimal(c: Column | str) -> Column:

@@ -11,6 +11,7 @@ Two raw forms feed curation: the landed zone (``landings`` + ``trade_items``) an
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -133,6 +134,42 @@ def curated_history(t: Tables) -> DataFrame:
     return guarded(history_batches(t))
 
 
+# Curated tables materialized in this process, by source fingerprint.
+_MATERIALIZED: dict[tuple[str, str], str] = {}
+
+
+def source_fingerprint(spark: SparkSession, tables_dir: str, names: Sequence[str]) -> str:
+    """A digest of the source files (path, size, modification time); only file metadata is listed."""
+    paths = [f"{tables_dir.rstrip('/')}/{n}.parquet" for n in names]
+    listing = (spark.read.format("binaryFile").load(paths)
+               .select("path", "length", "modificationTime").orderBy("path").collect())
+    text = "|".join(f"{r.path},{r.length},{r.modificationTime}" for r in listing)
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
+
+
+def curated_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated table of ``tables_dir``, as reports read it (see ``curated_table_path``)."""
+    return sink.read_curated(spark, curated_table_path(spark, tables_dir))
+
+
+def curated_table_path(spark: SparkSession, tables_dir: str) -> str:
+    """Location of the curated table of ``tables_dir``.
+
+    Reports run on the published curated table, never on the raw zone.  When the table has not been
+    published for these exact source files yet in this application, it is rebuilt once (every month
+    of both raw forms) under the checkpoint folder, and later reports read the written table.
+    """
+    key = (spark.sparkContext.applicationId,
+           source_fingerprint(spark, tables_dir, ("raw_docs", "landings", "trade_items")))
+    path = _MATERIALIZED.get(key)
+    if path is None:
+        out = new_location(spark, "curated")
+        publish(spark, history_batches(Tables(spark, tables_dir)), f"{out}/table", f"{out}/set_aside",
+                month_range(HISTORY_START, HISTORY_END), allow_clear=True)
+        path = _MATERIALIZED[key] = f"{out}/table"
+    return path
+
+
 # Jobs over a folder of source tables.  Each writes under a new location in the checkpoint folder
 # and returns what it published, read back.
 

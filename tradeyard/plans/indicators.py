@@ -5,7 +5,8 @@ the published location, where ``year``/``month`` filters prune partitions -- and
 aggregate.  Aggregates run partial before the shuffle, so a hot district or complex is combined on
 the map side and never gathered whole on one task; windows run over the aggregated rows only.
 
-The job functions at the bottom compute the curated table from a folder of source tables first.
+The job functions at the bottom read the curated table of a folder of source tables, which is
+rebuilt once per application and set of source files (``curate.curated_table``).
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeyard.plans.curate import curated_history
+from tradeyard.plans.curate import curated_table
 from tradeyard.plans.sql_parts import curated_history_cte
 from tradeyard.sources.tables import Tables
 
@@ -143,57 +144,56 @@ def approx_price_quantiles_of(curated: DataFrame, accuracy: int = 10000) -> Data
     )
 
 
-# Jobs over a folder of source tables: each first rebuilds the curated table from the raw zone.
+# Jobs over a folder of source tables: each reads the curated table of those sources (built once).
 
 def district_month_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline indicator: number of sales and total amount per district and month."""
-    return district_month_sales_of(curated_history(Tables(spark, tables_dir)))
+    return district_month_sales_of(curated_table(spark, tables_dir))
 
 
 def median_price_per_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median price per m² of private area per district and month."""
-    return median_price_per_area_of(curated_history(Tables(spark, tables_dir)))
+    return median_price_per_area_of(curated_table(spark, tables_dir))
 
 
 def top_complexes_by_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most traded complexes in each district over all months."""
-    return top_complexes_by_volume_of(curated_history(Tables(spark, tables_dir)))
+    return top_complexes_by_volume_of(curated_table(spark, tables_dir))
 
 
 def sido_month_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly sales at district, province and national level."""
-    t = Tables(spark, tables_dir)
-    return sido_month_rollup_of(curated_history(t), t.regions)
+    return sido_month_rollup_of(curated_table(spark, tables_dir), Tables(spark, tables_dir).regions)
 
 
 def year_over_year_district_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average price per m² per district and month and its change against a year before."""
-    return year_over_year_district_price_of(curated_history(Tables(spark, tables_dir)))
+    return year_over_year_district_price_of(curated_table(spark, tables_dir))
 
 
 def rolling_three_month_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly district sales with the three-month rolling total."""
-    return rolling_three_month_volume_of(curated_history(Tables(spark, tables_dir)))
+    return rolling_three_month_volume_of(curated_table(spark, tables_dir))
 
 
 def district_rank_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Districts ranked by number of sales within each month."""
-    return district_rank_by_month_of(curated_history(Tables(spark, tables_dir)))
+    return district_rank_by_month_of(curated_table(spark, tables_dir))
 
 
 def complex_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly sales count and average amount per complex."""
-    return complex_price_history_of(curated_history(Tables(spark, tables_dir)))
+    return complex_price_history_of(curated_table(spark, tables_dir))
 
 
 def approx_distinct_complexes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct complexes traded per district and year."""
-    return approx_distinct_complexes_of(curated_history(Tables(spark, tables_dir)))
+    return approx_distinct_complexes_of(curated_table(spark, tables_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles of sale amount per district and year."""
-    return approx_price_quantiles_of(curated_history(Tables(spark, tables_dir)))
+    return approx_price_quantiles_of(curated_table(spark, tables_dir))
 
 
 # Reference SQL (DuckDB) for the reports above, over the source tables; used by the tests.

@@ -17,7 +17,7 @@ from tradeyard.operators.clean import clean_trade_records, dedup_rows
 from tradeyard.operators.current import UNIT, current_landings, earliest_landings, items_of
 from tradeyard.operators.nested import parse_documents
 from tradeyard.plans.curate import (
-    curated_history,
+    curated_table_path,
     guarded,
     landed_batches,
     month_range,
@@ -156,21 +156,20 @@ def write_partitioned_parquet(spark: SparkSession, tables_dir: str,
 
 
 def register_curated_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the curated table, register it in the catalog and list its partitions through SQL."""
-    t = Tables(spark, tables_dir)
-    path = f"{new_location(spark, 'curated')}/table"
-    sink.write_partitioned(curated_history(t), path, sink.PARTITIONS)
-    name = register_curated(spark, path)
+    """Register the curated table in the catalog and list its partitions through SQL."""
+    name = register_curated(spark, curated_table_path(spark, tables_dir))
     return spark.sql(
         f"SELECT year, month, count(*) AS rows, CAST(sum(deal_amount) AS BIGINT) AS amount_total "
         f"FROM {name} GROUP BY year, month")
 
 
 def clear_month(spark: SparkSession, tables_dir: str, month: str = "202505") -> DataFrame:
-    """Remove one month from the registered curated table on explicit request; read the table back."""
+    """Remove one month from a catalog table over the curated files on explicit request, read back.
+
+    The month disappears from the table; its files stay where they are for other readers.
+    """
     t = Tables(spark, tables_dir)
-    path = f"{new_location(spark, 'curated')}/table"
-    sink.write_partitioned(curated_history(t), path, sink.PARTITIONS)
+    path = curated_table_path(spark, tables_dir)
     name = register_curated(spark, path)
     empty = landed_batches(t.landings, t.trade_items, [month]).filter(F.lit(False))
     reload_month(spark, name, path, empty, month, clear=True)
