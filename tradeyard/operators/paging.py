@@ -26,6 +26,8 @@ _XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 _ASCII_EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
+# Text that opens with an optional XML declaration and then a <response> root element.
+_RESPONSE_ROOT = r"^\s*(<\?xml[^>]*\?>\s*)?<response[\s/>]"
 
 
 def xml_text(c: Column) -> Column:
@@ -46,9 +48,14 @@ def decode_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:
     out = pages.withColumn("_env", env)
     well_formed = body.isNotNull() & F.col("_env").isNotNull() & F.col("_env._corrupt_record").isNull()
     out = out.withColumn("well_formed", well_formed)
-    is_response = F.when(F.col("well_formed"), F.xpath_boolean(body, F.lit("/response"))).otherwise(False)
-    has_body = F.when(F.col("well_formed"), F.xpath_boolean(body, F.lit("/response/body"))).otherwise(False)
-    out = out.withColumn("_is_response", is_response).withColumn("has_body", has_body)
+    # The root element is checked on a short prefix of the text; XPath (a second full parse) runs only
+    # for well-formed bodies whose prefix does not show a plain <response> root.
+    plain_root = F.substring(body, 1, 512).rlike(_RESPONSE_ROOT)
+    is_response = F.col("well_formed") & (plain_root | F.xpath_boolean(body, F.lit("/response")))
+    has_body = is_response & F.col("_env.body").isNotNull() & (
+        plain_root | F.xpath_boolean(body, F.lit("/response/body")))
+    out = out.withColumn("_is_response", F.coalesce(is_response, F.lit(False)))
+    out = out.withColumn("has_body", F.coalesce(has_body, F.lit(False)))
     b = F.col("_env.body")
 
     def when_body(c: Column) -> Column:

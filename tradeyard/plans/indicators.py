@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradeyard.operators.quantiles import exact_median
 from tradeyard.plans.curate import curated_table
 from tradeyard.plans.sql_parts import curated_history_cte
 from tradeyard.sources.tables import Tables
@@ -43,12 +44,15 @@ def district_month_sales_of(curated: DataFrame) -> DataFrame:
     )
 
 
-def median_price_per_area_of(curated: DataFrame) -> DataFrame:
-    """Exact median price per m² per district and month; an even count averages the middle two."""
-    return _priced_with_area(curated).groupBy(*DISTRICT_MONTH).agg(
-        F.median(_ppm2()).alias("median_ppm2"),
-        F.count(F.lit(1)).alias("trades"),
-    )
+def median_price_per_area_of(curated: DataFrame, direct_limit: int = 1_000_000) -> DataFrame:
+    """Exact median price per m² per district and month; an even count averages the middle two.
+
+    District-months larger than ``direct_limit`` rows are solved by distributed selection, so no
+    single group's values are ever gathered in one task.
+    """
+    priced = _priced_with_area(curated).select(*DISTRICT_MONTH, _ppm2().alias("ppm2"))
+    med = exact_median(priced, DISTRICT_MONTH, "ppm2", direct_limit=direct_limit)
+    return med.select(*DISTRICT_MONTH, F.col("median").alias("median_ppm2"), F.col("n").alias("trades"))
 
 
 def top_complexes_by_volume_of(curated: DataFrame, k: int = 10) -> DataFrame:
