@@ -1,7 +1,8 @@
 """Exact median per group without gathering a large group on one task.
 
 Spark's ``median`` keeps every distinct value of a group in one aggregation buffer.  That is fine for
-ordinary groups, so groups up to ``direct_limit`` rows use it.  Larger groups -- one district-month
+ordinary groups, so groups up to ``direct_limit`` rows use it; a first, cheap count per group decides,
+and when no group is larger the rows go straight to ``median`` with no join.  Larger groups -- one district-month
 may hold a large share of all rows -- use distributed selection: every round builds a histogram of
 each group's remaining candidate values over ``buckets`` equal-width buckets (an aggregate, partial
 before the shuffle, at most ``buckets`` rows per group), keeps only the bucket that holds the wanted
@@ -31,13 +32,14 @@ def exact_median(df: DataFrame, keys: Sequence[str], value, direct_limit: int =
     rows = df.select(F.struct(*keys).alias(_G), F.col(value).cast("double").alias("_v")).filter(
         F.col("_v").isNotNull())
     counts = rows.groupBy(_G).agg(F.count(F.lit(1)).alias("_n"))
-    tagged = rows.join(counts, _G)
-    direct = tagged.filter(F.col("_n") <= direct_limit).groupBy(_G).agg(
-        F.median("_v").alias("median"), F.first("_n").alias("n"))
     big_groups = counts.filter(F.col("_n") > direct_limit)
-    out = direct
-    if big_groups.limit(1).count() > 0:
-        big_rows = tagged.filter(F.col("_n") > direct_limit).select(_G, "_v")
+    if big_groups.limit(1).count() == 0:
+        out = rows.groupBy(_G).agg(F.median("_v").alias("median"), F.count(F.lit(1)).alias("n"))
+    else:
+        flagged = rows.join(big_groups.select(_G, F.lit(True).alias("_big")), _G, "left")
+        small_rows = flagged.filter(F.col("_big").isNull()).select(_G, "_v")
+        big_rows = flagged.filter(F.col("_big")).select(_G, "_v")
+        out = small_rows.groupBy(_G).agg(F.median("_v").alias("median"), F.count(F.lit(1)).alias("n"))
         out = out.unionByName(_select_medians(big_rows, big_groups, buckets, final_limit, max_rounds))
     return out.select(*[F.col(f"{_G}.{k}").alias(k) for k in keys], "median", "n")
 

@@ -59,19 +59,6 @@ def in_months(months: Sequence[str], ymd_col: str | None = None):
     return F.coalesce(ym.isin(list(months)), F.lit(False))
 
 
-def publish_months(rows: DataFrame, path: str, set_aside_path: str | None = None) -> None:
-    """Publish deduplicated rows that carry their batch month in ``deal_ymd``.
-
-    Rows dated in their batch month replace those months' partitions.  Rows dated in another month or
-    undated are written to ``set_aside_path`` (partitioned by ``deal_ymd``) instead of being published.
-    """
-    guard = in_months([], "deal_ymd")
-    write_partitioned(rows.filter(guard).select(*CURATED_COLUMNS), path, PARTITIONS)
-    if set_aside_path is not None:
-        aside = rows.filter(~guard).select("deal_ymd", *CURATED_COLUMNS)
-        write_partitioned(aside, set_aside_path, ("deal_ymd",))
-
-
 def compact(spark: SparkSession, path: str, target: str, target_file_bytes: int = 512 * 1024 * 1024) -> str:
     """Rewrite every ``year``/``month`` partition of the curated table at ``path`` into ``target``.
 
