@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeyard.schema import RAW_DOCUMENT_SCHEMA, RECORD_FIELDS, RECORD_MAP
+from tradeyard.schema import RAW_DOCUMENT_LIST_SCHEMA, RAW_DOCUMENT_SCHEMA, RECORD_FIELDS, RECORD_MAP
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
@@ -32,28 +32,46 @@ def parse_documents(docs: DataFrame, text_col: str = "doc") -> DataFrame:
 
     ``shape`` is ``corrupt``, ``none`` (items null or absent), ``one`` (an object) or ``many`` (a
     list).  ``records`` is an array of string maps, so fields unknown to curation are kept.
+
+    Documents are parsed once with ``item`` declared as a list.  Only a document that does not fit
+    that schema -- one holding a single record object, or one that is not valid JSON -- is parsed a
+    second time with ``item`` kept as JSON text.
     """
-    env = F.from_json(F.col(text_col), RAW_DOCUMENT_SCHEMA, _JSON_OPTIONS)
-    parsed = docs.withColumn("_env", env)
-    corrupt = F.col("_env").isNull() | F.col("_env._corrupt_record").isNotNull()
-    body = F.col("_env.response.body")
-    item = body["items"]["item"]
-    head = F.substring(F.regexp_replace(item, r"^\s+", ""), 1, 1)
+    doc = F.col(text_col)
+    out = docs.withColumn("_fast", F.from_json(doc, RAW_DOCUMENT_LIST_SCHEMA, _JSON_OPTIONS))
+    fast_ok = F.col("_fast").isNotNull() & F.col("_fast._corrupt_record").isNull()
+    out = out.withColumn("_fast_ok", fast_ok)
+    out = out.withColumn("_slow", F.when(~F.col("_fast_ok"), F.from_json(doc, RAW_DOCUMENT_SCHEMA, _JSON_OPTIONS)))
+    slow_ok = F.col("_slow").isNotNull() & F.col("_slow._corrupt_record").isNull()
+    corrupt = ~F.col("_fast_ok") & ~slow_ok
+    fast_item = F.col("_fast.response.body.items.item")
+    slow_item = F.col("_slow.response.body.items.item")
+    head = F.substring(F.regexp_replace(slow_item, r"^\s+", ""), 1, 1)
     shape = (
         F.when(corrupt, F.lit("corrupt"))
-        .when(item.isNull(), F.lit("none"))
+        .when(F.col("_fast_ok"), F.when(fast_item.isNull(), F.lit("none")).otherwise(F.lit("many")))
+        .when(slow_item.isNull(), F.lit("none"))
         .when(head == "{", F.lit("one"))
         .otherwise(F.lit("many"))
     )
-    records = F.when(~corrupt, records_from_item_text(item))
+    empty = F.array().cast(T.ArrayType(RECORD_MAP))
+    records = (
+        F.when(corrupt, F.lit(None).cast(T.ArrayType(RECORD_MAP)))
+        .when(F.col("_fast_ok"), F.coalesce(fast_item, empty))
+        .otherwise(records_from_item_text(slow_item))
+    )
+    total = F.when(F.col("_fast_ok"), F.col("_fast.response.body.totalCount")).otherwise(
+        F.col("_slow.response.body.totalCount"))
+    rows = F.when(F.col("_fast_ok"), F.col("_fast.response.body.numOfRows")).otherwise(
+        F.col("_slow.response.body.numOfRows"))
     return (
-        parsed.withColumn("corrupt", corrupt)
+        out.withColumn("corrupt", corrupt)
         .withColumn("shape", shape)
         .withColumn("records", records)
-        .withColumn("item_count", F.when(~corrupt, F.size("records")))
-        .withColumn("total_count", F.when(~corrupt, body["totalCount"].try_cast("int")))
-        .withColumn("num_of_rows", F.when(~corrupt, body["numOfRows"].try_cast("int")))
-        .drop("_env")
+        .withColumn("item_count", F.when(~F.col("corrupt"), F.size("records")))
+        .withColumn("total_count", F.when(~F.col("corrupt"), total.try_cast("int")))
+        .withColumn("num_of_rows", F.when(~F.col("corrupt"), rows.try_cast("int")))
+        .drop("_fast", "_fast_ok", "_slow")
     )
 
 

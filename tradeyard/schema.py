@@ -75,6 +75,19 @@ RAW_DOCUMENT_SCHEMA = T.StructType([
     T.StructField("_corrupt_record", T.StringType()),
 ])
 
+# The same envelope with ``item`` read directly as a list of records: one parse for documents holding
+# a list or nothing, which are nearly all of them.
+RAW_DOCUMENT_LIST_SCHEMA = T.StructType([
+    T.StructField("response", T.StructType([
+        T.StructField("body", T.StructType([
+            T.StructField("items", T.StructType([T.StructField("item", T.ArrayType(RECORD_MAP))])),
+            T.StructField("numOfRows", T.StringType()),
+            T.StructField("totalCount", T.StringType()),
+        ])),
+    ])),
+    T.StructField("_corrupt_record", T.StringType()),
+])
+
 # Envelope of one XML API response page.
 XML_PAGE_SCHEMA = T.StructType([
     T.StructField("header", T.StructType([

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES: tuple[str, ...] = ("regions", "landings", "trade_items", "raw_docs", "fetch_pages")
 
+# Tables whose rows are whole documents to parse: CPU-heavy per byte.
+PARSED_TABLES: tuple[str, ...] = ("raw_docs", "fetch_pages")
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -18,7 +21,22 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one source table from ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(root, name))
+    return spread(df) if name in PARSED_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy work at least one task per core.
+
+    A Parquet file is split by row group, so a small table written as one or two row groups is read
+    by one or two tasks however many cores there are.  Such a source is redistributed round-robin to
+    the default parallelism.  A large table is read as at least that many splits and is returned
+    untouched, so it is never shuffled for this.  Filters and column pruning still reach the scan.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 class Tables:
