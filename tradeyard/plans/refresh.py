@@ -61,23 +61,18 @@ def requested_units(regions: DataFrame, months: Sequence[str]) -> DataFrame:
     return regions.filter(F.col("active")).select(F.explode(arr).alias("deal_ymd"), "lawd_cd")
 
 
-def unit_check(fetch_pages: DataFrame, run_id: str, units: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decode the run's attempts for ``units`` and check them.
-
-    Returns ``(decoded, report)``: the decoded attempts and one row per requested unit with
-    ``total_count, page_size, expected_pages, valid_pages, records, complete, first_bad_page``.  A unit
-    the run never requested is incomplete at page 1.
+def unit_check(fetch_pages: DataFrame, run_id: str, units: DataFrame,
+               months: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Decode the run's attempts for ``units`` (all in ``months``) and check them.
+
+    Returns ``(decoded, report)``: the decoded attempts, without the response text, and one row per
+    requested unit with ``total_count, page_size, expected_pages, valid_pages, records, complete,
+    first_bad_page``.  A unit the run never requested is incomplete at page 1.  The run and month
+    filters reach the scan.
     """
-    months = [r.deal_ymd for r in units.select("deal_ymd").distinct().collect()]
-    attempts = fetch_pages.filter((F.col("run_id") == run_id) & F.col("deal_ymd").isin(months))
-    decoded = decode_pages(attempts.join(units, list(UNIT), "left_semi"))
-    pages = assemble_pages(decoded)
-    report = units.join(unit_completeness(pages), list(UNIT), "left").select(
-        *UNIT, "total_count", "page_size", "expected_pages", "valid_pages", "records",
-        F.coalesce("complete", F.lit(False)).alias("complete"),
-        F.coalesce("first_bad_page", F.lit(1)).alias("first_bad_page"),
-    )
-    return decoded, report
+    attempts = fetch_pages.filter((F.col("run_id") == run_id) & F.col("deal_ymd").isin(list(months)))
+    decoded = decode_pages(attempts.join(units, list(UNIT), "left_semi")).drop("body")
+    return decoded, unit_check_from_decoded(decoded, units)
 
 
 def raise_if_incomplete(report: DataFrame, run_id: str, show: int = 20) -> None:
@@ -114,17 +109,16 @@ def ingest(spark: SparkSession, fetch_pages: DataFrame, regions: DataFrame, mont
            raw_root: str) -> DataFrame:
     """Check every unit of ``months`` in the run, then land one raw document per unit.
 
-    Fails before writing anything if a unit is incomplete.  Returns the per-unit report, read from a
-    staged copy so the fetch decoding is not repeated.
+    Fails before writing anything if a unit is incomplete.  The decoded attempts are staged once
+    under the checkpoint folder, so the XML is parsed once and a lost executor does not refetch or
+    reparse; the report and the landed records both come from the staged copy.
     """
     units = requested_units(regions, months)
-    decoded, _ = unit_check(fetch_pages, run_id, units)
+    decoded, _ = unit_check(fetch_pages, run_id, units, months)
     staged_at = new_location(spark, "fetch-check")
-    decoded.write.parquet(f"{staged_at}/decoded")
-    decoded = spark.read.parquet(f"{staged_at}/decoded")
+    decoded.write.parquet(staged_at)
+    decoded = spark.read.parquet(staged_at)
     report = unit_check_from_decoded(decoded, units)
-    report.write.parquet(f"{staged_at}/report")
-    report = spark.read.parquet(f"{staged_at}/report")
     raise_if_incomplete(report, run_id)
     docs_units = report.select(*UNIT, "total_count", "page_size")
     raw_zone.write_documents(raw_zone.unit_documents(docs_units, chosen_records(decoded, report)), raw_root)

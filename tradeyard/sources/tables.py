@@ -33,10 +33,12 @@ def spread(df: DataFrame) -> DataFrame:
     the default parallelism.  A large table is read as at least that many splits and is returned
     untouched, so it is never shuffled for this.  Filters and column pruning still reach the scan.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
         return df
-    return df.repartition(target)
+    return df if splits >= target else df.repartition(target)
 
 
 class Tables:
