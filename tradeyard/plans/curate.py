@@ -39,9 +39,9 @@ def landed_batches(landings: DataFrame, items: DataFrame, months: Sequence[str]
 def current_documents(docs: DataFrame, months: Sequence[str] | None = None) -> DataFrame:
     """The current document of every unit (latest ``landed_at``, ties: greatest ``doc_id``).
 
-    The rows keep a ``current`` column (always true here).  Resolution is a window over the unit, not
-    a join: a later corruption check on the document text then cannot be pushed below the choice of
-    the current version and fire on a superseded copy.
+    The rows keep a ``current`` column (always true here).  A later corruption check names that
+    column, so it cannot be evaluated below the choice of the current version and fire on a
+    superseded copy.
     """
     if months is not None:
         docs = docs.filter(F.col("deal_ymd").isin(list(months)))
