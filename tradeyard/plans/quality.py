@@ -180,8 +180,9 @@ def landing_revision_diff_of(landings: DataFrame, items: DataFrame) -> DataFrame
     """For each reload of a unit, the distinct cleaned records added, withdrawn and kept against
     the landing just before it.
 
-    Each landing's distinct rows are tagged once as the newer side of its own pair and once as the
-    older side of the next landing's pair; one grouping over (pair, row) then classifies every row.
+    Each landing's rows are tagged once as the newer side of its own pair and once as the older side
+    of the next landing's pair; one grouping over (pair, row), partial before the shuffle, both
+    removes repeats and classifies every distinct row.
     No join between the two landings' rows is needed, so a hot unit never multiplies rows.
     """
     order = Window.partitionBy(*UNIT).orderBy("landed_at", "landing_id")
@@ -190,10 +191,9 @@ def landing_revision_diff_of(landings: DataFrame, items: DataFrame) -> DataFrame
         "next_landing_id": F.lead("landing_id").over(order),
     })
     pairs = seq.filter(F.col("prev_landing_id").isNotNull()).select("landing_id", "prev_landing_id", *UNIT)
-    distinct_rows = clean_trade_records(items, keep=("landing_id",)).select(
-        "landing_id", *CLEANED_COLUMNS).distinct()
+    cleaned = clean_trade_records(items, keep=("landing_id",)).select("landing_id", *CLEANED_COLUMNS)
     links = seq.select("landing_id", "prev_landing_id", "next_landing_id")
-    tagged = distinct_rows.join(links, "landing_id")
+    tagged = cleaned.join(links, "landing_id")
     as_new = tagged.filter(F.col("prev_landing_id").isNotNull()).select(
         F.col("landing_id").alias("pair"), *CLEANED_COLUMNS, F.lit(1).alias("new"), F.lit(0).alias("old"))
     as_old = tagged.filter(F.col("next_landing_id").isNotNull()).select(
