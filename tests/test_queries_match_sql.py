@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.sqlcheck import assert_same_rows
-from tradeyard.plans import curate, indicators, quality, records, storage
+from tradeyard.plans import curate, indicators, market, quality, records, storage
 
 CASES = [
     ("typed_projection", records.typed_projection, records.TYPED_PROJECTION_SQL),
@@ -51,6 +51,8 @@ CASES = [
     ("register_curated_table", storage.register_curated_table, storage.REGISTER_CURATED_TABLE_SQL),
     ("clear_month", storage.clear_month, storage.CLEAR_MONTH_SQL),
     ("land_raw_documents", storage.land_raw_documents, storage.LAND_RAW_DOCUMENTS_SQL),
+    ("deal_type_share_by_month", market.deal_type_share_by_month, market.DEAL_TYPE_SHARE_BY_MONTH_SQL),
+    ("registration_lag_by_month", market.registration_lag_by_month, market.REGISTRATION_LAG_BY_MONTH_SQL),
 ]
 
 

@@ -9,6 +9,7 @@ from tradeyard.functions.cleaning import (
     parse_decimal,
     parse_int,
     previous_month_key,
+    short_date,
     trim_spaces,
     utc_date,
     ymd_key,
@@ -16,5 +17,5 @@ from tradeyard.functions.cleaning import (
 
 __all__ = [
     "blank_to_null", "cancel_date", "contract_date", "is_cancelled", "parse_amount",
-    "parse_decimal", "parse_int", "previous_month_key", "trim_spaces", "utc_date", "ymd_key",
+    "parse_decimal", "parse_int", "previous_month_key", "short_date", "trim_spaces", "utc_date", "ymd_key",
 ]

@@ -101,6 +101,11 @@ def previous_month_key(ts: Column | str) -> Column:
 
 def cancel_date(c: Column | str) -> Column:
     """Read a ``yy.mm.dd`` cancel date as ``20yy-mm-dd``; null if it is not such a date."""
+    return short_date(c)
+
+
+def short_date(c: Column | str) -> Column:
+    """Read a ``yy.mm.dd`` date (cancel and registration dates) as ``20yy-mm-dd``, else null."""
     c = _col(c)
 
     def part(i: int) -> Column:

@@ -19,11 +19,11 @@ from tradeyard.schema import CURATED_COLUMNS, CURATED_SCHEMA
 PARTITIONS: tuple[str, str] = ("year", "month")
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], replace: str = "dynamic") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``df`` as Snappy Parquet partitioned by ``partition_by``.
 
-    ``replace='dynamic'`` replaces only the partitions present in ``df``; ``'all'`` replaces the
-    whole location.  A ``rebalance`` hint on the partition columns lets AQE size the write tasks: a
+    Only the partitions present in ``df`` are replaced; every other partition is left alone.  A
+    ``rebalance`` hint on the partition columns lets AQE size the write tasks: a
     month of one district is not split into many tiny files, and a huge month is split across tasks.
     """
     missing = [c for c in partition_by if c not in df.columns]
@@ -34,7 +34,7 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], rep
     writer = (
         df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if replace == "dynamic" else "static")
+        .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .partitionBy(*partition_by)
     )
