@@ -67,13 +67,21 @@ def curate_months_from_log(spark: SparkSession, log_path: str, months: list[str]
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: LandingStreamPaths) -> None:
-    """Apply one micro-batch of landings to the log, the curated table and the sales table."""
-    months = months_of(batch)
-    if not months:
-        return
-    (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("deal_ymd", "batch_id").parquet(paths.log))
+    """Apply one micro-batch of landings to the log, the curated table and the sales table.
+
+    The micro-batch is read twice (its months, then the log write), so it is persisted meanwhile;
+    its size is bounded by the trigger's file limit.
+    """
+    batch = batch.persist()
+    try:
+        months = months_of(batch)
+        if not months:
+            return
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("deal_ymd", "batch_id").parquet(paths.log))
+    finally:
+        batch.unpersist()
     batches = curate_months_from_log(spark, paths.log, months)
     staged = f"{paths.checkpoint}/staged/batch_id={batch_id}"
     batches.write.mode("overwrite").parquet(staged)
