@@ -141,3 +141,24 @@ def test_scheduled_month_is_previous_calendar_month():
 
 def test_new_location_is_unique(spark):
     assert new_location(spark, "x") != new_location(spark, "x")
+
+
+def test_recorded_live_run_feeds_the_completeness_check(spark):
+    from tradeyard.operators.paging import assemble_pages, decode_pages, unit_completeness
+
+    scripts = {
+        "11680": {1: [(500, "x"), (200, page(3, 2, 2))], 2: [(None, None), (200, page(3, 2, 1, 2))]},
+        "11690": {1: [(200, page(0, 1000, 0))]},
+    }
+
+    def factory():
+        served = {code: {p: list(v) for p, v in pages.items()} for code, pages in scripts.items()}
+        return lambda code, ymd, p, rows: served[code][p].pop(0)
+
+    requests = spark.createDataFrame([("202505", c) for c in scripts], "deal_ymd string, lawd_cd string")
+    table = new_location(spark, "fetch-table")
+    recorded = live_api.record_run(requests, "live-1", factory, table, sleep=lambda s: None, concurrency=2)
+    assert recorded.count() == 5
+    done = {r.lawd_cd: (r.records, r.complete) for r in
+            unit_completeness(assemble_pages(decode_pages(recorded))).collect()}
+    assert done == {"11680": (3, True), "11690": (0, True)}

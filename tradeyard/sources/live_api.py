@@ -24,6 +24,7 @@ from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 Transport = Callable[[str, str, int, int], tuple]
 
@@ -120,3 +121,22 @@ def fetch_units(requests_df: DataFrame, run_id: str, transport_factory: Callable
             yield pd.DataFrame(rows_out, columns=[c.split()[0] for c in ATTEMPT_SCHEMA.split(", ")])
 
     return requests_df.select("deal_ymd", "lawd_cd").repartition(concurrency).mapInPandas(run, ATTEMPT_SCHEMA)
+
+
+def record_run(requests_df: DataFrame, run_id: str, transport_factory: Callable[[], Transport], table_path: str,
+               sleep: Callable[[float], None] = time.sleep, rows: int = PAGE_SIZE, concurrency: int = 8) -> DataFrame:
+    """Fetch a run and record every attempt in the fetch table at ``table_path``, then read it back.
+
+    The attempts are written once, partitioned by ``run_id`` (rewriting a run replaces only that
+    run), so checking and landing read recorded responses and never call the API again; a lost
+    executor recomputes from the recording, not from the API.  ``attempt_id`` is a hash of run, unit,
+    page and attempt number, stable across reruns.
+    """
+    attempts = fetch_units(requests_df, run_id, transport_factory, sleep, rows, concurrency)
+    ids = F.xxhash64("run_id", "deal_ymd", "lawd_cd", "page_no", "attempt")
+    (attempts.withColumn("attempt_id", ids)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
+     .parquet(table_path))
+    spark = requests_df.sparkSession
+    return spark.read.schema("attempt_id bigint, " + ATTEMPT_SCHEMA).parquet(table_path).filter(
+        F.col("run_id") == run_id)
