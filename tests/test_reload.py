@@ -87,3 +87,23 @@ def test_empty_month_needs_clear(zone):
     with pytest.raises(RuntimeError, match="202505"):
         zone.publish(["202505"])
     assert (5, "m1", 2000) in zone.table()
+
+
+def test_stream_empties_a_month_whose_units_all_reload_empty(spark):
+    """Two landings of one unit arrive; the later one is empty, so the month disappears."""
+    import datetime as dt
+
+    from tradeyard.streaming import landings as landing_stream
+
+    loc = new_location(spark, "empty-stream")
+    first = [(1, "202505", "11680", dt.datetime(2025, 6, 1), *item(1, 3, 5, "m1", "2,000")[1:])]
+    schema = landing_stream.ARRIVAL_SCHEMA
+    spark.createDataFrame(first, schema).write.mode("append").parquet(f"{loc}/src")
+    paths = landing_stream.LandingStreamPaths(f"{loc}/log", f"{loc}/cur", f"{loc}/aside", f"{loc}/sales", f"{loc}/ck")
+    landing_stream.start(spark, f"{loc}/src", paths).awaitTermination()
+    assert landing_stream.read_curated(spark, paths).count() == 1
+    empty = [(2, "202505", "11680", dt.datetime(2025, 6, 9), None) + (None,) * len(RECORD_FIELDS)]
+    spark.createDataFrame(empty, schema).write.mode("append").parquet(f"{loc}/src")
+    landing_stream.start(spark, f"{loc}/src", paths).awaitTermination()
+    assert landing_stream.read_curated(spark, paths).count() == 0
+    assert landing_stream.read_sales(spark, paths).count() == 0

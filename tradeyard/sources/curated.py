@@ -47,8 +47,20 @@ def read_partitioned(spark: SparkSession, path: str, schema_ddl: str) -> DataFra
 
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
-    """Read the curated table with its declared schema; ``year``/``month`` filters prune partitions."""
-    return spark.read.schema(CURATED_SCHEMA).parquet(path).select(*CURATED_COLUMNS)
+    """Read the curated table with its declared schema; ``year``/``month`` filters prune partitions.
+
+    Every published row has a contract date; a row without one only marks a month that a reload
+    emptied (see ``empty_month_markers``) and is not part of the table.
+    """
+    df = spark.read.schema(CURATED_SCHEMA).parquet(path)
+    return df.filter(F.col("deal_date").isNotNull()).select(*CURATED_COLUMNS)
+
+
+def empty_month_markers(spark: SparkSession, months: Sequence[str]) -> DataFrame:
+    """One undated row per month: written with dynamic overwrite, it replaces (empties) the month's
+    partition, which an empty batch cannot do.  Readers skip it."""
+    rows = [(None, None, None, None, None, None, None, int(m[:4]), int(m[4:])) for m in months]
+    return spark.createDataFrame(rows, CURATED_SCHEMA)
 
 
 def in_months(months: Sequence[str], ymd_col: str | None = None):
