@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as DuckDB on the same tables."""
+"""Every job that has DuckDB SQL stating its result returns the same rows on the same tables."""
 
 from __future__ import annotations
 

@@ -211,7 +211,7 @@ def _curated_ddl() -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CURATED_SCHEMA.fields)
 
 
-# Reference SQL (DuckDB) for the jobs above; used by the tests.
+# DuckDB SQL stating what the jobs above return; the tests compare with it.
 
 CURATE_LANDED_MONTH_SQL = f"""WITH {CURRENT_ITEMS_CTE},
 c AS ({sql_cleaned_select("(SELECT * FROM cur_items WHERE deal_ymd = '202505')", 'deal_ymd,')}),

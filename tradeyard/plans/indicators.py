@@ -200,7 +200,7 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_price_quantiles_of(curated_table(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for the reports above, over the source tables; used by the tests.
+# DuckDB SQL stating what the reports above return, over the source tables; the tests compare with it.
 _C = curated_history_cte()
 
 DISTRICT_MONTH_SALES_SQL = f"""WITH {_C}

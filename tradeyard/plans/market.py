@@ -66,7 +66,7 @@ def registration_lag_by_month(spark: SparkSession, tables_dir: str) -> DataFrame
     return registration_lag_by_month_of(t.landings, t.trade_items)
 
 
-# Reference SQL (DuckDB) for the reports above; used by the tests.
+# DuckDB SQL stating what the reports above return; the tests compare with it.
 
 DEAL_TYPE_SHARE_BY_MONTH_SQL = f"""WITH {CURRENT_ITEMS_CTE}
 SELECT deal_ymd, count(*) AS rows,

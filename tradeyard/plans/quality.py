@@ -381,7 +381,7 @@ def request_grid(spark: SparkSession, tables_dir: str, first: str = "202601", la
     return request_grid_of(Tables(spark, tables_dir).regions, first, last)
 
 
-# Reference SQL (DuckDB) for the reports above, over the source tables; used by the tests.
+# DuckDB SQL stating what the reports above return, over the source tables; the tests compare with it.
 
 FIELD_NULL_PROFILE_SQL = f"""WITH {CURRENT_ITEMS_CTE},
 c AS ({sql_cleaned_select('cur_items', 'deal_ymd,')})

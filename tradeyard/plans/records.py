@@ -60,7 +60,7 @@ def dedup_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.dedup_rows(current_cleaned(t.landings, t.trade_items), count_as="rows")
 
 
-# Reference SQL (DuckDB) for the jobs above; used by the tests.
+# DuckDB SQL stating what the jobs above return; the tests compare with it.
 
 TYPED_PROJECTION_SQL = f"""
 SELECT landing_id, page_no, {sql_int('dealYear')} AS deal_year, {sql_int('dealMonth')} AS deal_month,

@@ -176,7 +176,7 @@ def clear_month(spark: SparkSession, tables_dir: str, month: str = "202505") ->
     return spark.table(name).select(*sink.CURATED_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the jobs above; used by the tests.
+# DuckDB SQL stating what the jobs above return; the tests compare with it.
 
 LAND_RAW_DOCUMENTS_SQL = f"""WITH {CURRENT_ITEMS_CTE},
 units AS (SELECT c.deal_ymd, c.lawd_cd, l.total_count FROM cur_landing c JOIN landings l USING (landing_id)
