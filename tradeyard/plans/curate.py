@@ -162,6 +162,8 @@ def curated_table_path(spark: SparkSession, tables_dir: str) -> str:
     key = (spark.sparkContext.applicationId,
            source_fingerprint(spark, tables_dir, ("raw_docs", "landings", "trade_items")))
     path = _MATERIALIZED.get(key)
+    if path is not None and not _readable(spark, path):
+        path = None
     if path is None:
         out = new_location(spark, "curated")
         publish(spark, history_batches(Tables(spark, tables_dir)), f"{out}/table", f"{out}/set_aside",
@@ -170,6 +172,15 @@ def curated_table_path(spark: SparkSession, tables_dir: str) -> str:
     return path
 
 
+def _readable(spark: SparkSession, path: str) -> bool:
+    """Whether a table location still lists (scratch folders may be cleaned between jobs)."""
+    try:
+        sink.read_curated(spark, path)
+    except Exception:
+        return False
+    return True
+
+
 # Jobs over a folder of source tables.  Each writes under a new location in the checkpoint folder
 # and returns what it published, read back.
 
