@@ -70,9 +70,11 @@ def top_complexes_by_volume_of(curated: DataFrame, k: int = 10) -> DataFrame:
 def sido_month_rollup_of(curated: DataFrame, regions: DataFrame) -> DataFrame:
     """Sales per month at district, province and national level.
 
-    The region list is one row per district of the country, a bounded lookup, so it is broadcast.
+    The region lookup is joined without a hint: adaptive execution broadcasts it when its measured
+    size is under the broadcast threshold (the usual case, one row per district) and falls back to a
+    shuffle join, with skew splitting for a hot district, when the list is larger.
     """
-    lookup = F.broadcast(regions.select(F.col("lawd_cd").alias("sgg_code"), "sido_name"))
+    lookup = regions.select(F.col("lawd_cd").alias("sgg_code"), "sido_name")
     joined = curated.join(lookup, "sgg_code", "left")
     rolled = joined.rollup("year", "month", "sido_name", "sgg_code").agg(
         F.count(F.lit(1)).alias("trades"),

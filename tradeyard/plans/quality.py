@@ -130,13 +130,13 @@ def unit_coverage_of(landings: DataFrame, items: DataFrame, regions: DataFrame,
 
 
 def inactive_region_landings_of(landings: DataFrame, regions: DataFrame) -> DataFrame:
-    """Districts in the raw zone that are not in the active load list (region list broadcast)."""
+    """Districts in the raw zone that are not in the active load list."""
     agg = landings.groupBy("lawd_cd").agg(
         F.count(F.lit(1)).alias("landings"),
         F.max("deal_ymd").alias("last_ymd"),
         F.max("landed_at").alias("last_landed_at"),
     )
-    known = F.broadcast(regions.select("lawd_cd", F.col("active").alias("_active")))
+    known = regions.select("lawd_cd", F.col("active").alias("_active"))
     out = agg.join(known, "lawd_cd", "left")
     out = out.filter(~F.coalesce(F.col("_active"), F.lit(False)))
     return out.select("lawd_cd", F.col("_active").isNotNull().alias("in_regions"), "landings", "last_ymd",
