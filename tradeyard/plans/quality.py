@@ -52,12 +52,17 @@ def field_null_profile_of(landings: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def duplicate_summary_of(landings: DataFrame, items: DataFrame) -> DataFrame:
-    """Per month batch: raw rows, exact raw repeats, distinct rows after cleaning and rows removed."""
+    """Per month batch: raw rows, exact raw repeats, distinct rows after cleaning and rows removed.
+
+    Cleaning is a function of the raw fields, so the distinct cleaned rows are counted from the
+    distinct raw rows.  Both counts come from one aggregate of the raw rows (partial before its
+    shuffle), which Spark computes once and reuses for the two branches.
+    """
     raw = current_items(landings, items)
     per_raw = raw.groupBy("deal_ymd", *RECORD_FIELDS).agg(F.count(F.lit(1)).alias("n"))
     raw_stats = per_raw.groupBy("deal_ymd").agg(
         F.sum("n").alias("raw_rows"), F.count(F.lit(1)).alias("distinct_raw"))
-    cleaned = clean_trade_records(raw, keep=("deal_ymd",))
+    cleaned = clean_trade_records(per_raw, keep=("deal_ymd",))
     clean_stats = (
         cleaned.groupBy("deal_ymd", *CLEANED_COLUMNS).agg(F.lit(1).alias("one"))
         .groupBy("deal_ymd").agg(F.count(F.lit(1)).alias("after_clean"))
