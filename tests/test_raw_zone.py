@@ -110,3 +110,20 @@ def test_empty_reload_fails_without_clear(spark):
 def test_partition_columns_must_exist(spark):
     with pytest.raises(ValueError, match="nope"):
         sink.write_partitioned(_batch(spark, []), new_location(spark, "x"), ["nope"])
+
+
+def test_reads_indented_documents_written_by_other_tools(spark):
+    """Indented documents in unit folders, one file each (records made up for the test)."""
+    import os
+
+    root = new_location(spark, "raw-indented")
+    docs = {"01110": doc([REC, REC], 2), "01111": doc(REC, 1), "01112": doc(None, 0)}
+    for code, text in docs.items():
+        folder = os.path.join(root, "apartment_trade", "deal_ymd=202505", f"lawd_cd={code}")
+        os.makedirs(folder)
+        with open(os.path.join(folder, f"apt_trade_202505_{code}.json"), "w", encoding="utf-8") as f:
+            f.write(text)
+    read = raw_zone.read_documents(spark, root, ["202505"])
+    got = {(r.lawd_cd, r.shape, r.item_count) for r in parse_documents(read).collect()}
+    assert got == {("01110", "many", 2), ("01111", "one", 1), ("01112", "none", 0)}
+    assert document_records(read).count() == 3

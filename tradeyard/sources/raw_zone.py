@@ -97,7 +97,7 @@ def read_documents(spark: SparkSession, root: str, months: Sequence[str] | None
     and stays a string, so a code such as ``01110`` keeps its leading zero.
     """
     paths = month_paths(root, months) if months else [zone_path(root)]
-    text = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(paths)
+    text = spark.read.option("recursiveFileLookup", "true").text(paths, wholetext=True)
     path = F.col("_metadata.file_path")
     return text.select(
         F.regexp_extract(path, r"deal_ymd=([^/]+)", 1).alias("deal_ymd"),
