@@ -50,9 +50,11 @@ def signatures(texts: DataFrame, bands: int, rows: int) -> DataFrame:
     return texts.select("id", "text").mapInArrow(sign, "id long, set1 long, set2 long, size long, bands array<long>")
 
 
-def bucket_tiles(signed: DataFrame) -> DataFrame:
+def bucket_tiles(signed: DataFrame) -> tuple[DataFrame, int]:
     """``id``, ``bands`` and ``tiles``: where each text meets others that share a band with it.
 
+    The number with it says into how many groups of bounded size all tiles fit.
+
     A bucket whose texts have many n-grams is dealt into blocks, and each pair of blocks is a tile.  Of
     buckets that hold the same texts only the first counts.
     """
@@ -61,12 +63,21 @@ def bucket_tiles(signed: DataFrame) -> DataFrame:
         F.count("*").alias("texts"), F.sum("size").alias("held"), F.min("id").alias("least"), F.min("band").alias("band"), F.bit_xor(F.xxhash64("id")).alias("who")
     )
     first = held.where("texts > 1").groupBy("texts", "held", "least", "who").agg(F.min_by("bucket", "band").alias("bucket"))
-    buckets = first.select("bucket", F.ceil(F.col("held") / (TILE_SHINGLES / 2)).cast("int").alias("blocks"))
+    buckets = written(first.select("bucket", "held", F.ceil(F.col("held") / (TILE_SHINGLES / 2)).cast("int").alias("blocks")), "near-buckets")
+    shelves = (buckets.agg(F.sum(F.col("held") * F.col("blocks"))).first()[0] or 0) // TILE_SHINGLES + 1
     own = F.pmod(F.xxhash64("id", "bucket"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     met = members.join(buckets, "bucket").select("id", "band", "bucket", own.alias("own"), other.alias("other"))
     tile = F.struct("bucket", "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own")
-    return met.groupBy("id").agg(F.collect_list(tile).alias("tiles")).join(signed.select("id", "bands"), "id")
+    return met.groupBy("id").agg(F.collect_list(tile).alias("tiles")).join(signed.select("id", "bands"), "id"), shelves
+
+
+def alike(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
+    """Whether two sorted sets reach the given Jaccard similarity."""
+    if min(len(a), len(b)) < similarity * max(len(a), len(b)):
+        return False
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return shared >= similarity * (len(a) + len(b) - shared)
 
 
 def similar_pairs(sets: list[np.ndarray], similarity: float) -> np.ndarray:
@@ -105,7 +116,7 @@ def least_connected(like: np.ndarray) -> np.ndarray:
     return least
 
 
-def links(texts: DataFrame, met: DataFrame, similarity: float) -> DataFrame:
+def links(texts: DataFrame, met: DataFrame, shelves: int, similarity: float) -> DataFrame:
     """``id``, ``root`` and ``links`` for each text and tile in which it has a similar one."""
 
     def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,21 +131,33 @@ def links(texts: DataFrame, met: DataFrame, similarity: float) -> DataFrame:
             )
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("id")
-        ids, own = table.column("id").to_numpy(), table.column("own").to_numpy()
-        like = similar_pairs([np.frombuffer(x, np.uint32) for x in table.column("ngrams").to_pylist()], similarity)
-        if table.column("low")[0].as_py() != table.column("high")[0].as_py():
-            like &= own[:, None] != own  # pairs within a block belong to its own tile
-        bands = np.array(table.column("bands").to_pylist())
-        counted = like.copy()
-        for band in range(table.column("band")[0].as_py()):
-            counted &= bands[:, None, band] != bands[:, band]  # pairs that met in an earlier band count there
-        some = like.any(axis=1)
-        return pa.table({"id": ids[some], "root": ids[least_connected(like)][some], "links": counted.sum(axis=1)[some].astype(np.int64)})
+        table = table.sort_by([(name, "ascending") for name in ("bucket", "low", "high", "id")]).combine_chunks()
+        ids, own, bands = (table.column(name).to_numpy() for name in ("id", "own", "band"))
+        signs = table.column("bands").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        sets = [np.frombuffer(x, np.uint32) for x in table.column("ngrams").to_pylist()]
+        key = np.column_stack([table.column(name).to_numpy() for name in ("bucket", "low", "high")])
+        edges = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]).any(axis=1), [True]])).tolist()
+        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        for begin, end in zip(edges[:-1], edges[1:], strict=True):
+            if end - begin == 2 and not alike(sets[begin], sets[begin + 1], similarity):
+                continue
+            some = slice(begin, end)
+            like = similar_pairs(sets[some], similarity) if end - begin > 2 else ~np.eye(2, dtype=bool)
+            if key[begin, 1] != key[begin, 2]:
+                like &= own[some, None] != own[some]  # pairs within a block belong to its own tile
+            counted = like.copy()
+            for band in range(bands[begin]):
+                counted &= signs[some, None, band] != signs[some, band]  # pairs that met in an earlier band count there
+            linked = like.any(axis=1)
+            if linked.any():
+                found.append((ids[some][linked], ids[some][least_connected(like)][linked], counted.sum(axis=1)[linked]))
+        columns = [np.concatenate(c).astype(np.int64) for c in zip(*found, strict=True)] or [np.zeros(0, np.int64)] * 3
+        return pa.table(dict(zip(("id", "root", "links"), columns, strict=True)))
 
     rows = texts.select("id", "text").join(met, "id")
     spread = rows.mapInArrow(expand, "id long, bands array<long>, bucket long, band int, low int, high int, own int, ngrams binary")
-    return spread.groupBy("bucket", "low", "high").applyInArrow(compare, "id long, root long, links long")
+    # small tiles share a task call; their number follows what all tiles hold
+    return spread.groupBy(F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(shelves)).alias("shelf")).applyInArrow(compare, "id long, root long, links long")
 
 
 def near_classes(texts: DataFrame, similarity: float = SIMILARITY, most_hashes: int = MOST_HASHES) -> DataFrame:
@@ -146,7 +169,7 @@ def near_classes(texts: DataFrame, similarity: float = SIMILARITY, most_hashes:
     bands, rows = tune_bands(similarity, RECALL, most_hashes)
     signed = written(signatures(texts, bands, rows), "near-signatures")
     classes = written(signed.groupBy("set1", "set2").agg(F.min("id").alias("first"), F.count("*").alias("copies"), F.any_value("size").alias("size"), F.any_value("bands").alias("bands")), "near-sets")
-    found = written(links(texts, bucket_tiles(classes.select(F.col("first").alias("id"), "size", "bands")), similarity), "near-links")
+    found = written(links(texts, *bucket_tiles(classes.select(F.col("first").alias("id"), "size", "bands")), similarity), "near-links")
     roots = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counted = found.groupBy("id").agg(F.sum("links").alias("links")).join(roots, "id", "left")
     of_set = classes.select("set1", "set2", "first", "copies").join(counted.withColumnRenamed("id", "first"), "first", "left")

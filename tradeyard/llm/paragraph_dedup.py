@@ -20,29 +20,34 @@ from pyspark.sql import functions as F
 
 from tradeyard.llm.batches import text_slices
 from tradeyard.llm.near_join import near_classes
-from tradeyard.llm.storage import read
+from tradeyard.llm.storage import read, written
 
-SENTENCE = re.compile(r"[^\n]*?(?:[.!?]+(?=\s)\s*|\n+|$)")
+SENTENCE_END = re.compile(r"[.!?]\s+|\n+")
 LEAST_WORDS = 10
 
 
 def paragraphs(text: str) -> list[str]:
-    """``text`` in pieces that join to it again, cut after lines and after half of all sentences."""
-    pieces, begin = [], 0
-    for match in SENTENCE.finditer(text):
-        sentence = match[0]
-        if sentence.endswith("\n") or crc32(sentence.strip().encode()) % 2:
-            pieces.append(text[begin : match.end()])
-            begin = match.end()
-    return [piece for piece in (*pieces, text[begin:]) if piece]
+    """``text`` in pieces that join to it again, cut after lines and after half of all sentences.
+
+    The letters that end a sentence decide whether a cut follows it.
+    """
+    cuts = [0]
+    for match in SENTENCE_END.finditer(text):
+        begin, end = match.span()
+        if "\n" in match[0] or crc32(text[max(0, begin - 12) : begin].encode()) % 2:
+            cuts.append(end)
+    if cuts[-1] < len(text):
+        cuts.append(len(text))
+    return [text[begin:end] for begin, end in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
-def split_paragraphs(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``number`` (from 0) and ``text`` of every paragraph."""
+def split_paragraphs(docs: DataFrame, least_words: int) -> DataFrame:
+    """``doc_id``, ``number`` (from 0) and ``text`` of every paragraph with at least so many words."""
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text", 2_000_000):
-            rows = [(doc, k, piece) for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True) for k, piece in enumerate(paragraphs(text or ""))]
+            texts = zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True)
+            rows = [(doc, k, piece) for doc, text in texts for k, piece in enumerate(paragraphs(text or "")) if len(piece.split()) >= least_words]
             columns = list(zip(*rows, strict=True)) or [()] * 3
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.string()), strict=True)], ["doc_id", "number", "text"])
 
@@ -50,15 +55,11 @@ def split_paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``number`` of every paragraph that is like an earlier one.
-
-    Paragraphs are told apart by a 64-bit hash of document and number.
-    """
-    pieces = split_paragraphs(docs).withColumn("id", F.xxhash64("doc_id", "number"))
-    long = pieces.where(F.size(F.split(F.trim("text"), r"\s+")) >= LEAST_WORDS)
-    classes = near_classes(long.select("id", "text"), most_hashes=8)
+    """``doc_id`` and ``number`` of every paragraph that is like an earlier one."""
+    pieces = written(split_paragraphs(docs, LEAST_WORDS).withColumn("id", F.monotonically_increasing_id()), "paragraphs")
+    classes = near_classes(pieces.select("id", "text"), most_hashes=8)
     shared = classes.where((F.col("links") > 0) | (F.col("copies") > 1)).select("id", "class_id")
-    places = split_paragraphs(docs).select(F.xxhash64("doc_id", "number").alias("id"), F.struct("doc_id", "number").alias("place")).join(shared, "id")
+    places = pieces.select("id", F.struct("doc_id", "number").alias("place")).join(shared, "id")
     first = places.groupBy("class_id").agg(F.min("place").alias("first"))
     return places.join(first, "class_id").where("place > first").select("place.*")
 
