@@ -27,6 +27,18 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def byte_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums from which ``string_hashes`` takes the hash of any stretch of ``data``."""
+    up, _ = _powers(1 << max(22, len(data).bit_length()))
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * up[: len(data)], dtype=np.uint64)])
+
+
+def string_hashes(sums: np.ndarray, begins: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    """Hashes of the strings that begin at ``begins``, equal for equal strings wherever they lie."""
+    _, down = _powers(1 << max(22, (len(sums) - 1).bit_length()))
+    return mixed((sums[begins + lengths] - sums[begins]) * down[begins])
+
+
 def text_shingles(texts: list[bytes]) -> list[np.ndarray]:
     """The sorted, distinct hashes of the runs of five words in each text.
 
@@ -37,9 +49,7 @@ def text_shingles(texts: list[bytes]) -> list[np.ndarray]:
     space = (data == 32) | ((data >= 9) & (data <= 13))
     begins = np.flatnonzero(space[:-1] & ~space[1:]) + 1
     ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
-    up, down = _powers(1 << max(22, len(data).bit_length()))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * up[: len(data)], dtype=np.uint64)])
-    words = mixed((sums[ends] - sums[begins]) * down[begins])
+    words = string_hashes(byte_sums(data), begins, ends - begins)
     of_text = np.searchsorted(begins, np.cumsum([1, *(len(text) + 1 for text in texts)]))
     padded = np.concatenate([words, np.zeros(WORDS - 1, np.uint64)])
     runs = np.zeros(len(words), np.uint64)
