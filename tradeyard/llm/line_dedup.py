@@ -54,7 +54,8 @@ def near_earlier(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
     ``firsts`` has the place where each line occurs first.
     """
     entered = lines.where(F.length("line") >= LEAST_SEGMENT * (edits + 1)).select("key", F.explode(entries(F.col("line"), edits)).alias("entry"))
-    shared = entered.groupBy("entry").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("entry")
+    mark = F.col("key").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")  # enough to tell two lines of an entry apart
+    shared = entered.groupBy("entry").agg(F.min(mark).alias("a"), F.max(mark).alias("b")).where("a != b").select("entry")
     met = written(entered.join(written(shared, "line-entries"), "entry").distinct(), "line-meetings")
     texts = lines.select("key", "line").join(met.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
     rows = written(met.join(texts.join(firsts, "key"), "key"), "line-candidates")
