@@ -139,7 +139,7 @@ def links(texts: DataFrame, met: DataFrame, shelves: int, similarity: float) ->
         edges = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]).any(axis=1), [True]])).tolist()
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for begin, end in zip(edges[:-1], edges[1:], strict=True):
-            if end - begin == 2 and not alike(sets[begin], sets[begin + 1], similarity):
+            if end - begin == 1 or end - begin == 2 and not alike(sets[begin], sets[begin + 1], similarity):
                 continue
             some = slice(begin, end)
             like = similar_pairs(sets[some], similarity) if end - begin > 2 else ~np.eye(2, dtype=bool)
