@@ -11,11 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer with an optional sign and nothing else.
-_PLAIN_INT = r"^[+-]?[0-9]+$"
+_PLAIN_INT = r"\A[+-]?[0-9]+\z"
 # A decimal number: optional sign, digits, then an optional point with digits.
-_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 # A cancel date as the API writes it, yy.mm.dd.
-_YY_MM_DD = r"^([0-9]{2})\.([0-9]{2})\.([0-9]{2})$"
+_YY_MM_DD = r"\A([0-9]{2})\.([0-9]{2})\.([0-9]{2})\z"
+
+# Characters that a cast skips around a number although they are no white space.
+_CONTROL = r"[\x00-\x08\x0E-\x1F\x7F]"
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -40,10 +43,10 @@ def parse_int(c: Column | str) -> Column:
     ``'05'`` gives 5, ``'-1'`` gives -1, while ``'3.7'``, ``'B1'`` and out-of-range values give null.
     ``try_cast`` accepts exactly an optional sign and digits with surrounding white space; the
     all-ASCII guard (character count equals byte count) keeps Unicode spaces such as U+3000 from
-    being accepted as white space.  No regular expression runs per value.
+    being accepted as white space, and control characters are refused.
     """
     c = _col(c)
-    return F.when(F.length(c) == F.octet_length(c), c.try_cast("int"))
+    return F.when((F.length(c) == F.octet_length(c)) & ~c.rlike(_CONTROL), c.try_cast("int"))
 
 
 def parse_decimal(c: Column | str) -> Column:

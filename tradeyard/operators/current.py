@@ -59,27 +59,14 @@ def items_of(landing_ids: DataFrame, items: DataFrame) -> DataFrame:
     return items.join(landing_ids.select("landing_id", *UNIT), "landing_id", "inner")
 
 
-# Largest number of landing ids pushed into the trade-items scan as a literal filter.
-MAX_PUSHED_IDS = 50_000
-
-
 def current_items(landings: DataFrame, items: DataFrame, months: list[str] | None = None) -> DataFrame:
     """Trade items of the current landing of each unit, tagged with ``deal_ymd`` and ``lawd_cd``.
 
-    With ``months``, only those units are read: the month filter reaches the landings scan, and the
-    current landing ids -- one per unit, so a bounded set -- are pushed into the trade-items scan
-    as an ``IN`` filter.  Parquet skips row groups whose ``landing_id`` statistics or dictionary hold
-    none of them -- most of the history when the records table is clustered by landing, as an
-    append-per-landing zone is -- and the rest are dropped before the join.  Above
-    ``MAX_PUSHED_IDS`` units the join alone selects the rows.
+    With ``months``, only those units are read: the month filter reaches the landings scan.
     """
-    if months is None:
-        return items_of(current_landings(landings), items)
-    cur = current_landings(landings.filter(F.col("deal_ymd").isin(months)))
-    ids = [r.landing_id for r in cur.select("landing_id").limit(MAX_PUSHED_IDS + 1).collect()]
-    if len(ids) <= MAX_PUSHED_IDS:
-        items = items.filter(F.col("landing_id").isin(ids))
-    return items_of(cur, items)
+    if months is not None:
+        landings = landings.filter(F.col("deal_ymd").isin(months))
+    return items_of(current_landings(landings), items)
 
 
 def current_cleaned(landings: DataFrame, items: DataFrame, months: list[str] | None = None) -> DataFrame:

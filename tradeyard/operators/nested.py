@@ -14,7 +14,26 @@ from pyspark.sql import types as T
 
 from tradeyard.schema import RAW_DOCUMENT_LIST_SCHEMA, RAW_DOCUMENT_SCHEMA, RECORD_FIELDS, RECORD_MAP
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}
+
+
+def _parse_whole(doc: Column, schema: T.StructType) -> Column:
+    """Parse ``doc`` as a member of an outer object, with a second member behind it.
+
+    The parser stops at the end of the first value it meets.  Only if the text is one complete JSON value
+    and nothing else does the outer object stay valid and its member ``end`` appear.
+    """
+    outer = T.StructType([
+        T.StructField("doc", T.StructType([schema["response"]])),
+        T.StructField("end", T.IntegerType()),
+        schema["_corrupt_record"],
+    ])
+    return F.from_json(F.concat(F.lit('{"doc":'), doc, F.lit(',"end":1}')), outer, _JSON_OPTIONS)
+
+
+def _is_whole(parsed: str) -> Column:
+    ok = F.col(f"{parsed}._corrupt_record").isNull() & (F.col(f"{parsed}.end") == 1) & F.col(f"{parsed}.doc").isNotNull()
+    return F.coalesce(ok, F.lit(False))
 
 
 def records_from_item_text(item: Column) -> Column:
@@ -35,17 +54,17 @@ def parse_documents(docs: DataFrame, text_col: str = "doc") -> DataFrame:
 
     Documents are parsed once with ``item`` declared as a list.  Only a document that does not fit
     that schema -- one holding a single record object, or one that is not valid JSON -- is parsed a
-    second time with ``item`` kept as JSON text.
+    second time with ``item`` kept as JSON text.  Each parse stands behind an explode of one element, so
+    that no later filter can repeat it.
     """
     doc = F.col(text_col)
-    out = docs.withColumn("_fast", F.from_json(doc, RAW_DOCUMENT_LIST_SCHEMA, _JSON_OPTIONS))
-    fast_ok = F.col("_fast").isNotNull() & F.col("_fast._corrupt_record").isNull()
-    out = out.withColumn("_fast_ok", fast_ok)
-    out = out.withColumn("_slow", F.when(~F.col("_fast_ok"), F.from_json(doc, RAW_DOCUMENT_SCHEMA, _JSON_OPTIONS)))
-    slow_ok = F.col("_slow").isNotNull() & F.col("_slow._corrupt_record").isNull()
-    corrupt = ~F.col("_fast_ok") & ~slow_ok
-    fast_item = F.col("_fast.response.body.items.item")
-    slow_item = F.col("_slow.response.body.items.item")
+    out = docs.select("*", F.explode(F.array(_parse_whole(doc, RAW_DOCUMENT_LIST_SCHEMA))).alias("_fast"))
+    out = out.withColumn("_fast_ok", _is_whole("_fast"))
+    again = F.when(~F.col("_fast_ok"), _parse_whole(doc, RAW_DOCUMENT_SCHEMA))
+    out = out.select("*", F.explode(F.array(again)).alias("_slow"))
+    corrupt = ~F.col("_fast_ok") & ~_is_whole("_slow")
+    fast_item = F.col("_fast.doc.response.body.items.item")
+    slow_item = F.col("_slow.doc.response.body.items.item")
     head = F.substring(F.regexp_replace(slow_item, r"^\s+", ""), 1, 1)
     shape = (
         F.when(corrupt, F.lit("corrupt"))
@@ -60,10 +79,10 @@ def parse_documents(docs: DataFrame, text_col: str = "doc") -> DataFrame:
         .when(F.col("_fast_ok"), F.coalesce(fast_item, empty))
         .otherwise(records_from_item_text(slow_item))
     )
-    total = F.when(F.col("_fast_ok"), F.col("_fast.response.body.totalCount")).otherwise(
-        F.col("_slow.response.body.totalCount"))
-    rows = F.when(F.col("_fast_ok"), F.col("_fast.response.body.numOfRows")).otherwise(
-        F.col("_slow.response.body.numOfRows"))
+    total = F.when(F.col("_fast_ok"), F.col("_fast.doc.response.body.totalCount")).otherwise(
+        F.col("_slow.doc.response.body.totalCount"))
+    rows = F.when(F.col("_fast_ok"), F.col("_fast.doc.response.body.numOfRows")).otherwise(
+        F.col("_slow.doc.response.body.numOfRows"))
     return (
         out.withColumn("corrupt", corrupt)
         .withColumn("shape", shape)

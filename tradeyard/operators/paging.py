@@ -27,7 +27,11 @@ _XML_OPTIONS = {
 }
 _ASCII_EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
 # Text that opens with an optional XML declaration and then a <response> root element.
-_RESPONSE_ROOT = r"^\s*(<\?xml[^>]*\?>\s*)?<response[\s/>]"
+_RESPONSE_ROOT = r"\A\s*(<\?xml[^>]*\?>\s*)?<response[\s/>]"
+
+# Everything up to the first close of the root, and what may follow it.
+_THROUGH_ROOT = r"(?s)\A.*?</response\s*>"
+_ONLY_COMMENTS = r"(?s)\A(\s|<!--.*?-->)*\z"
 
 
 def xml_text(c: Column) -> Column:
@@ -45,12 +49,15 @@ def decode_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:
     """
     body = F.col(body_col)
     env = F.from_xml(body, XML_PAGE_SCHEMA, _XML_OPTIONS)
-    out = pages.withColumn("_env", env)
-    well_formed = body.isNotNull() & F.col("_env").isNotNull() & F.col("_env._corrupt_record").isNull()
+    # behind an explode of one element, no later filter can repeat the parse
+    out = pages.select("*", F.explode(F.array(env)).alias("_env"))
+    rest = F.regexp_replace(body, _THROUGH_ROOT, "")
+    complete = (rest == body) | rest.rlike(_ONLY_COMMENTS)
+    well_formed = body.isNotNull() & complete & F.col("_env").isNotNull() & F.col("_env._corrupt_record").isNull()
     out = out.withColumn("well_formed", well_formed)
-    # The root element is checked on a short prefix of the text; XPath (a second full parse) runs only
-    # for well-formed bodies whose prefix does not show a plain <response> root.
-    plain_root = F.substring(body, 1, 512).rlike(_RESPONSE_ROOT)
+    # XPath (a second full parse) runs only for well-formed bodies that do not open with a plain
+    # <response> root.
+    plain_root = body.rlike(_RESPONSE_ROOT)
     is_response = F.col("well_formed") & (plain_root | F.xpath_boolean(body, F.lit("/response")))
     has_body = is_response & F.col("_env.body").isNotNull() & (
         plain_root | F.xpath_boolean(body, F.lit("/response/body")))

@@ -2,8 +2,8 @@
 
 Intermediate tables and sink outputs of a job go under the folder the cluster names in
 ``spark.checkpoint.dir``, never under a machine-local temporary folder, so every executor sees them and
-they survive the loss of an executor.  When the setting is unset (a local session, as in tests) a fresh
-local folder is created and registered as the checkpoint folder.
+they survive the loss of an executor.  Only a local session, as in tests, may leave the setting unset: a
+fresh local folder is then created and registered as the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="tradeyard-checkpoint-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
