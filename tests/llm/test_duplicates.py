@@ -58,7 +58,9 @@ def test_large_buckets_are_tiled(docs, monkeypatch):
     assert {tuple(row) for row in near_join.near_classes(texts).collect()} == whole
 
 
-def test_repeated_bytes(docs):
+@pytest.mark.parametrize("block", [10_000, 2])
+def test_repeated_bytes(docs, monkeypatch, block):
+    monkeypatch.setattr(repeated_bytes, "BLOCK_PHRASES", block)
     rows, df = docs
     seen, expected = set(), {}
     for k, text in rows:

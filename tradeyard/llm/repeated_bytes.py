@@ -8,7 +8,8 @@ three, each an aggregate or a join over rows far fewer than the bytes:
 * phrases whose trigger occurs once hold no repeats;
 * of equal phrases, all windows but those of the first are repeats, so only the dictionary of distinct
   phrases needs a closer look;
-* distinct phrases that share a trigger are compared window by window.
+* distinct phrases that share a trigger are compared window by window, in blocks of bounded size; only
+  what is new in one block of a very common trigger is compared with the other blocks.
 
 Texts are UTF-8 bytes, null ones empty.  Repeats are judged on the input, never on what is left of it.
 Rows that repeat a document id and its text are both measured as the one document they are.
@@ -32,6 +33,8 @@ LENGTH = 100
 #: Bytes whose rolling hash can be a trigger.
 TRIGGER = 32
 SLICE_BYTES = 1_000_000
+#: Distinct phrases that are compared in one block.
+BLOCK_PHRASES = 10_000
 
 
 def _texts(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -78,23 +81,53 @@ def parse(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(cut, "trigger long, phrase long, doc_id long, start long, windows int")
 
 
-def windows_of(docs: DataFrame, parts: DataFrame, length: int) -> DataFrame:
-    """``h1``, ``h2``, ``doc_id`` and ``start`` of every window of the given phrases (``doc_id``, ``parts``)."""
+def dictionary_texts(docs: DataFrame, parts: DataFrame, length: int) -> DataFrame:
+    """The bytes of the given phrases (``doc_id`` and ``parts``), with where they lie and whom they meet."""
 
-    def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text", SLICE_BYTES):
-            data, bounds = _texts(part)
             lists = part.column("parts")
-            text, flat = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy()), lists.flatten()
-            count = flat.field(1).to_numpy()
-            ends = np.cumsum(count)
-            text = np.repeat(text, count)
-            start = np.repeat(flat.field(0).to_numpy() - ends + count, count) + np.arange(len(text))
-            sums = byte_sums(data)
-            halves = [string_hashes(sums, start + bounds[text] + at, length - length // 2).view(np.int64) for at in (0, length // 2)]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, halves), part.column("doc_id").take(pa.array(text)), pa.array(start)], ["h1", "h2", "doc_id", "start"])
+            flat, text = lists.flatten(), np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy())
+            texts = part.column("text").cast(pa.binary()).to_pylist()
+            ends = (flat.field("start").to_numpy() + flat.field("windows").to_numpy() + length - 1).tolist()
+            pieces = [texts[k][begin:end] for k, begin, end in zip(text.tolist(), flat.field("start").to_pylist(), ends, strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [flat.field("trigger"), flat.field("block"), flat.field("blocks"), part.column("doc_id").take(pa.array(text)), flat.field("start"), pa.array(pieces, pa.binary())],
+                ["trigger", "block", "blocks", "doc_id", "start", "bytes"],
+            )
 
-    return docs.join(parts, "doc_id").mapInArrow(spread, "h1 long, h2 long, doc_id long, start long")
+    return docs.join(parts, "doc_id").mapInArrow(cut, "trigger long, block int, blocks int, doc_id long, start long, bytes binary")
+
+
+def compare_windows(table: pa.Table, length: int) -> pa.Table:
+    """Runs of windows that occur earlier under the same trigger and block.
+
+    If the trigger has other blocks, the first of equal windows are returned too, ``open`` and with their
+    hashes, to be compared with those of the other blocks.
+    """
+    table = table.combine_chunks()
+    texts = table.column("bytes").to_pylist()
+    count = np.array([len(text) - length + 1 for text in texts])
+    phrase, before = np.repeat(np.arange(len(texts)), count), np.cumsum(count) - count
+    at = np.arange(len(phrase)) - before[phrase]
+    sums = byte_sums(np.frombuffer(b"".join(texts), np.uint8))
+    begins = at + (before + np.arange(len(texts)) * (length - 1))[phrase]
+    half = length - length // 2
+    h1, h2 = (string_hashes(sums, begins + skip, half).view(np.int64) for skip in (0, length - half))
+    trigger, block, blocks, doc, start = (table.column(name).to_numpy()[phrase] for name in ("trigger", "block", "blocks", "doc_id", "start"))
+    start = start + at
+    order = np.lexsort((start, doc, h2, h1, block, trigger))
+    equal = np.ones(len(order) - 1, bool)
+    for column in (trigger, block, h1, h2):
+        equal &= column[order[1:]] == column[order[:-1]]
+    again, first = order[1:][equal], order[np.concatenate([[True], ~equal])]
+    again = again[np.lexsort((start[again], doc[again]))]
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(doc[again]) != 0) | (np.diff(start[again]) != 1)])) if len(again) else again
+    runs, first = again[new], first[blocks[first] > 1]
+    both = np.concatenate([runs, first])
+    windows = np.concatenate([np.diff(np.append(new, len(again))), np.ones(len(first), np.int64)]).astype(np.int32)
+    is_open = np.arange(len(both)) >= len(runs)
+    return pa.table({"doc_id": doc[both], "start": start[both], "windows": windows, "open": is_open, "h1": np.where(is_open, h1[both], 0), "h2": np.where(is_open, h2[both], 0)})
 
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
@@ -104,13 +137,20 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     place = F.struct("doc_id", "start")
     candidates = written(parsed.join(often, "trigger", "left_semi"), "repeat-phrases")
     dictionary = written(candidates.groupBy("trigger", "phrase").agg(F.min(place).alias("first"), F.any_value("windows").alias("windows"), F.count("*").alias("times")), "repeat-dictionary")
-    again = candidates.join(dictionary.where("times > 1").select("trigger", "phrase", "first"), ["trigger", "phrase"]).where(place > F.col("first"))
-    mixed_triggers = dictionary.groupBy("trigger").count().where("count > 1").select("trigger")
-    parts = dictionary.join(mixed_triggers, "trigger", "left_semi").groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("first.start", "windows")).alias("parts"))
-    windows = written(windows_of(docs, parts, length), "repeat-windows")
-    firsts = windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
-    later = windows.join(firsts, ["h1", "h2"]).where(place > F.col("first")).select("doc_id", "start", F.lit(1).alias("windows"))
-    return again.select("doc_id", "start", "windows").union(later).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+    copies = candidates.join(dictionary.where("times > 1").select("trigger", "phrase", "first"), ["trigger", "phrase"]).where(place > F.col("first"))
+    shared = written(dictionary.groupBy("trigger").count().where("count > 1"), "repeat-shared")
+    shelves = (shared.agg(F.sum("count")).first()[0] or 0) // BLOCK_PHRASES + 1
+    block = F.pmod(F.xxhash64("phrase"), F.col("blocks")).cast("int")
+    met = dictionary.join(shared.select("trigger", F.ceil(F.col("count") / BLOCK_PHRASES).cast("int").alias("blocks")), "trigger")
+    parts = met.withColumn("block", block).groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("first.start", "windows", "trigger", "block", "blocks")).alias("parts"))
+    shelf = F.pmod(F.xxhash64("trigger", "block"), F.lit(shelves)).alias("shelf")
+    compared = dictionary_texts(docs, parts, length).groupBy(shelf).applyInArrow(lambda table: compare_windows(table, length), "doc_id long, start long, windows int, open boolean, h1 long, h2 long")
+    found = written(compared, "repeat-windows")
+    still_open = found.where("open")
+    firsts = still_open.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
+    later = still_open.join(firsts, ["h1", "h2"]).where(place > F.col("first"))
+    runs = [part.select("doc_id", "start", "windows") for part in (copies, found.where("NOT open"), later)]
+    return runs[0].union(runs[1]).union(runs[2]).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
 
 
 def removed_spans(size: int, starts: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
