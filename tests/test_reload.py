@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,6 +91,22 @@ def test_empty_month_needs_clear(zone):
     assert (5, "m1", 2000) in zone.table()
 
 
+def test_clearing_removes_the_month_its_strays_and_its_sql_partition(zone):
+    zone.land(6, "202505", "11680", 7, [item(6, 3, 5, "m1", "2,000"), item(6, 28, 4, "stray", "9,000")])
+    table = f"reload_{uuid.uuid4().hex}"
+    zone.publish(["202505"], table=table)
+    assert zone.spark.read.parquet(f"{zone.out}/a").count() == 1
+    zone.land(7, "202505", "11680", 8, [])
+    zone.land(8, "202505", "11690", 8, [])
+    assert zone.publish(["202505"], allow_clear=True, table=table).count() == 0
+    assert zone.table() == [(4, "a", 1000)]
+    assert [r.partition for r in zone.spark.sql(f"SHOW PARTITIONS {table}").collect()] == ["year=2025/month=4"]
+    assert not os.path.exists(f"{zone.out}/t/year=2025/month=5") and not os.path.exists(f"{zone.out}/a/deal_ymd=202505")
+    zone.land(9, "202506", "11680", 9, [item(9, 1, 6, "j", "5,000")])
+    zone.publish(["202506"], table=table)
+    assert zone.spark.table(table).where("month = 6").count() == 1
+
+
 def test_stream_empties_a_month_whose_units_all_reload_empty(spark):
     """Two landings of one unit arrive; the later one is empty, so the month disappears."""
     import datetime as dt

@@ -39,7 +39,8 @@ def test_compaction_never_adds_files_or_partitions(spark, sf01_dir):
 
 def test_empty_reload_without_clear_fails_and_keeps_the_month(spark, sf01_dir):
     t = Tables(spark, sf01_dir)
-    path = curated_table_path(spark, sf01_dir)
+    path = new_location(spark, "cleared")
+    sink.write_partitioned(sink.read_curated(spark, curated_table_path(spark, sf01_dir)), path, sink.PARTITIONS)
     name = storage.register_curated(spark, path)
     before = spark.table(name).filter("year = 2025 AND month = 5").count()
     empty = landed_batches(t.landings, t.trade_items, ["202505"]).filter(F.lit(False))
@@ -49,6 +50,8 @@ def test_empty_reload_without_clear_fails_and_keeps_the_month(spark, sf01_dir):
     storage.reload_month(spark, name, path, empty, "202505", clear=True)
     assert spark.table(name).filter("year = 2025 AND month = 5").count() == 0
     assert spark.table(name).filter("year = 2025 AND month = 4").count() > 0
+    again = storage.register_curated(spark, path)
+    assert spark.table(again).filter("year = 2025 AND month = 5").count() == 0
 
 
 def test_registered_table_lists_every_partition(spark, sf01_dir):

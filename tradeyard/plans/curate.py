@@ -11,9 +11,9 @@ Two raw forms feed curation: the landed zone (``landings`` + ``trade_items``) an
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ from tradeyard.operators.nested import explode_records, fail_on_corrupt, parse_d
 from tradeyard.plans.sql_parts import CLEANED12, CURATED9, CURRENT_ITEMS_CTE, curated_history_cte, raw_doc_records_cte, sql_cleaned_select
 from tradeyard.schema import CURATED_COLUMNS
 from tradeyard.sources import curated as sink
-from tradeyard.sources.tables import Tables
+from tradeyard.sources.tables import Tables, table_path
 from tradeyard.sources.workspace import new_location
 
 # First and last month of the curated history, as yyyyMM.
@@ -79,13 +79,14 @@ def set_aside(batches: DataFrame) -> DataFrame:
 
 
 def publish(spark: SparkSession, batches: DataFrame, curated_path: str, set_aside_path: str,
-            months: Sequence[str], allow_clear: bool = False) -> DataFrame:
-    """Publish month batches: replace the partitions of ``months`` and write the set-aside rows.
+            months: Sequence[str], allow_clear: bool = False, table: str | None = None) -> DataFrame:
+    """Publish month batches: replace the partitions of ``months``, and their set-aside rows.
 
     The batches are first written to a staging table under the checkpoint folder.  That cuts the
     lineage (a lost executor recomputes from the staged files, not from the raw zone) and lets both
     outputs come from one computation.  A requested month with no publishable rows fails the job
-    unless ``allow_clear`` is set.  Returns the published rows of ``months``, read back.
+    unless ``allow_clear`` is set, which empties it.  ``table`` names a catalog table over the curated
+    location that is to show the new state.  Returns the published rows of ``months``, read back.
     """
     staging = new_location(spark, "curate-staging")
     batches.write.mode("errorifexists").parquet(staging)
@@ -96,8 +97,10 @@ def publish(spark: SparkSession, batches: DataFrame, curated_path: str, set_asid
         if empty:
             raise RuntimeError(f"no rows to publish for month(s) {', '.join(empty)}; "
                                "pass allow_clear=True to clear them")
-    sink.write_partitioned(guarded(staged), curated_path, sink.PARTITIONS)
-    sink.write_partitioned(set_aside(staged), set_aside_path, ("deal_ymd",))
+    sink.replace_partitions(guarded(staged), curated_path, sink.PARTITIONS, sink.month_partitions(months))
+    sink.replace_partitions(set_aside(staged), set_aside_path, ("deal_ymd",), [(m,) for m in months])
+    if table:
+        sink.refresh_table(spark, table, curated_path)
     return read_published(spark, curated_path, months)
 
 
@@ -140,11 +143,9 @@ _MATERIALIZED: dict[tuple[str, str], str] = {}
 
 def source_fingerprint(spark: SparkSession, tables_dir: str, names: Sequence[str]) -> str:
     """A digest of the source files (path, size, modification time); only file metadata is listed."""
-    paths = [f"{tables_dir.rstrip('/')}/{n}.parquet" for n in names]
-    listing = (spark.read.format("binaryFile").load(paths)
-               .select("path", "length", "modificationTime").orderBy("path").collect())
-    text = "|".join(f"{r.path},{r.length},{r.modificationTime}" for r in listing)
-    return hashlib.sha256(text.encode()).hexdigest()[:16]
+    files = spark.read.format("binaryFile").load([table_path(tables_dir, n) for n in names])
+    each = F.xxhash64("path", "length", "modificationTime")
+    return "-".join(map(str, files.agg(F.count("*"), F.bit_xor(each), F.sum("length")).first()))
 
 
 def curated_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,7 +177,7 @@ def _readable(spark: SparkSession, path: str) -> bool:
     """Whether a table location still lists (scratch folders may be cleaned between jobs)."""
     try:
         sink.read_curated(spark, path)
-    except Exception:
+    except AnalysisException:
         return False
     return True
 

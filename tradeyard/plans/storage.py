@@ -17,6 +17,7 @@ from tradeyard.operators.clean import clean_trade_records, dedup_rows
 from tradeyard.operators.current import UNIT, current_landings, earliest_landings, items_of
 from tradeyard.operators.nested import parse_documents
 from tradeyard.plans.curate import (
+    curated_table,
     curated_table_path,
     guarded,
     landed_batches,
@@ -111,13 +112,13 @@ def reload_month(spark: SparkSession, table: str, path: str, batches: DataFrame,
     """Reload one month of a registered curated table from ``batches``.
 
     A reload that yields no rows for the month fails and leaves the table unchanged, unless ``clear``
-    is set, in which case the month is removed from the table.
+    is set, in which case the month is removed from the table and its location.
     """
     rows = guarded(batches.filter(F.col("deal_ymd") == month))
     if rows.limit(1).count() == 0:
         if not clear:
             raise RuntimeError(f"reload of {month} yielded no rows; pass clear=True to remove the month")
-        sink.drop_month(spark, table, int(month[:4]), int(month[4:]))
+        sink.empty_partition(spark, table, {"year": int(month[:4]), "month": int(month[4:])})
         return
     sink.write_partitioned(rows, path, sink.PARTITIONS)
     spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (year={int(month[:4])}, month={int(month[4:])})")
@@ -164,12 +165,10 @@ def register_curated_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clear_month(spark: SparkSession, tables_dir: str, month: str = "202505") -> DataFrame:
-    """Remove one month from a catalog table over the curated files on explicit request, read back.
-
-    The month disappears from the table; its files stay where they are for other readers.
-    """
+    """Remove one month from a copy of the curated table on explicit request, files included; read back."""
     t = Tables(spark, tables_dir)
-    path = curated_table_path(spark, tables_dir)
+    path = new_location(spark, "curated-copy")
+    sink.write_partitioned(curated_table(spark, tables_dir), path, sink.PARTITIONS)
     name = register_curated(spark, path)
     empty = landed_batches(t.landings, t.trade_items, [month]).filter(F.lit(False))
     reload_month(spark, name, path, empty, month, clear=True)

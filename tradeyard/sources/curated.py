@@ -1,7 +1,7 @@
 """The curated table: Snappy Parquet partitioned by ``year`` and ``month``.
 
-Publishing uses dynamic partition overwrite, so a write replaces only the partitions present in its
-batch.  The jobs pass it only rows dated inside the months they were asked to publish (the month
+Publishing replaces the partitions of the months it covers, those left without rows included, and no
+others.  The jobs pass it only rows dated inside the months they were asked to publish (the month
 guard); other rows go to a side dataset keyed by ``deal_ymd``, so a stray row can never replace
 another month.  Overwriting plain Parquet is not atomic on object stores and assumes one writer per
 month at a time.
@@ -9,10 +9,12 @@ month at a time.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradeyard.schema import CURATED_COLUMNS, CURATED_SCHEMA
 
@@ -47,20 +49,35 @@ def read_partitioned(spark: SparkSession, path: str, schema_ddl: str) -> DataFra
 
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
-    """Read the curated table with its declared schema; ``year``/``month`` filters prune partitions.
+    """Read the curated table with its declared schema; ``year``/``month`` filters prune partitions."""
+    return spark.read.schema(CURATED_SCHEMA).parquet(path).select(*CURATED_COLUMNS)
 
-    Every published row has a contract date; a row without one only marks a month that a reload
-    emptied (see ``empty_month_markers``) and is not part of the table.
-    """
-    df = spark.read.schema(CURATED_SCHEMA).parquet(path)
-    return df.filter(F.col("deal_date").isNotNull()).select(*CURATED_COLUMNS)
 
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], covered: Sequence[tuple]) -> None:
+    """Write ``df`` so that every ``covered`` partition holds its rows and nothing else.
 
-def empty_month_markers(spark: SparkSession, months: Sequence[str]) -> DataFrame:
-    """One undated row per month: written with dynamic overwrite, it replaces (empties) the month's
-    partition, which an empty batch cannot do.  Readers skip it."""
-    rows = [(None, None, None, None, None, None, None, int(m[:4]), int(m[4:])) for m in months]
-    return spark.createDataFrame(rows, CURATED_SCHEMA)
+    ``covered`` lists partition values in the order of ``partition_by``.  A dynamic overwrite leaves
+    alone the partitions for which it has no rows, so covered ones among them are emptied afterwards.
+    """
+    write_partitioned(df, path, partition_by)
+    present = {tuple(row) for row in df.select(*partition_by).distinct().collect()}
+    without_rows = [values for values in covered if values not in present]
+    if not without_rows:
+        return
+    spark, name = df.sparkSession, f"emptied_{uuid.uuid4().hex}"
+    create_table(spark, name, df.schema, path, partition_by)
+    try:
+        stored = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        for values in without_rows:
+            if "/".join(f"{c}={v}" for c, v in zip(partition_by, values, strict=True)) in stored:
+                empty_partition(spark, name, dict(zip(partition_by, values, strict=True)))
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def month_partitions(months: Sequence[str]) -> list[tuple[int, int]]:
+    """The ``year, month`` partition values of months given as yyyyMM."""
+    return [(int(m[:4]), int(m[4:])) for m in months]
 
 
 def in_months(months: Sequence[str], ymd_col: str | None = None):
@@ -102,16 +119,31 @@ def compact(spark: SparkSession, path: str, target: str, target_file_bytes: int
     return target
 
 
+def create_table(spark: SparkSession, name: str, schema: StructType, path: str, partition_by: Sequence[str]) -> None:
+    """Create an external catalog table over a partitioned location and register its partitions."""
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{path}'")
+    spark.catalog.recoverPartitions(name)
+
+
 def register_table(spark: SparkSession, name: str, path: str) -> None:
-    """Create an external catalog table over the curated location and register its partitions."""
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CURATED_SCHEMA.fields)
+    """Create, or create anew, the catalog table over the curated location."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(
-        f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (year, month) LOCATION '{path}'"
-    )
-    spark.catalog.recoverPartitions(name)
+    create_table(spark, name, CURATED_SCHEMA, path, PARTITIONS)
+
+
+def refresh_table(spark: SparkSession, name: str, path: str) -> None:
+    """Show SQL users what was published: new partitions appear in the table and emptied ones go."""
+    if spark.catalog.tableExists(name):
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+        spark.catalog.refreshTable(name)
+    else:
+        create_table(spark, name, CURATED_SCHEMA, path, PARTITIONS)
 
 
-def drop_month(spark: SparkSession, name: str, year: int, month: int) -> None:
-    """Remove a month from the catalog table; the table no longer shows it."""
-    spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (year={int(year)}, month={int(month)})")
+def empty_partition(spark: SparkSession, name: str, values: dict[str, int | str]) -> None:
+    """Overwrite one partition of a catalog table with no rows: it leaves both the table and its location."""
+    spec = ", ".join(f"`{c}` = {v!r}" for c, v in values.items())
+    fields = [f for f in spark.table(name).schema.fields if f.name not in values]
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+    spark.sql(f"INSERT OVERWRITE {name} PARTITION ({spec}) SELECT {nothing} WHERE false")

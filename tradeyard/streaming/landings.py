@@ -12,7 +12,7 @@ null record fields for an empty landing.  The batch is handled in ``foreachBatch
    another month are set aside under ``deal_ymd``.
 3. District sales of the touched months are recomputed from the new curated rows and their
    partitions replaced, so rows of replaced landings stop counting and emptied groups disappear.
-   A month left with no rows at all gets a marker row, so its partitions are replaced too.
+   The partitions of a month left with no rows at all are emptied.
 
 Work per batch is proportional to the months it touches, not to the whole history.
 """
@@ -88,15 +88,10 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: Lan
     batches.write.mode("overwrite").parquet(staged)
     rows = spark.read.parquet(staged)
     published = guarded(rows)
-    present = {r.deal_ymd for r in rows.filter(sink.in_months([], "deal_ymd")).select("deal_ymd").distinct().collect()}
-    emptied = [m for m in months if m not in present]
-    markers = sink.empty_month_markers(spark, emptied)
-    sink.write_partitioned(published.unionByName(markers), paths.curated, sink.PARTITIONS)
-    sink.write_partitioned(set_aside(rows), paths.set_aside, ("deal_ymd",))
-    sales = district_month_sales_of(published).unionByName(
-        markers.select("sgg_code", "year", "month", F.lit(0).cast("bigint").alias("trades"),
-                       F.lit(0).cast("bigint").alias("priced"), F.lit(None).cast("bigint").alias("amount_total")))
-    sink.write_partitioned(sales, paths.sales, sink.PARTITIONS)
+    partitions = sink.month_partitions(months)
+    sink.replace_partitions(published, paths.curated, sink.PARTITIONS, partitions)
+    sink.replace_partitions(set_aside(rows), paths.set_aside, ("deal_ymd",), [(m,) for m in months])
+    sink.replace_partitions(district_month_sales_of(published), paths.sales, sink.PARTITIONS, partitions)
 
 
 def start(spark: SparkSession, source_dir: str, paths: LandingStreamPaths,
@@ -119,8 +114,8 @@ def read_curated(spark: SparkSession, paths: LandingStreamPaths) -> DataFrame:
 
 
 def read_sales(spark: SparkSession, paths: LandingStreamPaths) -> DataFrame:
-    """District sales per month; a month emptied by reloads holds only a zero marker row, skipped."""
+    """District sales per month."""
     return spark.read.schema(
         "sgg_code string, trades bigint, priced bigint, amount_total bigint, year int, month int"
-    ).parquet(paths.sales).filter(F.col("trades") > 0).select(
+    ).parquet(paths.sales).select(
         "sgg_code", "year", "month", "trades", "priced", "amount_total")
