@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tradeyard.operators.paging import assemble_pages, decode_pages, unit_completeness
 from tradeyard.plans import refresh
+from tradeyard.schema import RECORD_FIELDS
 from tradeyard.sources import live_api
 from tradeyard.sources.workspace import new_location
 
@@ -36,7 +37,7 @@ class Scripted:
 def run(script, attempts=5):
     t = Scripted(script)
     sleeps = []
-    rows = live_api.fetch_unit(t, sleeps.append, "r", "202505", "11680", rows=1000, attempts=attempts)
+    rows = list(live_api.fetch_unit(t, sleeps.append, "r", "202505", "11680", rows=1000, attempts=attempts))
     return t, sleeps, rows
 
 
@@ -104,6 +105,7 @@ def test_fewer_records_than_total_is_incomplete(spark):
     df = _attempts_df(spark, [(1, 1, 200, page(3, 2, 2)), (2, 1, 200, page(3, 2, 0, 2))])
     r = unit_completeness(assemble_pages(decode_pages(df))).collect()[0]
     assert r.expected_pages == 2 and r.valid_pages == 2 and r.records == 2 and not r.complete
+    assert r.first_bad_page == 2
 
 
 def test_refresh_with_incomplete_run_fails_and_writes_nothing(spark, sf01_dir):
@@ -151,14 +153,53 @@ def test_recorded_live_run_feeds_the_completeness_check(spark):
         "11690": {1: [(200, page(0, 1000, 0))]},
     }
 
-    def factory():
-        served = {code: {p: list(v) for p, v in pages.items()} for code, pages in scripts.items()}
-        return lambda code, ymd, p, rows: served[code][p].pop(0)
+    def connect(request):
+        served = {p: list(v) for p, v in scripts[request["lawd_cd"]].items()}
+        return lambda code, ymd, p, rows: served[p].pop(0)
 
     requests = spark.createDataFrame([("202505", c) for c in scripts], "deal_ymd string, lawd_cd string")
     table = new_location(spark, "fetch-table")
-    recorded = live_api.record_run(requests, "live-1", factory, table, sleep=lambda s: None, concurrency=2)
+    recorded = live_api.record_run(requests, "live-1", connect, table, sleep=lambda s: None, concurrency=2)
     assert recorded.count() == 5
     done = {r.lawd_cd: (r.records, r.complete) for r in
             unit_completeness(assemble_pages(decode_pages(recorded))).collect()}
     assert done == {"11680": (3, True), "11690": (0, True)}
+
+
+def test_request_times_do_not_depend_on_the_session_zone(spark):
+    requests = spark.createDataFrame([("202505", "11680")], "deal_ymd string, lawd_cd string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+    try:
+        fetched = live_api.fetch_units(requests, "r", lambda request: lambda *_: (200, page(0, 1000, 0)))
+        age = fetched.selectExpr("unix_timestamp() - unix_timestamp(requested_at) AS age").first().age
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert abs(age) < 600
+
+
+def test_district_that_is_no_longer_active_keeps_its_rows(spark):
+    """Two districts are fetched; one leaves the active list before the next run (responses made up)."""
+    tables = new_location(spark, "districts")
+    trade = "<dealYear>2025</dealYear><dealMonth>5</dealMonth><dealDay>3</dealDay><sggCd>{}</sggCd><dealAmount>{}</dealAmount>"
+
+    def connect(amount):
+        def answer(code, ymd, p, rows):
+            return 200, page(1, 1000, 1).replace("<aptNm>", trade.format(code, amount) + "<aptNm>").replace("<dealAmount> 1,000 </dealAmount>", "")
+        return lambda request: answer
+
+    def regions(*active):
+        rows = [(code, code in active) for code in ("11680", "11690")]
+        spark.createDataFrame(rows, "lawd_cd string, active boolean").write.mode("overwrite").parquet(f"{tables}/regions.parquet")
+
+    items = "landing_id bigint, page_no int, " + ", ".join(f"{f} string" for f in RECORD_FIELDS)
+    spark.createDataFrame([], items).write.parquet(f"{tables}/trade_items.parquet")
+    landings = "landing_id bigint, deal_ymd string, lawd_cd string, landed_at timestamp"
+    spark.createDataFrame([], landings).write.parquet(f"{tables}/landings.parquet")
+    ws = refresh.Workspace.new(spark, "districts")
+    regions("11680", "11690")
+    for run_id, amount in (("one", "1,000"), ("two", "2,000")):
+        fetched = refresh.fetch_months(spark, tables, ["202505"], run_id, f"{tables}/fetched", connect(amount))
+        rows = refresh.refresh_months(spark, tables, ["202505"], run_id, ws, fetched).collect()
+        regions("11680")
+    assert {(r.sgg_code, r.deal_amount) for r in rows} == {("11680", 2000), ("11690", 1000)}

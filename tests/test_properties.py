@@ -39,8 +39,8 @@ def collected(rows: list[dict]) -> list[str]:
 @given(n=st.integers(0, 250), requested=st.integers(1, 120), reported=st.integers(1, 120))
 def test_page_size_does_not_change_the_records(n, requested, reported):
     records = [f"r{i}" for i in range(n)]
-    rows = live_api.fetch_unit(PagingServer(records, reported), lambda s: None, "r", "202505", "11680",
-                               rows=requested)
+    rows = list(live_api.fetch_unit(PagingServer(records, reported), lambda s: None, "r", "202505", "11680",
+                                    rows=requested))
     assert collected(rows) == records
     size = min(requested, reported)
     assert len(rows) == max(1, -(-n // size))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradeyard.operators.nested import parse_documents
-from tradeyard.plans.curate import document_records, publish
+from tradeyard.plans.curate import curate_raw_files, document_records, publish
 from tradeyard.sources import curated as sink
 from tradeyard.sources import raw_zone
 from tradeyard.sources.workspace import new_location
@@ -127,3 +127,5 @@ def test_reads_indented_documents_written_by_other_tools(spark):
     got = {(r.lawd_cd, r.shape, r.item_count) for r in parse_documents(read).collect()}
     assert got == {("01110", "many", 2), ("01111", "one", 1), ("01112", "none", 0)}
     assert document_records(read).count() == 3
+    published = curate_raw_files(spark, root, ["202505"], f"{root}/curated", f"{root}/aside")
+    assert [(r.apt_name, r.deal_amount) for r in published.collect()] == [("가람", 82500)]

@@ -131,7 +131,8 @@ def unit_completeness(assembled: DataFrame, by: tuple[str, ...] = ()) -> DataFra
     those pages have a chosen response (``valid_pages``), their ``records`` and ``complete``.
 
     A unit whose page 1 has no chosen response is incomplete with null counts.  ``first_bad_page`` is
-    the first of pages ``1..expected_pages`` without a valid response (null if there is none), and
+    the first of pages ``1..expected_pages`` without a valid response, or else the first with fewer
+    records than its share of the total (null if there is none), and
     ``completed_at`` is the latest chosen response time among the unit's pages, when complete.
     """
     w = Window.partitionBy(*by, *UNIT)
@@ -143,20 +144,21 @@ def unit_completeness(assembled: DataFrame, by: tuple[str, ...] = ()) -> DataFra
     )
     in_range = F.col("page_no").between(F.lit(1), F.col("_expected"))
     ok = in_range & F.col("attempt_id").isNotNull()
+    share = F.least(F.col("_p1.page_size"), F.col("_p1.total_count") - F.col("_p1.page_size") * (F.col("page_no") - 1))
     agg = with_p1.groupBy(*by, *UNIT).agg(
         F.first("_p1", ignorenulls=True).alias("p1"),
         F.first("_expected", ignorenulls=True).alias("expected_pages"),
         F.count(F.when(ok, 1)).alias("_valid"),
         F.sum(F.when(ok, F.col("records"))).alias("_records"),
         F.collect_set(F.when(ok, F.col("page_no"))).alias("_ok_pages"),
+        F.min(F.when(ok & (F.col("records") < share), F.col("page_no"))).alias("_short_page"),
         F.max(F.when(ok, F.col("chosen_at"))).alias("completed_at"),
     )
     has_p1 = F.col("expected_pages").isNotNull()
     valid_pages = F.when(has_p1, F.col("_valid").cast("int"))
     records = F.when(has_p1, F.coalesce(F.col("_records"), F.lit(0)).cast("int"))
     complete = has_p1 & (valid_pages == F.col("expected_pages")) & (records == F.col("p1.total_count"))
-    missing = F.filter(F.sequence(F.lit(1), F.coalesce(F.col("expected_pages"), F.lit(1))),
-                       lambda p: ~F.array_contains(F.col("_ok_pages"), p))
+    missing = F.array_min(F.array_except(F.sequence(F.lit(1), F.coalesce("expected_pages", F.lit(1))), "_ok_pages"))
     return agg.select(
         *by, *UNIT,
         F.col("p1.total_count").alias("total_count"),
@@ -165,6 +167,6 @@ def unit_completeness(assembled: DataFrame, by: tuple[str, ...] = ()) -> DataFra
         valid_pages.alias("valid_pages"),
         records.alias("records"),
         F.coalesce(complete, F.lit(False)).alias("complete"),
-        F.when(~has_p1, F.lit(1)).otherwise(F.get(missing, 0)).alias("first_bad_page"),
+        F.when(~has_p1, F.lit(1)).otherwise(F.coalesce(missing, "_short_page")).alias("first_bad_page"),
         F.when(complete, F.col("completed_at")).alias("completed_at"),
     )

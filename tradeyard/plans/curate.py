@@ -23,6 +23,7 @@ from tradeyard.operators.nested import explode_records, fail_on_corrupt, parse_d
 from tradeyard.plans.sql_parts import CLEANED12, CURATED9, CURRENT_ITEMS_CTE, curated_history_cte, raw_doc_records_cte, sql_cleaned_select
 from tradeyard.schema import CURATED_COLUMNS
 from tradeyard.sources import curated as sink
+from tradeyard.sources import raw_zone
 from tradeyard.sources.tables import Tables, table_path
 from tradeyard.sources.workspace import new_location
 
@@ -200,6 +201,14 @@ def curate_month(spark: SparkSession, tables_dir: str, month: str = "202003") ->
     return publish(spark, document_batches(t.raw_docs, [month]), f"{out}/table", f"{out}/set_aside", [month])
 
 
+def curate_raw_files(spark: SparkSession, raw_root: str, months: Sequence[str], curated_path: str,
+                     set_aside_path: str, table: str | None = None) -> DataFrame:
+    """Curate and publish months straight from the JSON files of a raw zone, whoever wrote them."""
+    records = document_records(raw_zone.read_documents(spark, raw_root, months))
+    batches = dedup_rows(clean_trade_records(records, keep=UNIT))
+    return publish(spark, batches, curated_path, set_aside_path, months, table=table)
+
+
 def rebuild_curated_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the whole curated table, every month of both raw forms, and read it back."""
     t = Tables(spark, tables_dir)

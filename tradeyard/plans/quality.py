@@ -235,11 +235,11 @@ def strict_failure_flags(raw: DataFrame) -> DataFrame:
 
 
 def quarantine_strict_failures_of(landings: DataFrame, items: DataFrame) -> DataFrame:
-    """Records of current landings with at least one value a strict run would reject."""
+    """Records of current landings with at least one value a strict run would reject, raw fields included."""
     flagged = strict_failure_flags(current_items(landings, items))
     flags = ["bad_amount", "bad_area", "bad_floor", "bad_date"]
     any_flag = F.col(flags[0]) | F.col(flags[1]) | F.col(flags[2]) | F.col(flags[3])
-    return flagged.filter(any_flag).select("landing_id", "page_no", *flags)
+    return flagged.filter(any_flag).select("landing_id", "page_no", *flags, *UNIT, *RECORD_FIELDS)
 
 
 def normalize_items_of(docs: DataFrame) -> DataFrame:
@@ -347,10 +347,11 @@ def landing_revision_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_strict_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flag records a strict run would reject and write them to a quarantine dataset."""
+    """Flag records a strict run would reject, write them whole to a quarantine dataset, and return the flags."""
     t = Tables(spark, tables_dir)
     out = new_location(spark, "quarantine")
     quarantine_strict_failures_of(t.landings, t.trade_items).write.parquet(out)
+    # declared columns only: the raw fields stay in the dataset
     return spark.read.schema(
         "landing_id bigint, page_no int, bad_amount boolean, bad_area boolean, bad_floor boolean, "
         "bad_date boolean").parquet(out)

@@ -8,16 +8,16 @@ The order of work makes a run safe to repeat and safe to stop:
    nothing is written.
 2. Each unit is landed as one raw JSON document, replacing its earlier document (dynamic partition
    overwrite by unit), so a rerun or a resumed run lands each unit exactly once.
-3. Each month is curated from the raw zone -- the freshly landed units plus the current landings of
-   any other districts -- deduplicated within the month and published by replacing only its own
+3. Each month is curated from the freshly landed units and, for any other district, from its newest
+   version in the raw zone or the landings table, deduplicated within the month and published by replacing only its own
    partition; rows dated elsewhere are set aside.
 
-A fetched page may appear several times (retries, a restarted run); the latest valid response counts.
+The run is one recorded earlier, or ``fetch_months`` requests it from the live API first.  A fetched page may appear several times (retries, a restarted run); the latest valid response counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeyard.operators.clean import clean_trade_records, dedup_rows, to_curated
-from tradeyard.operators.current import UNIT, current_items
+from tradeyard.operators.current import UNIT, current_landings, items_of
 from tradeyard.operators.paging import assemble_pages, decode_pages, unit_completeness, xml_text
 from tradeyard.plans.curate import document_records, landed_batches, month_range, publish
-from tradeyard.sources import raw_zone
+from tradeyard.sources import live_api, raw_zone
 from tradeyard.sources.tables import Tables
 from tradeyard.sources.workspace import new_location
 
@@ -76,9 +76,17 @@ def unit_check(fetch_pages: DataFrame, run_id: str, units: DataFrame,
 
 
 def raise_if_incomplete(report: DataFrame, run_id: str, show: int = 20) -> None:
-    """Fail, naming district, month and page of (up to ``show``) incomplete units."""
-    bad = report.filter(~F.col("complete")).orderBy(*UNIT).limit(show).collect()
+    """Fail if a unit is incomplete, naming district, month and page.
+
+    All incomplete units are written to a dataset; the error gives its location, their number and the
+    first ``show`` of them.
+    """
+    incomplete = report.filter(~F.col("complete"))
+    bad = incomplete.orderBy(*UNIT).limit(show).collect()
     if bad:
+        location = new_location(report.sparkSession, "incomplete-units")
+        incomplete.write.parquet(location)
+        total = report.sparkSession.read.parquet(location).count()
         lines = []
         for r in bad:
             if r.valid_pages is not None and r.valid_pages == r.expected_pages:
@@ -86,7 +94,7 @@ def raise_if_incomplete(report: DataFrame, run_id: str, show: int = 20) -> None:
             else:
                 why = "no valid response"
             lines.append(f"district {r.lawd_cd}, month {r.deal_ymd}, page {r.first_bad_page}: {why}")
-        raise IncompleteFetchError(f"fetch run {run_id} is incomplete: " + "; ".join(lines))
+        raise IncompleteFetchError(f"fetch run {run_id} has {total} incomplete units, listed in {location}: " + "; ".join(lines))
 
 
 def chosen_records(decoded: DataFrame, report: DataFrame) -> DataFrame:
@@ -136,21 +144,38 @@ def unit_check_from_decoded(decoded: DataFrame, units: DataFrame) -> DataFrame:
 
 def month_batches_after_landing(spark: SparkSession, t: Tables, months: Sequence[str], raw_root: str,
                                 landed_units: DataFrame) -> DataFrame:
-    """Deduplicated batches of ``months``: landed documents plus current landings of other districts."""
+    """Deduplicated batches of ``months``: the units just landed, and other districts as they were.
+
+    A district that is no longer requested keeps its newest version, be it a document that an earlier
+    refresh left in the raw zone or a landing.
+    """
     docs = raw_zone.read_documents(spark, raw_root, months)
-    from_docs = clean_trade_records(document_records(docs.join(landed_units, list(UNIT), "left_semi")), keep=UNIT)
-    others = current_items(t.landings, t.trade_items, list(months)).join(landed_units, list(UNIT), "left_anti")
-    from_landed = clean_trade_records(others, keep=UNIT)
+    landings = current_landings(t.landings.filter(F.col("deal_ymd").isin(list(months)))).join(landed_units, list(UNIT), "left_anti")
+    newer = landings.join(docs.select(*UNIT, "written_at"), list(UNIT), "left").filter(
+        F.col("written_at").isNull() | (F.col("landed_at") > F.col("written_at"))).select(*UNIT, "landing_id")
+    from_docs = clean_trade_records(document_records(docs.join(newer, list(UNIT), "left_anti")), keep=UNIT)
+    from_landed = clean_trade_records(items_of(newer, t.trade_items), keep=UNIT)
     return dedup_rows(from_docs.unionByName(from_landed))
 
 
 def refresh_months(spark: SparkSession, tables_dir: str, months: Sequence[str], run_id: str,
-                   ws: Workspace) -> DataFrame:
-    """Fetch-check, land, curate and publish ``months`` from a fetch run; returns published rows."""
+                   ws: Workspace, fetch_pages: DataFrame | None = None, table: str | None = None) -> DataFrame:
+    """Fetch-check, land, curate and publish ``months`` from a fetch run; returns published rows.
+
+    The run's attempts are looked up in ``fetch_pages``, by default the source table of that name.
+    ``table`` names a catalog table that is to show the published months.
+    """
     t = Tables(spark, tables_dir)
-    report = ingest(spark, t.fetch_pages, t.regions, months, run_id, ws.raw_root)
+    report = ingest(spark, t.fetch_pages if fetch_pages is None else fetch_pages, t.regions, months, run_id, ws.raw_root)
     batches = month_batches_after_landing(spark, t, months, ws.raw_root, report.select(*UNIT))
-    return publish(spark, batches, ws.curated_path, ws.set_aside_path, months)
+    return publish(spark, batches, ws.curated_path, ws.set_aside_path, months, table=table)
+
+
+def fetch_months(spark: SparkSession, tables_dir: str, months: Sequence[str], run_id: str, fetch_table: str,
+                 connect: Callable[[dict], live_api.Transport], **options) -> DataFrame:
+    """Request every active district of ``months`` from the API and record the run in ``fetch_table``."""
+    units = requested_units(Tables(spark, tables_dir).regions, months)
+    return live_api.record_run(units, run_id, connect, fetch_table, **options)
 
 
 def previous_month(run_time: str) -> str:

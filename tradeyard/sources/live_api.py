@@ -1,7 +1,7 @@
 """Fetch every page of each load unit from the paged public API, inside Spark tasks.
 
 A request DataFrame holds one row per unit (``deal_ymd``, ``lawd_cd``).  ``fetch_units`` runs
-``mapInPandas`` over it: each task takes its units, requests page 1, reads ``totalCount`` and the
+``mapInPandas`` over it: each task takes its units one page at a time, requests page 1, reads ``totalCount`` and the
 page size the server reports, then requests pages ``2..ceil(totalCount / pageSize)``.  A page gets up
 to five attempts, five seconds apart; only HTTP 200 with a well-formed ``response/body`` counts.
 Every attempt becomes one output row in the layout of the recorded fetch table, so the same checks
@@ -10,8 +10,8 @@ Every attempt becomes one output row in the layout of the recorded fetch table,
 The number of request partitions caps the number of concurrent requests against the API.  The
 transport and the sleep are injectable: a transport is any callable
 ``(lawd_cd, deal_ymd, page_no, rows) -> (status or None, body or None)``; ``None`` status means a
-network error.  The API key is passed to the transport factory on the executors and never written to
-a table or a log line.
+network error.  ``connect`` gives the transport for one row of the requests.  The API key stays inside
+the transport and is never written to a table or a log line.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ import time
 import xml.etree.ElementTree as ET
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -76,19 +77,17 @@ def paging_counts(body: str | None) -> tuple[int, int] | None:
 
 def fetch_unit(transport: Transport, sleep: Callable[[float], None], run_id: str, deal_ymd: str, lawd_cd: str,
                rows: int = PAGE_SIZE, attempts: int = ATTEMPTS, delay: float = RETRY_DELAY_SECONDS,
-               clock: Callable[[], datetime] | None = None) -> list[dict]:
+               clock: Callable[[], datetime] = partial(datetime.now, timezone.utc)) -> Iterator[dict]:
     """Every attempt of every page of one unit.  Stops at the first page that fails all attempts."""
-    clock = clock or (lambda: datetime.now(timezone.utc).replace(tzinfo=None))
-    out: list[dict] = []
     page, pages = 1, None
     while pages is None or page <= pages:
         counts = None
         for attempt in range(1, attempts + 1):
             at = clock()
             status, body = transport(lawd_cd, deal_ymd, page, rows)
-            out.append({"run_id": run_id, "deal_ymd": deal_ymd, "lawd_cd": lawd_cd, "page_no": page,
-                        "rows_requested": rows, "attempt": attempt, "requested_at": at,
-                        "http_status": status, "body": body})
+            yield {"run_id": run_id, "deal_ymd": deal_ymd, "lawd_cd": lawd_cd, "page_no": page,
+                   "rows_requested": rows, "attempt": attempt, "requested_at": at,
+                   "http_status": status, "body": body}
             counts = paging_counts(body) if status == 200 else None
             if counts is not None:
                 break
@@ -100,10 +99,9 @@ def fetch_unit(transport: Transport, sleep: Callable[[float], None], run_id: str
             total, size = counts
             pages = max(1, math.ceil(total / size)) if size > 0 else 1
         page += 1
-    return out
 
 
-def fetch_units(requests_df: DataFrame, run_id: str, transport_factory: Callable[[], Transport],
+def fetch_units(requests_df: DataFrame, run_id: str, connect: Callable[[dict], Transport],
                 sleep: Callable[[float], None] = time.sleep, rows: int = PAGE_SIZE,
                 concurrency: int = 8) -> DataFrame:
     """Fetch every unit of ``requests_df`` (``deal_ymd, lawd_cd``) on the executors.
@@ -113,17 +111,15 @@ def fetch_units(requests_df: DataFrame, run_id: str, transport_factory: Callable
     every action on a lazy plan would call the API again.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        transport = transport_factory()
         for pdf in batches:
-            rows_out: list[dict] = []
-            for ymd, code in zip(pdf["deal_ymd"], pdf["lawd_cd"]):
-                rows_out.extend(fetch_unit(transport, sleep, run_id, ymd, code, rows))
-            yield pd.DataFrame(rows_out, columns=[c.split()[0] for c in ATTEMPT_SCHEMA.split(", ")])
+            for request in pdf.to_dict("records"):
+                for attempt in fetch_unit(connect(request), sleep, run_id, request["deal_ymd"], request["lawd_cd"], rows):
+                    yield pd.DataFrame([attempt])
 
-    return requests_df.select("deal_ymd", "lawd_cd").repartition(concurrency).mapInPandas(run, ATTEMPT_SCHEMA)
+    return requests_df.repartition(concurrency).mapInPandas(run, ATTEMPT_SCHEMA)
 
 
-def record_run(requests_df: DataFrame, run_id: str, transport_factory: Callable[[], Transport], table_path: str,
+def record_run(requests_df: DataFrame, run_id: str, connect: Callable[[dict], Transport], table_path: str,
                sleep: Callable[[float], None] = time.sleep, rows: int = PAGE_SIZE, concurrency: int = 8) -> DataFrame:
     """Fetch a run and record every attempt in the fetch table at ``table_path``, then read it back.
 
@@ -132,7 +128,7 @@ def record_run(requests_df: DataFrame, run_id: str, transport_factory: Callable[
     executor recomputes from the recording, not from the API.  ``attempt_id`` is a hash of run, unit,
     page and attempt number, stable across reruns.
     """
-    attempts = fetch_units(requests_df, run_id, transport_factory, sleep, rows, concurrency)
+    attempts = fetch_units(requests_df, run_id, connect, sleep, rows, concurrency)
     ids = F.xxhash64("run_id", "deal_ymd", "lawd_cd", "page_no", "attempt")
     (attempts.withColumn("attempt_id", ids)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")

@@ -90,7 +90,7 @@ def month_paths(root: str, months: Sequence[str]) -> list[str]:
 
 
 def read_documents(spark: SparkSession, root: str, months: Sequence[str] | None = None) -> DataFrame:
-    """Read raw documents as text: ``deal_ymd, lawd_cd, path, doc``, one row per file.
+    """Read raw documents as text: ``deal_ymd, lawd_cd, path, written_at, doc``, one row per file.
 
     Each file is read whole (multi-line JSON cannot be split), so scan parallelism is one task per
     unit.  Only the requested months' directories are listed.  The unit comes from the directory names
@@ -103,5 +103,6 @@ def read_documents(spark: SparkSession, root: str, months: Sequence[str] | None
         F.regexp_extract(path, r"deal_ymd=([^/]+)", 1).alias("deal_ymd"),
         F.regexp_extract(path, r"lawd_cd=([^/]+)", 1).alias("lawd_cd"),
         path.alias("path"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
         F.col("value").alias("doc"),
     )
