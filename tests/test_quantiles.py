@@ -5,15 +5,15 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tradeyard.operators.quantiles import exact_median
-from tradeyard.plans import indicators
 
 
 def _check(spark, rows, **kw):
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: (r.median, r.n) for r in exact_median(df, ["g"], "v", direct_limit=0, **kw).collect()}
+    got = {r.g: (r.median, r.n) for r in exact_median(df, ["g"], "v", **kw).collect()}
     want = {r.g: (r.m, r.n) for r in df.filter(F.col("v").isNotNull()).groupBy("g").agg(
         F.median("v").alias("m"), F.count("*").alias("n")).collect()}
     assert got.keys() == want.keys()
@@ -28,19 +28,14 @@ def test_selection_matches_median_with_ties_nulls_and_odd_sizes(spark):
     rows += [("wide", rnd.uniform(-1e9, 1e9)) for _ in range(3001)]
     rows += [("one", 3.5), ("two", 1.0), ("two", 2.0), ("same", 4.0), ("same", 4.0), ("same", 4.0)]
     rows += [(None, 1.0), (None, 9.0), ("hot", None)]
-    _check(spark, rows, buckets=8, final_limit=10)
+    _check(spark, rows, buckets=8)
 
 
 def test_selection_with_clustered_values(spark):
     rows = [("c", 1e-9 * i) for i in range(2000)] + [("c", 1e6)] * 3
-    _check(spark, rows, buckets=4, final_limit=5)
+    _check(spark, rows, buckets=4)
 
 
-def test_report_median_is_the_same_either_way(spark, sf01_dir):
-    curated = indicators.curated_table(spark, sf01_dir)
-    a = indicators.median_price_per_area_of(curated, direct_limit=0)
-    b = indicators.median_price_per_area_of(curated)
-    ra = {(r.sgg_code, r.year, r.month): (r.median_ppm2, r.trades) for r in a.collect()}
-    rb = {(r.sgg_code, r.year, r.month): (r.median_ppm2, r.trades) for r in b.collect()}
-    assert ra.keys() == rb.keys()
-    assert all(math.isclose(ra[k][0], rb[k][0], rel_tol=1e-12) and ra[k][1] == rb[k][1] for k in ra)
+def test_values_without_a_range_are_refused(spark):
+    with pytest.raises(ValueError, match="finite"):
+        exact_median(spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", math.nan)], "g string, v double"), ["g"], "v")

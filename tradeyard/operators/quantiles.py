@@ -1,14 +1,10 @@
-"""Exact median per group without gathering a large group on one task.
+"""Exact median per group without gathering a group on one task.
 
-Spark's ``median`` keeps every distinct value of a group in one aggregation buffer.  That is fine for
-ordinary groups, so groups up to ``direct_limit`` rows use it; a first, cheap count per group decides,
-and when no group is larger the rows go straight to ``median`` with no join.  Larger groups -- one district-month
-may hold a large share of all rows -- use distributed selection: every round builds a histogram of
-each group's remaining candidate values over ``buckets`` equal-width buckets (an aggregate, partial
-before the shuffle, at most ``buckets`` rows per group), keeps only the bucket that holds the wanted
-rank and narrows the value range to it.  When a bucket holds a single distinct value, or few enough
-rows (``final_limit``), the answer is read directly.  Only the small per-group search state goes
-round the loop, and it is checkpointed each round.
+One district-month may hold a large share of all rows, so the middle values are searched for in rounds.
+Rows are first counted by group and value.  Each round sums those counts in equal-width buckets over the
+range that holds the wanted rank, an aggregate of at most ``buckets`` rows per group, and narrows the range
+to the values of the bucket that the rank falls in.  A range of one value is the answer.  Only the
+per-group ranges go round the loop, and they are checkpointed each round.
 """
 
 from __future__ import annotations
@@ -18,74 +14,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeyard.sources.workspace import checkpoint_root
+from tradeyard.sources.workspace import new_location
 
 _G = "_group"
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value, direct_limit: int = 1_000_000,
-                 buckets: int = 1024, final_limit: int = 100_000, max_rounds: int = 64) -> DataFrame:
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, buckets: int = 1024) -> DataFrame:
     """``keys`` plus ``median`` (the middle value, or the mean of the two middle values) and ``n``.
 
-    Null ``value`` rows are ignored; a null key is a group of its own.
+    Null ``value`` rows are ignored; a null key is a group of its own.  Values must be finite.
     """
-    rows = df.select(F.struct(*keys).alias(_G), F.col(value).cast("double").alias("_v")).filter(
-        F.col("_v").isNotNull())
-    counts = rows.groupBy(_G).agg(F.count(F.lit(1)).alias("_n"))
-    big_groups = counts.filter(F.col("_n") > direct_limit)
-    if big_groups.limit(1).count() == 0:
-        out = rows.groupBy(_G).agg(F.median("_v").alias("median"), F.count(F.lit(1)).alias("n"))
-    else:
-        flagged = rows.join(big_groups.select(_G, F.lit(True).alias("_big")), _G, "left")
-        small_rows = flagged.filter(F.col("_big").isNull()).select(_G, "_v")
-        big_rows = flagged.filter(F.col("_big")).select(_G, "_v")
-        out = small_rows.groupBy(_G).agg(F.median("_v").alias("median"), F.count(F.lit(1)).alias("n"))
-        out = out.unionByName(_select_medians(big_rows, big_groups, buckets, final_limit, max_rounds))
-    return out.select(*[F.col(f"{_G}.{k}").alias(k) for k in keys], "median", "n")
-
-
-def _select_medians(rows: DataFrame, groups: DataFrame, buckets: int, final_limit: int,
-                    max_rounds: int) -> DataFrame:
-    """Median of every group in ``groups`` (``_group, _n``) by bucket refinement over ``rows``."""
-    checkpoint_root(rows.sparkSession)
-    bounds = rows.groupBy(_G).agg(F.min("_v").alias("a"), F.max("_v").alias("b"))
-    ranks = F.array(
-        F.struct(F.lit(0).alias("t"), F.floor((F.col("_n") - 1) / 2).cast("long").alias("k")),
-        F.struct(F.lit(1).alias("t"), F.floor(F.col("_n") / 2).cast("long").alias("k")),
-    )
-    state = (groups.select(_G, "_n", F.explode(ranks).alias("r"))
-             .select(_G, "_n", "r.t", "r.k").join(bounds, _G)
-             .withColumn("answer", F.when(F.col("a") == F.col("b"), F.col("a")))
-             .withColumn("left", F.lit(None).cast("long")))
-    state = state.checkpoint()
-    for _ in range(max_rounds):
-        active = state.filter(F.col("answer").isNull())
-        if active.limit(1).count() == 0:
+    spark, location = df.sparkSession, new_location(df.sparkSession, "median-values")
+    rows = df.select(F.struct(*keys).alias(_G), F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    rows.groupBy(_G, "_v").agg(F.count(F.lit(1)).alias("_c")).write.parquet(location)
+    values = spark.read.parquet(location)
+    groups = values.groupBy(_G).agg(F.sum("_c").alias("n"), F.min("_v").alias("low"), F.max("_v").alias("high"))
+    middle = F.array_distinct(F.array(F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2)))
+    state = groups.select(_G, "n", F.posexplode(middle).alias("t", "rank"), "low", "high", F.lit(True).alias("narrower")).checkpoint()
+    unsolved = F.col("low") != F.col("high")
+    while True:
+        left, stuck = state.filter(unsolved).agg(F.count(F.lit(1)), F.count_if(~F.col("narrower"))).first()
+        if stuck:
+            raise ValueError(f"the median of {stuck} groups cannot be narrowed down; values must be finite")
+        if not left:
             break
-        cand = rows.join(active.select(_G, "t", "k", "a", "b"), _G).filter(
-            F.col("_v").between(F.col("a"), F.col("b")))
-        width = F.col("b") - F.col("a")
-        bucket = F.least(F.floor((F.col("_v") - F.col("a")) / width * buckets), F.lit(buckets - 1))
-        hist = cand.groupBy(_G, "t", "k", bucket.cast("int").alias("bucket")).agg(
-            F.count(F.lit(1)).alias("cnt"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
-        w = Window.partitionBy(_G, "t").orderBy("bucket")
-        hist = hist.withColumn("cum", F.sum("cnt").over(w))
-        hit = hist.filter((F.col("cum") - F.col("cnt") <= F.col("k")) & (F.col("k") < F.col("cum")))
-        narrowed = hit.select(
-            _G, "t", (F.col("k") - (F.col("cum") - F.col("cnt"))).alias("k"), F.col("lo").alias("a"),
-            F.col("hi").alias("b"), "cnt")
-        small = narrowed.filter((F.col("cnt") <= final_limit) & (F.col("a") != F.col("b")))
-        exact = (rows.join(small.select(_G, "t", "k", "a", "b"), _G)
-                 .filter(F.col("_v").between(F.col("a"), F.col("b")))
-                 .groupBy(_G, "t", "k").agg(F.sort_array(F.collect_list("_v")).alias("vals"))
-                 .select(_G, "t", F.element_at("vals", (F.col("k") + 1).cast("int")).alias("picked")))
-        narrowed = narrowed.join(exact, [_G, "t"], "left").select(
-            _G, "t", "k", "a", "b",
-            F.when(F.col("a") == F.col("b"), F.col("a")).otherwise(F.col("picked")).alias("answer"))
-        done = state.filter(F.col("answer").isNotNull()).select(_G, "t", "k", "a", "b", "answer")
-        state = done.unionByName(narrowed).checkpoint()
-    pairs = state.groupBy(_G).agg(
-        F.max(F.when(F.col("t") == 0, F.col("answer"))).alias("lo"),
-        F.max(F.when(F.col("t") == 1, F.col("answer"))).alias("hi"))
-    return pairs.join(groups, _G).select(
-        _G, (F.col("lo") * 0.5 + F.col("hi") * 0.5).alias("median"), F.col("_n").alias("n"))
+        state = state.filter(~unsolved).unionByName(_narrowed(values, state.filter(unsolved), buckets)).checkpoint()
+    return state.groupBy(_G).agg(F.sum(F.col("low") / 2).alias("half"), F.count(F.lit(1)).alias("ranks"), F.any_value("n").alias("n")).select(
+        *[F.col(f"{_G}.{k}").alias(k) for k in keys], (F.col("half") * 2 / F.col("ranks")).alias("median"), "n")
+
+
+def _narrowed(values: DataFrame, state: DataFrame, buckets: int) -> DataFrame:
+    """``state`` with each range reduced to the values of the bucket that holds its rank."""
+    within = values.join(state.drop("narrower"), _G).filter(F.col("_v").between(F.col("low"), F.col("high")))
+    part = (F.col("_v") / 2 - F.col("low") / 2) / (F.col("high") / 2 - F.col("low") / 2)
+    bucket = F.least(F.floor(part * buckets), F.lit(buckets - 1))
+    sums = within.groupBy(_G, "n", "t", "rank", "low", "high", bucket.alias("bucket")).agg(
+        F.sum("_c").alias("held"), F.min("_v").alias("first"), F.max("_v").alias("last"))
+    before = F.sum("held").over(Window.partitionBy(_G, "t").orderBy("bucket")) - F.col("held")
+    hit = sums.withColumn("before", before).filter(F.col("rank").between(F.col("before"), F.col("before") + F.col("held") - 1))
+    return hit.select(_G, "n", "t", (F.col("rank") - F.col("before")).alias("rank"), F.col("first").alias("low"), F.col("last").alias("high"),
+                      ((F.col("first") > F.col("low")) | (F.col("last") < F.col("high"))).alias("narrower"))

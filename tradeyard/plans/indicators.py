@@ -44,14 +44,13 @@ def district_month_sales_of(curated: DataFrame) -> DataFrame:
     )
 
 
-def median_price_per_area_of(curated: DataFrame, direct_limit: int = 1_000_000) -> DataFrame:
+def median_price_per_area_of(curated: DataFrame) -> DataFrame:
     """Exact median price per m² per district and month; an even count averages the middle two.
 
-    District-months larger than ``direct_limit`` rows are solved by distributed selection, so no
-    single group's values are ever gathered in one task.
+    The middle values are found by distributed selection, so no group's values are gathered in one task.
     """
     priced = _priced_with_area(curated).select(*DISTRICT_MONTH, _ppm2().alias("ppm2"))
-    med = exact_median(priced, DISTRICT_MONTH, "ppm2", direct_limit=direct_limit)
+    med = exact_median(priced, DISTRICT_MONTH, "ppm2")
     return med.select(*DISTRICT_MONTH, F.col("median").alias("median_ppm2"), F.col("n").alias("trades"))
 
 

@@ -151,7 +151,8 @@ def month_batches_after_landing(spark: SparkSession, t: Tables, months: Sequence
     """
     docs = raw_zone.read_documents(spark, raw_root, months)
     landings = current_landings(t.landings.filter(F.col("deal_ymd").isin(list(months)))).join(landed_units, list(UNIT), "left_anti")
-    newer = landings.join(docs.select(*UNIT, "written_at"), list(UNIT), "left").filter(
+    written = docs.groupBy(*UNIT).agg(F.max("written_at").alias("written_at"))
+    newer = landings.join(written, list(UNIT), "left").filter(
         F.col("written_at").isNull() | (F.col("landed_at") > F.col("written_at"))).select(*UNIT, "landing_id")
     from_docs = clean_trade_records(document_records(docs.join(newer, list(UNIT), "left_anti")), keep=UNIT)
     from_landed = clean_trade_records(items_of(newer, t.trade_items), keep=UNIT)
