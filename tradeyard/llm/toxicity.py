@@ -28,7 +28,7 @@ TOKEN = re.compile(r"[^\W_]+")
 PREFIXES = range(3, 9)
 WINDOW = 32
 #: Words whose emissions a task remembers.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 100_000
 
 
 def features(word: str) -> list[str]:
