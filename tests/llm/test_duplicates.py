@@ -124,6 +124,31 @@ def test_repeated_paragraphs(docs):
                 seen.add(ngrams(piece))
 
 
+def test_passages_pasted_into_lines(spark):
+    """Passages made up for the test are found wherever they are pasted, up to the sentences around their ends."""
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choice("abdeiklmnorstu") for _ in range(rng.randint(2, 9)))
+    prose = lambda n: " ".join(word() + rng.choice(("", "", "", "", "", "", ".")) for _ in range(n))
+    rows, planted = [], []
+    for _ in range(60):
+        passage = prose(55)
+        for _ in range(2):
+            before = prose(rng.randint(5, 40))
+            planted.append((len(before) + 1, len(before) + 1 + len(passage)))
+            rows.append((len(rows), f"{before} {passage} {prose(rng.randint(5, 40))}"))
+    found = {(row.doc_id, row.number) for row in paragraph_dedup.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found and all(doc % 2 for doc, _ in found)
+    gone = []
+    for (doc, text), (begin, end) in list(zip(rows, planted, strict=True))[1::2]:
+        at, inside = 0, 0
+        for number, piece in enumerate(paragraph_dedup.paragraphs(text)):
+            if (doc, number) in found and begin <= at and at + len(piece.rstrip()) <= end:
+                inside += len(piece.split())
+            at += len(piece)
+        gone.append(inside)
+    assert min(gone) >= 10 and sum(gone) > 0.6 * 55 * len(gone)
+
+
 def test_empty_tables(docs):
     none = docs[1].where("false")
     assert near_join.keep_one_of_each(none).count() == 0
