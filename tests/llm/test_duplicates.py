@@ -149,6 +149,16 @@ def test_passages_pasted_into_lines(spark):
     assert min(gone) >= 10 and sum(gone) > 0.6 * 55 * len(gone)
 
 
+def test_short_lines_repeat(spark):
+    """Lines of fewer than ten words are judged together with their neighbours."""
+    lines = ["one two three four five six seven eight nine", "red blue green white black pink grey gold brown"]
+    poem = "\n".join(f"verse {k} is short." for k in range(20))
+    texts = ["\n".join(lines), "\n".join(["zero" + lines[0][3:], lines[1]]), poem, poem, "verse 3 is short."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(row.doc_id, row.number) for row in paragraph_dedup.repeated_paragraphs(rows).collect()}
+    assert found == {(1, 0), (1, 1), *((3, k) for k in range(20))}
+
+
 def test_empty_tables(docs):
     none = docs[1].where("false")
     assert near_join.keep_one_of_each(none).count() == 0

@@ -6,7 +6,7 @@ also cut where the words around a place say so, so that a passage is cut alike w
 * Exact repeats: every sentence begins a stretch of whole sentences, and ends one, that is as short as
   ten words allow.  Stretches overlap, so all sentences in any run of whole sentences with ten words or
   more that occurs earlier are found, whatever stands around it.
-* Near repeats: each text is also cut into paragraphs that do not overlap.  MinHash bands tuned for high
+* Near repeats: each text is also cut into paragraphs that do not overlap, short ones joined.  MinHash bands tuned for high
   recall bring like ones together, their exact Jaccard similarity decides, and connected paragraphs form
   a class of which the first one stays.
 
@@ -93,11 +93,19 @@ def shortest_stretches(found: Sentences) -> tuple[np.ndarray, np.ndarray]:
 
 
 def joined_paragraphs(found: Sentences) -> list[tuple[int, int]]:
-    """First and last sentence of paragraphs that do not overlap, with ten words or more."""
-    result, begin = [], 0
+    """First and last sentence of paragraphs that do not overlap.
+
+    Short ones are joined until they hold ten words, and what is left at the end of a text joins the one before.
+    """
+    result: list[tuple[int, int]] = []
+    begin = 0
     for end in np.flatnonzero(found.closes).tolist():
         if found.ends[end] - found.begins[begin] >= LEAST_WORDS:
             result.append((begin, end))
+        elif end + 1 < len(found.text) and found.text[end + 1] == found.text[end]:
+            continue
+        elif result and found.text[result[-1][0]] == found.text[end]:
+            result[-1] = result[-1][0], end
         begin = end + 1
     return result
 
@@ -159,15 +167,23 @@ def near_repeats(docs: DataFrame) -> DataFrame:
     return places.join(first, "class_id").where("place > earliest").select("place.*")
 
 
+def removed_sentences(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``removed``, the numbers of its sentences in a stretch or paragraph that repeats an earlier one.
+
+    Spans are gathered by document before they are counted out, since stretches overlap.
+    """
+    found = exact_repeats(docs).union(near_repeats(docs)).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    numbers = F.flatten(F.transform("spans", lambda span: F.sequence(span["first"], span["last"])))
+    return found.select("doc_id", F.array_sort(F.array_distinct(numbers)).alias("removed"))
+
+
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``number`` of every sentence in a stretch or paragraph that repeats an earlier one."""
-    found = exact_repeats(docs).union(near_repeats(docs))
-    return found.select("doc_id", F.explode(F.sequence("first", "last")).alias("number")).distinct()
+    """``doc_id`` and ``number`` of every repeated sentence."""
+    return removed_sentences(docs).select("doc_id", F.explode("removed").alias("number"))
 
 
 def dedup_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The numbers of the repeated sentences of every document, and how many there are."""
     docs = read(spark, tables_dir, "documents")
-    removed = repeated_paragraphs(docs).groupBy("doc_id").agg(F.array_sort(F.collect_set("number")).alias("removed"))
-    every = docs.select("doc_id").join(removed, "doc_id", "left").withColumn("removed", F.coalesce("removed", F.array().cast("array<int>")))
+    every = docs.select("doc_id").join(removed_sentences(docs), "doc_id", "left").withColumn("removed", F.coalesce("removed", F.array().cast("array<int>")))
     return every.select("doc_id", F.size("removed").alias("n_removed"), "removed")
