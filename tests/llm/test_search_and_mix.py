@@ -40,6 +40,19 @@ def test_searches_equal_brute_force(vectors, search, every, k, change, zeros):
     assert search(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [1e3, 1e9, 1e12])
+def test_large_components_are_scored_exactly(size):
+    vectors = np.floor(np.random.default_rng(4).normal(size=(40, 6)) * size)
+    vectors[7] = vectors[8]
+    ids, some = np.arange(40), np.arange(0, 40, 7)
+    found = exact_topk.top_by_blocks(some, vectors[some], ids, vectors, 5)
+    expected = []
+    for q in some.tolist():
+        scores = [(-min(max(sum(int(a) * int(b) for a, b in zip(vectors[q], vectors[k], strict=True)), -(2**63)), 2**63 - 1), k) for k in range(40) if k != q]
+        expected += [(q, k, -score) for score, k in sorted(scores)[:5]]
+    assert list(zip(*(column.tolist() for column in found), strict=True)) == expected
+
+
 def test_mix_reaches_targets(spark):
     rows = [(k, "w " * (k % 7 * 10), None, source, 9) for k in range(200) for source in [("a", "b", None, "c")[k % 4] if k % 3 else "a"]]
     rows += [(500, None, None, "b", 9), (501, "", None, "empty", 9), (3, "w " * 30, None, "a", 9)]

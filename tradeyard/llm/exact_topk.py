@@ -5,6 +5,9 @@ an inverted index keeps the maximum of every term.  The sum over a query's compo
 suits it best bounds every score of a block.  Each query visits blocks by falling bound, scores all rows
 of a block at once, and stops when the next bound is below its k-th best score.
 
+Tiles whose scores could pass the whole numbers of double precision are scored in integers instead.  A
+score beyond the range of a long becomes the nearest long.
+
 Null and empty vectors and those with null or non-finite components take no part.
 """
 
@@ -20,12 +23,33 @@ from tradeyard.llm.vector_tiles import search, usable
 BLOCK_ROWS = 256
 #: Whole numbers up to here are exact in double precision, and so are sums of products below it.
 EXACT = 2.0**53
+#: Sums of products below it are safe in 64-bit integers.
+LONG = 2.0**62
+#: Queries that are scored in integers at once.
+INTEGER_QUERIES = 256
+
+
+def top_by_integers(query_ids, queries, ids, vectors, k):
+    """``top_by_blocks`` for components of any size, without pruning."""
+    reach, peak = np.abs(queries).sum(axis=1), np.abs(vectors).max(axis=1)
+    short = [np.clip(side, -LONG, LONG).astype(np.int64) for side in (queries, vectors)]
+    ends, found = np.iinfo(np.int64), []
+    for begin in range(0, len(query_ids), INTEGER_QUERIES):
+        some = slice(begin, begin + INTEGER_QUERIES)
+        scores, own = short[0][some] @ short[1].T, query_ids[some, None] == ids
+        for q, v in np.argwhere((reach[some, None] * peak >= LONG) & ~own).tolist():
+            score = sum(int(a) * int(b) for a, b in zip(queries[begin + q].tolist(), vectors[v].tolist(), strict=True))
+            scores[q, v] = min(max(score, ends.min), ends.max)
+        best = np.lexsort((np.broadcast_to(ids, scores.shape), ~scores, own), axis=1)[:, :k]
+        kept = ~np.take_along_axis(own, best, 1)
+        found.append((np.repeat(query_ids[some], kept.sum(axis=1)), ids[best][kept], np.take_along_axis(scores, best, 1)[kept]))
+    return tuple(np.concatenate(column) for column in zip(*found, strict=True))
 
 
 def top_by_blocks(query_ids, queries, ids, vectors, k):
     """Each query's ``k`` highest inner products with ``vectors``, itself left out."""
     if np.abs(queries).sum(axis=1).max() * np.abs(vectors).max() >= EXACT:
-        raise ValueError("components are too large for exact scores")
+        return top_by_integers(query_ids, queries, ids, vectors, k)
     starts = np.arange(0, len(ids), BLOCK_ROWS)  # ids come in rising order
     highest, lowest = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
     bounds = np.maximum(queries, 0) @ highest.T + np.minimum(queries, 0) @ lowest.T
@@ -54,7 +78,8 @@ def whole_number_search(vectors: DataFrame, every: int, k: int, scale: int) -> D
     """The ``k`` best rows for every row whose ``vec_id`` is divisible by ``every``, each component
     ``x`` taken as ``floor(scale * x)``."""
     some = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
+    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
+    whole = F.transform(scaled, lambda x: F.when(F.abs(x) < EXACT, F.floor(x).cast("double")).otherwise(x))  # larger ones are whole
     return search(some.select("vec_id", whole.alias("embedding")), F.col("vec_id") % every == 0, k, top_by_blocks, "long")
 
 
