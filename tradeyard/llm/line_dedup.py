@@ -88,7 +88,10 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
 
 
 def dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which lines of every document repeat an earlier line of any document within two edits."""
+    """Which lines of every document repeat an earlier line of any document.
+
+    Lines of 24 characters or more repeat within two edits, shorter ones only when equal.
+    """
     docs = read(spark, tables_dir, "documents")
     every = docs.select("doc_id").join(repeated_lines(docs), "doc_id", "left")
     removed = F.coalesce("removed", F.array().cast("array<int>"))
