@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLE_NAMES = ("regions", "landings", "trade_items", "raw_docs", "fetch_pages")
+TABLE_NAMES = ("regions", "landings", "trade_items", "raw_docs", "fetch_pages", "sale_history")
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.sqlcheck import assert_same_rows
-from tradeyard.plans import curate, indicators, market, quality, records, storage
+from tradeyard.plans import curate, indicators, market, quality, records, resales, storage, valuation
 
 CASES = [
     ("typed_projection", records.typed_projection, records.TYPED_PROJECTION_SQL),
@@ -53,6 +53,8 @@ CASES = [
     ("land_raw_documents", storage.land_raw_documents, storage.LAND_RAW_DOCUMENTS_SQL),
     ("deal_type_share_by_month", market.deal_type_share_by_month, market.DEAL_TYPE_SHARE_BY_MONTH_SQL),
     ("registration_lag_by_month", market.registration_lag_by_month, market.REGISTRATION_LAG_BY_MONTH_SQL),
+    ("repeat_sales_index", resales.repeat_sales_index, resales.REPEAT_SALES_SQL),
+    ("record_high_sales", valuation.record_high_sales, valuation.RECORD_HIGH_SALES_SQL),
 ]
 
 
