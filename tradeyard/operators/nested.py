@@ -1,9 +1,9 @@
 """Flatten raw JSON documents of the API envelope into one row per trade record.
 
 A raw document is one unit's API response, ``response.body.items.item``, where ``item`` is a list
-for several records, a bare object for one, and absent or null for none.  The document text is parsed
-with a declared schema in which ``item`` is kept as JSON text, and the text is then read as a list
-or as a single object, so the three shapes can share one month without schema inference.
+for several records, a bare object for one, and absent or null for none.  A document is corrupt when its
+text is not exactly one JSON value.  Any other document counts, even one that holds no envelope at all; it
+has no records.
 """
 
 from __future__ import annotations
@@ -12,28 +12,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeyard.schema import RAW_DOCUMENT_LIST_SCHEMA, RAW_DOCUMENT_SCHEMA, RECORD_FIELDS, RECORD_MAP
+from tradeyard.schema import RAW_DOCUMENT_SCHEMA, RECORD_FIELDS, RECORD_MAP
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+                 "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The document between the brackets of a list, with a mark behind it.
+_MARKED_LIST = T.StructType([
+    T.StructField("docs", T.ArrayType(T.StructType([*RAW_DOCUMENT_SCHEMA, T.StructField("mark", T.LongType())]))),
+    T.StructField("_corrupt_record", T.StringType()),
+])
 
-def _parse_whole(doc: Column, schema: T.StructType) -> Column:
-    """Parse ``doc`` as a member of an outer object, with a second member behind it.
+# Where the envelope keeps what curation reads.
+_ITEM, _TOTAL, _ROWS = (f"$.response.body.{name}" for name in ("items.item", "totalCount", "numOfRows"))
 
-    The parser stops at the end of the first value it meets.  Only if the text is one complete JSON value
-    and nothing else does the outer object stay valid and its member ``end`` appear.
+
+def _parse_marked(doc: Column) -> Column:
+    """Parse ``doc`` as the first of two list elements, the second being a mark made of its hash.
+
+    The parser stops at the end of the first value it meets.  Only if the text is one complete JSON value and
+    nothing else has the list two elements with the mark as the last.
     """
-    outer = T.StructType([
-        T.StructField("doc", T.StructType([schema["response"]])),
-        T.StructField("end", T.IntegerType()),
-        schema["_corrupt_record"],
-    ])
-    return F.from_json(F.concat(F.lit('{"doc":'), doc, F.lit(',"end":1}')), outer, _JSON_OPTIONS)
+    text = F.concat(F.lit('{"docs":['), doc, F.lit(',{"mark":'), F.xxhash64(doc).cast("string"), F.lit("}]}"))
+    return F.from_json(text, _MARKED_LIST, _JSON_OPTIONS)
 
 
-def _is_whole(parsed: str) -> Column:
-    ok = F.col(f"{parsed}._corrupt_record").isNull() & (F.col(f"{parsed}.end") == 1) & F.col(f"{parsed}.doc").isNotNull()
-    return F.coalesce(ok, F.lit(False))
+def _is_json(doc: Column) -> Column:
+    """Whether any text is exactly one JSON value: an object made of it and a mark has these two members."""
+    mark = F.xxhash64(doc).cast("string")
+    members = F.from_json(F.concat(F.lit('{"doc":'), doc, F.lit(',"'), mark, F.lit('":1}')), "map<string,string>", _JSON_OPTIONS)
+    return F.coalesce((F.size(members) == 2) & F.map_contains_key(members, mark), F.lit(False))
 
 
 def records_from_item_text(item: Column) -> Column:
@@ -53,44 +61,40 @@ def parse_documents(docs: DataFrame, text_col: str = "doc") -> DataFrame:
     list).  ``records`` is an array of string maps, so fields unknown to curation are kept.
 
     Documents are parsed once with ``item`` declared as a list.  Only a document that does not fit
-    that schema -- one holding a single record object, or one that is not valid JSON -- is parsed a
-    second time with ``item`` kept as JSON text.  Each parse stands behind an explode of one element, so
-    that no later filter can repeat it.
+    that schema -- one with a single record or an unusual envelope, or one that is not valid JSON -- is looked at
+    again, value by value.  The parse stands behind an explode of one element, so that no later filter can
+    repeat it.
     """
     doc = F.col(text_col)
-    out = docs.select("*", F.explode(F.array(_parse_whole(doc, RAW_DOCUMENT_LIST_SCHEMA))).alias("_fast"))
-    out = out.withColumn("_fast_ok", _is_whole("_fast"))
-    again = F.when(~F.col("_fast_ok"), _parse_whole(doc, RAW_DOCUMENT_SCHEMA))
-    out = out.select("*", F.explode(F.array(again)).alias("_slow"))
-    corrupt = ~F.col("_fast_ok") & ~_is_whole("_slow")
-    fast_item = F.col("_fast.doc.response.body.items.item")
-    slow_item = F.col("_slow.doc.response.body.items.item")
-    head = F.substring(F.regexp_replace(slow_item, r"^\s+", ""), 1, 1)
+    out = docs.select("*", F.explode(F.array(_parse_marked(doc))).alias("_parsed"))
+    envelope = F.get("_parsed.docs", F.lit(0))
+    fits = (F.col("_parsed._corrupt_record").isNull() & (F.size("_parsed.docs") == 2) & envelope.isNotNull()
+            & (F.get("_parsed.docs", F.lit(1))["mark"] == F.xxhash64(doc)))
+    out = out.withColumn("_fits", F.coalesce(fits, F.lit(False)))
+    out = out.withColumn("corrupt", ~F.col("_fits") & ~_is_json(doc))
+    out = out.withColumn("_item", F.when(~F.col("_fits") & ~F.col("corrupt"), F.get_json_object(doc, _ITEM)))
+    body = envelope["response"]["body"]
+    listed = body["items"]["item"]
     shape = (
-        F.when(corrupt, F.lit("corrupt"))
-        .when(F.col("_fast_ok"), F.when(fast_item.isNull(), F.lit("none")).otherwise(F.lit("many")))
-        .when(slow_item.isNull(), F.lit("none"))
-        .when(head == "{", F.lit("one"))
-        .otherwise(F.lit("many"))
-    )
-    empty = F.array().cast(T.ArrayType(RECORD_MAP))
-    records = (
-        F.when(corrupt, F.lit(None).cast(T.ArrayType(RECORD_MAP)))
-        .when(F.col("_fast_ok"), F.coalesce(fast_item, empty))
-        .otherwise(records_from_item_text(slow_item))
+        F.when(F.col("corrupt"), F.lit("corrupt"))
+        .when(listed.isNotNull() & F.col("_fits") | F.startswith("_item", F.lit("[")), F.lit("many"))
+        .when(F.startswith("_item", F.lit("{")), F.lit("one"))
+        .otherwise(F.lit("none"))
     )
-    total = F.when(F.col("_fast_ok"), F.col("_fast.doc.response.body.totalCount")).otherwise(
-        F.col("_slow.doc.response.body.totalCount"))
-    rows = F.when(F.col("_fast_ok"), F.col("_fast.doc.response.body.numOfRows")).otherwise(
-        F.col("_slow.doc.response.body.numOfRows"))
+    records = F.when(F.col("_fits"), F.coalesce(listed, F.array().cast(T.ArrayType(RECORD_MAP)))).when(
+        ~F.col("corrupt"), records_from_item_text(F.col("_item")))
+
+    def number(fitting: Column, path: str) -> Column:
+        text = F.when(F.col("_fits"), fitting).when(~F.col("corrupt"), F.get_json_object(doc, path))
+        return text.try_cast("int")
+
     return (
-        out.withColumn("corrupt", corrupt)
-        .withColumn("shape", shape)
+        out.withColumn("shape", shape)
         .withColumn("records", records)
         .withColumn("item_count", F.when(~F.col("corrupt"), F.size("records")))
-        .withColumn("total_count", F.when(~F.col("corrupt"), total.try_cast("int")))
-        .withColumn("num_of_rows", F.when(~F.col("corrupt"), rows.try_cast("int")))
-        .drop("_fast", "_fast_ok", "_slow")
+        .withColumn("total_count", number(body["totalCount"], _TOTAL))
+        .withColumn("num_of_rows", number(body["numOfRows"], _ROWS))
+        .drop("_parsed", "_fits", "_item")
     )
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradeyard.functions.cleaning import parse_int
 from tradeyard.schema import RECORD_FIELDS, XML_PAGE_SCHEMA
@@ -26,12 +27,16 @@ _XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 _ASCII_EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
-# Text that opens with an optional XML declaration and then a <response> root element.
-_RESPONSE_ROOT = r"\A\s*(<\?xml[^>]*\?>\s*)?<response[\s/>]"
+# What may only stand at the very start of a document: an XML declaration and a document type.
+_PROLOG = r"\A(<\?xml\s[^>]*\?>)?\s*(<!DOCTYPE\s[^>\[]*>)?"
 
-# Everything up to the first close of the root, and what may follow it.
-_THROUGH_ROOT = r"(?s)\A.*?</response\s*>"
-_ONLY_COMMENTS = r"(?s)\A(\s|<!--.*?-->)*\z"
+# The document inside an outer element: its roots, expected and other ones, and text outside of them.
+_ROOTS_SCHEMA = T.StructType([
+    T.StructField("response", T.ArrayType(XML_PAGE_SCHEMA)),
+    T.StructField("xs_any", T.ArrayType(T.StringType())),
+    T.StructField("_VALUE", T.StringType()),
+    T.StructField("_corrupt_record", T.StringType()),
+])
 
 
 def xml_text(c: Column) -> Column:
@@ -44,25 +49,18 @@ def decode_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:
 
     Adds ``well_formed``, ``has_body``, ``result_code``, ``total_count``, ``num_of_rows``,
     ``page_reported``, ``item_count``, ``items`` (array of string maps) and ``valid`` (HTTP 200 with
-    a body).  The XML is parsed once with a declared schema; the root-element checks use XPath and only
-    run on bodies already known to be well-formed.
+    a body).  The XML is parsed once with a declared schema, inside an outer element: a parser reads only the
+    first root it meets, while a well-formed document has exactly one root and no text around it.
     """
-    body = F.col(body_col)
-    env = F.from_xml(body, XML_PAGE_SCHEMA, _XML_OPTIONS)
+    inside = F.concat(F.lit("<whole-body>"), F.regexp_replace(body_col, _PROLOG, ""), F.lit("</whole-body>"))
     # behind an explode of one element, no later filter can repeat the parse
-    out = pages.select("*", F.explode(F.array(env)).alias("_env"))
-    rest = F.regexp_replace(body, _THROUGH_ROOT, "")
-    complete = (rest == body) | rest.rlike(_ONLY_COMMENTS)
-    well_formed = body.isNotNull() & complete & F.col("_env").isNotNull() & F.col("_env._corrupt_record").isNull()
+    out = pages.select("*", F.explode(F.array(F.from_xml(inside, _ROOTS_SCHEMA, _XML_OPTIONS))).alias("_roots"))
+    roots = F.coalesce(F.array_size("_roots.response"), F.lit(0)) + F.coalesce(F.array_size("_roots.xs_any"), F.lit(0))
+    well_formed = (F.col("_roots").isNotNull() & F.col("_roots._corrupt_record").isNull()
+                   & F.col("_roots._VALUE").isNull() & (roots == 1))
     out = out.withColumn("well_formed", well_formed)
-    # XPath (a second full parse) runs only for well-formed bodies that do not open with a plain
-    # <response> root.
-    plain_root = body.rlike(_RESPONSE_ROOT)
-    is_response = F.col("well_formed") & (plain_root | F.xpath_boolean(body, F.lit("/response")))
-    has_body = is_response & F.col("_env.body").isNotNull() & (
-        plain_root | F.xpath_boolean(body, F.lit("/response/body")))
-    out = out.withColumn("_is_response", F.coalesce(is_response, F.lit(False)))
-    out = out.withColumn("has_body", F.coalesce(has_body, F.lit(False)))
+    out = out.withColumn("_env", F.when(F.col("well_formed"), F.get("_roots.response", F.lit(0)))).drop("_roots")
+    out = out.withColumn("has_body", F.col("_env.body").isNotNull())
     b = F.col("_env.body")
 
     def when_body(c: Column) -> Column:
@@ -70,7 +68,7 @@ def decode_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:
 
     out = out.select(
         "*",
-        F.when(F.col("_is_response"), xml_text(F.col("_env.header.resultCode"))).alias("result_code"),
+        xml_text(F.col("_env.header.resultCode")).alias("result_code"),
         when_body(parse_int(xml_text(b["totalCount"]))).alias("total_count"),
         when_body(parse_int(xml_text(b["numOfRows"]))).alias("num_of_rows"),
         when_body(parse_int(xml_text(b["pageNo"]))).alias("page_reported"),
@@ -79,7 +77,7 @@ def decode_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:
     )
     out = out.withColumn("item_count", F.when(F.col("_n") < 0, 0).otherwise(F.col("_n")))
     valid = (F.col("http_status") == 200) & F.col("has_body") if "http_status" in pages.columns else F.col("has_body")
-    return out.withColumn("valid", F.coalesce(valid, F.lit(False))).drop("_env", "_is_response", "_n")
+    return out.withColumn("valid", F.coalesce(valid, F.lit(False))).drop("_env", "_n")
 
 
 def page_records(decoded: DataFrame, keep: tuple[str, ...] = ("attempt_id",)) -> DataFrame:

@@ -57,27 +57,8 @@ CURATED_SCHEMA = T.StructType([
 # A record as a string map keeps fields the curation does not know about.
 RECORD_MAP = T.MapType(T.StringType(), T.StringType())
 
-# Envelope of a raw JSON document.  ``item`` is read as JSON text because the API sends a list for
-# several records and a bare object for one; ``records_from_item_text`` resolves both.
+# Envelope of a raw JSON document whose records are a list, or absent: nearly all documents.
 RAW_DOCUMENT_SCHEMA = T.StructType([
-    T.StructField("response", T.StructType([
-        T.StructField("header", T.StructType([
-            T.StructField("resultCode", T.StringType()),
-            T.StructField("resultMsg", T.StringType()),
-        ])),
-        T.StructField("body", T.StructType([
-            T.StructField("items", T.StructType([T.StructField("item", T.StringType())])),
-            T.StructField("numOfRows", T.StringType()),
-            T.StructField("pageNo", T.StringType()),
-            T.StructField("totalCount", T.StringType()),
-        ])),
-    ])),
-    T.StructField("_corrupt_record", T.StringType()),
-])
-
-# The same envelope with ``item`` read directly as a list of records: one parse for documents holding
-# a list or nothing, which are nearly all of them.
-RAW_DOCUMENT_LIST_SCHEMA = T.StructType([
     T.StructField("response", T.StructType([
         T.StructField("body", T.StructType([
             T.StructField("items", T.StructType([T.StructField("item", T.ArrayType(RECORD_MAP))])),
@@ -85,7 +66,6 @@ RAW_DOCUMENT_LIST_SCHEMA = T.StructType([
             T.StructField("totalCount", T.StringType()),
         ])),
     ])),
-    T.StructField("_corrupt_record", T.StringType()),
 ])
 
 # Envelope of one XML API response page.
@@ -100,5 +80,4 @@ XML_PAGE_SCHEMA = T.StructType([
         T.StructField("pageNo", T.StringType()),
         T.StructField("totalCount", T.StringType()),
     ])),
-    T.StructField("_corrupt_record", T.StringType()),
 ])
