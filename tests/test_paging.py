@@ -34,50 +34,79 @@ class Scripted:
         return self.script[page_no].pop(0)
 
 
-def run(script, attempts=5):
-    t = Scripted(script)
-    sleeps = []
-    rows = list(live_api.fetch_unit(t, sleeps.append, "r", "202505", "11680", rows=1000, attempts=attempts))
-    return t, sleeps, rows
+@pytest.fixture
+def run(spark):
+    """Fetches one unit; gives the pages in the order of their requests, and the recorded attempts."""
+    def fetch(script):
+        requests = spark.createDataFrame([("202505", "11680")], "deal_ymd string, lawd_cd string")
+        rows = live_api.record_run(requests, "r", lambda request: Scripted(script), new_location(spark, "fetched"), sleep=lambda s: None).collect()
+        rows.sort(key=lambda r: (r.page_no, r.attempt))
+        return [r.page_no for r in rows], rows
+    return fetch
 
 
-def test_empty_unit_is_one_request():
-    t, _, rows = run({1: [(200, page(0, 1000, 0))]})
-    assert t.calls == [1] and len(rows) == 1
+def test_empty_unit_is_one_request(run):
+    calls, rows = run({1: [(200, page(0, 1000, 0))]})
+    assert calls == [1] and len(rows) == 1
 
 
-def test_full_page_is_one_request():
-    t, _, _ = run({1: [(200, page(1000, 1000, 1000))]})
-    assert t.calls == [1]
+def test_full_page_is_one_request(run):
+    assert run({1: [(200, page(1000, 1000, 1000))]})[0] == [1]
 
 
-def test_one_record_over_a_page_needs_a_second_request():
-    t, _, _ = run({1: [(200, page(1001, 1000, 1000))], 2: [(200, page(1001, 1000, 1, 2))]})
-    assert t.calls == [1, 2]
+def test_one_record_over_a_page_needs_a_second_request(run):
+    assert run({1: [(200, page(1001, 1000, 1000))], 2: [(200, page(1001, 1000, 1, 2))]})[0] == [1, 2]
 
 
-def test_server_page_size_decides_the_page_count():
-    t, _, _ = run({p: [(200, page(1200, 500, 500 if p < 3 else 200, p))] for p in (1, 2, 3)})
-    assert t.calls == [1, 2, 3]
+def test_server_page_size_decides_the_page_count(run):
+    assert run({p: [(200, page(1200, 500, 500 if p < 3 else 200, p))] for p in (1, 2, 3)})[0] == [1, 2, 3]
+
+
+def test_later_pages_need_no_counts(run):
+    """Page 1 alone says how many pages there are."""
+    plain = "<response><body><items><item/></items></body></response>"
+    assert run({1: [(200, page(3, 2, 2))], 2: [(200, plain)]})[0] == [1, 2]
+
+
+def attempts_of(script):
+    t, sleeps = Scripted(script), []
+    return t, sleeps, list(live_api.fetch_page(t, sleeps.append, "202505", "11680", 1))
 
 
 def test_retry_after_http_error_and_network_error():
-    t, sleeps, rows = run({1: [(500, "<html/>"), (None, None), (200, page(1, 1000, 1))]})
+    t, sleeps, rows = attempts_of({1: [(500, "<html/>"), (None, None), (200, page(1, 1000, 1))]})
     assert t.calls == [1, 1, 1] and sleeps == [5.0, 5.0]
     assert [r["attempt"] for r in rows] == [1, 2, 3]
 
 
-def test_five_failures_stop_the_unit():
-    t, sleeps, rows = run({1: [(500, "x")] * 5})
+def test_five_failures_stop_the_unit(run):
+    t, sleeps, rows = attempts_of({1: [(500, "x")] * 6})
     assert len(rows) == 5 and len(sleeps) == 4
+    assert run({1: [(500, "x")] * 6})[0] == [1] * 5
 
 
 def test_error_envelope_and_malformed_xml_are_not_valid():
     bad = '<response><header><resultCode>99</resultCode></header></response>'
-    t, _, rows = run({1: [(200, bad), (200, "<response><body>"), (200, page(0, 1000, 0))]})
+    t, _, rows = attempts_of({1: [(200, bad), (200, "<response><body>"), (200, page(0, 1000, 0))]})
     assert t.calls == [1, 1, 1]
 
 
+def test_pages_of_one_unit_are_fetched_by_several_tasks(spark):
+    """At most as many tasks as allowed request pages, and one district's pages are dealt to all of them."""
+    requests = spark.createDataFrame([("202505", "11680")], "deal_ymd string, lawd_cd string")
+
+    def connect(request):
+        from pyspark import TaskContext
+
+        task = TaskContext.get().partitionId()
+        return lambda code, ymd, p, rows: (200, page(40, 1, 1, p).replace("<resultCode>000", f"<resultCode>{task}"))
+
+    fetched = live_api.record_run(requests, "r", connect, new_location(spark, "fetched"), concurrency=3)
+    assert fetched.count() == 40
+    further = decode_pages(fetched.filter("page_no > 1")).select("result_code").distinct().count()
+    assert further == 3
+
+
 def _attempts_df(spark, bodies):
     rows = [("r", "202505", "11680", p, 1000, a, f"2025-06-01 00:00:{i:02d}", s, b, i)
             for i, (p, a, s, b) in enumerate(bodies)]
@@ -171,7 +200,7 @@ def test_request_times_do_not_depend_on_the_session_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
     try:
-        fetched = live_api.fetch_units(requests, "r", lambda request: lambda *_: (200, page(0, 1000, 0)))
+        fetched = live_api.fetch_pages(requests.withColumn("page_no", F.lit(1)), "r", lambda request: lambda *_: (200, page(0, 1000, 0)))
         age = fetched.selectExpr("unix_timestamp() - unix_timestamp(requested_at) AS age").first().age
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)

@@ -67,6 +67,32 @@ def test_land_and_read_back_round_trip(spark):
     assert "가람" in text
 
 
+def test_documents_are_streamed_in_record_order(spark):
+    """Many records of two units, shuffled; no step gathers a unit (records made up for the test)."""
+    root = new_location(spark, "raw")
+    rows = [("202505", code, k // 50 + 1, k % 50 + 1, {"aptNm": f'{k} "가"\\'}) for k in range(700) for code in ("1", "2")]
+    records = spark.createDataFrame(rows, "deal_ymd string, lawd_cd string, page_no int, item_no int, record map<string,string>")
+    units = spark.createDataFrame([("202505", code, 700, 50) for code in "123"], "deal_ymd string, lawd_cd string, total_count int, page_size int")
+    lines = raw_zone.unit_documents(units, records.repartition(5))
+    assert "collect_list" not in lines._jdf.queryExecution().toString()
+    raw_zone.write_documents(lines, root)
+    found = {r.lawd_cd: json.loads(r.doc)["response"]["body"] for r in raw_zone.read_documents(spark, root).collect()}
+    assert [r["aptNm"] for r in found["1"]["items"]["item"]] == [f'{k} "가"\\' for k in range(700)]
+    assert found["1"] == found["2"] and found["3"] == {"items": {"item": []}, "totalCount": "700", "numOfRows": "50", "pageNo": "1"}
+
+
+def test_copied_documents_keep_their_landing_time(spark):
+    import os
+
+    root = new_location(spark, "raw")
+    units = spark.createDataFrame([("202505", "1", 0, 50)], "deal_ymd string, lawd_cd string, total_count int, page_size int")
+    records = spark.createDataFrame([], "deal_ymd string, lawd_cd string, page_no int, item_no int, record map<string,string>")
+    raw_zone.write_documents(raw_zone.unit_documents(units, records), root)
+    before = raw_zone.read_documents(spark, root).first()
+    os.utime(before.path.removeprefix("file:"), (10**9, 10**9))
+    assert raw_zone.read_documents(spark, root).first().landed_at == before.landed_at
+
+
 def test_rewrite_replaces_only_its_units(spark):
     root = new_location(spark, "raw")
     units = spark.createDataFrame([("202505", "01110", 0, 10), ("202505", "01111", 0, 10)],

@@ -75,8 +75,10 @@ def main(argv: list[str] | None = None, connect: Callable[[dict], live_api.Trans
         months = [args.month]
     else:
         months = curate.month_range(args.first, args.last)
-    fetched = refresh.fetch_months(spark, args.tables, months, args.run, args.fetch_into, connect) if args.fetch_into else None
-    published = refresh.refresh_months(spark, args.tables, months, args.run, ws, fetched, args.catalog_table)
+    if args.fetch_into:
+        published = refresh.fetch_and_refresh_months(spark, args.tables, months, args.run, args.fetch_into, connect, ws, args.catalog_table)
+    else:
+        published = refresh.refresh_months(spark, args.tables, months, args.run, ws, table=args.catalog_table)
     print(f"published {published.count()} rows for {', '.join(months)}")
     return 0
 

@@ -108,22 +108,28 @@ def assemble_pages(decoded: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
     ``attempts`` counts them; ``attempt_id``, ``total_count``, ``page_size`` and ``records`` belong to
     the chosen response (latest valid ``requested_at``, ties: greatest ``attempt_id``) and are null when
-    none is valid.  ``last`` holds the latest attempt's ``attempt_id, http_status, requested_at, reason``.
+    none is valid.  ``valid_at`` is the time of the first valid response.  ``last`` holds the latest attempt's ``attempt_id, http_status, requested_at, reason``.
     """
     chosen = F.max(F.when(F.col("valid"), F.struct(
         "requested_at", "attempt_id", "total_count", F.col("num_of_rows").alias("page_size"),
         F.col("item_count").alias("records"))))
     last = F.max(F.struct("requested_at", "attempt_id", "http_status", failure_reason().alias("reason")))
     agg = decoded.groupBy(*by, *PAGE).agg(
-        F.count(F.lit(1)).alias("attempts"), chosen.alias("c"), last.alias("last"))
+        F.count(F.lit(1)).alias("attempts"), chosen.alias("c"), last.alias("last"),
+        F.min(F.when(F.col("valid"), F.col("requested_at"))).alias("valid_at"))
     return agg.select(
         *by, *PAGE, "attempts",
         F.col("c.attempt_id"), F.col("c.total_count"), F.col("c.page_size"), F.col("c.records"),
-        F.col("c.requested_at").alias("chosen_at"),
+        "valid_at",
         "last",
     )
 
 
+def expected_pages(total_count: str, page_size: str) -> Column:
+    """How many pages a unit has by the counts of its first page; at least one."""
+    return F.greatest(F.lit(1), F.ceil(F.try_divide(F.col(total_count), F.col(page_size)))).cast("int")
+
+
 def unit_completeness(assembled: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per unit: page 1's ``total_count`` and ``page_size``, the ``expected_pages``, how many of
     those pages have a chosen response (``valid_pages``), their ``records`` and ``complete``.
@@ -131,15 +137,14 @@ def unit_completeness(assembled: DataFrame, by: tuple[str, ...] = ()) -> DataFra
     A unit whose page 1 has no chosen response is incomplete with null counts.  ``first_bad_page`` is
     the first of pages ``1..expected_pages`` without a valid response, or else the first with fewer
     records than its share of the total (null if there is none), and
-    ``completed_at`` is the latest chosen response time among the unit's pages, when complete.
+    ``completed_at`` is when the last of the unit's pages first arrived, when complete; requesting a page again
+    does not move it.
     """
     w = Window.partitionBy(*by, *UNIT)
     p1 = F.when(F.col("page_no") == 1, F.struct("total_count", "page_size", "attempt_id"))
     with_p1 = assembled.withColumn("_p1", F.max(p1).over(w))
-    expected = F.greatest(F.lit(1), F.ceil(F.try_divide(F.col("_p1.total_count"), F.col("_p1.page_size"))))
-    with_p1 = with_p1.withColumn(
-        "_expected", F.when(F.col("_p1.attempt_id").isNotNull(), expected.cast("int"))
-    )
+    expected = expected_pages("_p1.total_count", "_p1.page_size")
+    with_p1 = with_p1.withColumn("_expected", F.when(F.col("_p1.attempt_id").isNotNull(), expected))
     in_range = F.col("page_no").between(F.lit(1), F.col("_expected"))
     ok = in_range & F.col("attempt_id").isNotNull()
     share = F.least(F.col("_p1.page_size"), F.col("_p1.total_count") - F.col("_p1.page_size") * (F.col("page_no") - 1))
@@ -150,7 +155,7 @@ def unit_completeness(assembled: DataFrame, by: tuple[str, ...] = ()) -> DataFra
         F.sum(F.when(ok, F.col("records"))).alias("_records"),
         F.collect_set(F.when(ok, F.col("page_no"))).alias("_ok_pages"),
         F.min(F.when(ok & (F.col("records") < share), F.col("page_no"))).alias("_short_page"),
-        F.max(F.when(ok, F.col("chosen_at"))).alias("completed_at"),
+        F.max(F.when(ok, F.col("valid_at"))).alias("completed_at"),
     )
     has_p1 = F.col("expected_pages").isNotNull()
     valid_pages = F.when(has_p1, F.col("_valid").cast("int"))

@@ -12,7 +12,8 @@ The order of work makes a run safe to repeat and safe to stop:
    version in the raw zone or the landings table, deduplicated within the month and published by replacing only its own
    partition; rows dated elsewhere are set aside.
 
-The run is one recorded earlier, or ``fetch_months`` requests it from the live API first.  A fetched page may appear several times (retries, a restarted run); the latest valid response counts.
+The run is one recorded earlier, or ``fetch_and_refresh_months`` requests it from the live API first.  A
+fetched page may appear several times (retries, a restarted run); the latest valid response counts.
 """
 
 from __future__ import annotations
@@ -151,9 +152,9 @@ def month_batches_after_landing(spark: SparkSession, t: Tables, months: Sequence
     """
     docs = raw_zone.read_documents(spark, raw_root, months)
     landings = current_landings(t.landings.filter(F.col("deal_ymd").isin(list(months)))).join(landed_units, list(UNIT), "left_anti")
-    written = docs.groupBy(*UNIT).agg(F.max("written_at").alias("written_at"))
+    written = docs.groupBy(*UNIT).agg(F.max("landed_at").alias("document_at"))
     newer = landings.join(written, list(UNIT), "left").filter(
-        F.col("written_at").isNull() | (F.col("landed_at") > F.col("written_at"))).select(*UNIT, "landing_id")
+        F.col("document_at").isNull() | (F.col("landed_at") > F.col("document_at"))).select(*UNIT, "landing_id")
     from_docs = clean_trade_records(document_records(docs.join(newer, list(UNIT), "left_anti")), keep=UNIT)
     from_landed = clean_trade_records(items_of(newer, t.trade_items), keep=UNIT)
     return dedup_rows(from_docs.unionByName(from_landed))
@@ -173,12 +174,28 @@ def refresh_months(spark: SparkSession, tables_dir: str, months: Sequence[str],
 
 
 def fetch_months(spark: SparkSession, tables_dir: str, months: Sequence[str], run_id: str, fetch_table: str,
-                 connect: Callable[[dict], live_api.Transport], **options) -> DataFrame:
-    """Request every active district of ``months`` from the API and record the run in ``fetch_table``."""
-    units = requested_units(Tables(spark, tables_dir).regions, months)
+                 connect: Callable[[dict], live_api.Transport], units: DataFrame | None = None, **options) -> DataFrame:
+    """Request every active district of ``months`` from the API and record the run in ``fetch_table``.
+
+    ``connect`` gets each request with the columns of ``units``, which may hold more than the unit.
+    """
+    if units is None:
+        units = requested_units(Tables(spark, tables_dir).regions, months)
     return live_api.record_run(units, run_id, connect, fetch_table, **options)
 
 
+def fetch_and_refresh_months(spark: SparkSession, tables_dir: str, months: Sequence[str], run_id: str, fetch_table: str,
+                             connect: Callable[[dict], live_api.Transport], ws: Workspace, table: str | None = None,
+                             **options) -> DataFrame:
+    """The main job: request ``months`` from the API, then check, land, curate and publish them.
+
+    A page that fails all its attempts, or a unit with more or fewer records than it announces, fails the job
+    before anything but the record of the run is written.
+    """
+    fetched = fetch_months(spark, tables_dir, months, run_id, fetch_table, connect, **options)
+    return refresh_months(spark, tables_dir, months, run_id, ws, fetched, table)
+
+
 def previous_month(run_time: str) -> str:
     """The calendar month before the UTC date of an ISO-8601 run time, as yyyyMM."""
     ts = datetime.fromisoformat(run_time.replace("Z", "+00:00"))

@@ -1,11 +1,11 @@
 """Fetch every page of each load unit from the paged public API, inside Spark tasks.
 
-A request DataFrame holds one row per unit (``deal_ymd``, ``lawd_cd``).  ``fetch_units`` runs
-``mapInPandas`` over it: each task takes its units one page at a time, requests page 1, reads ``totalCount`` and the
-page size the server reports, then requests pages ``2..ceil(totalCount / pageSize)``.  A page gets up
-to five attempts, five seconds apart; only HTTP 200 with a well-formed ``response/body`` counts.
-Every attempt becomes one output row in the layout of the recorded fetch table, so the same checks
-(completeness, failure report) and landing apply to live and recorded fetches.
+A run has two phases.  The first requests page 1 of every unit (``deal_ymd``, ``lawd_cd``) and reads from
+it ``totalCount`` and the page size that the server reports.  The second requests all further pages,
+``2..ceil(totalCount / pageSize)``, dealt to the tasks page by page, so the pages of one large district are
+fetched side by side.  A page gets up to five attempts, five seconds apart; only HTTP 200 with a
+well-formed ``response/body`` counts.  Every attempt becomes one row in the layout of the recorded fetch
+table, so the same checks (completeness, failure report) and landing apply to live and recorded fetches.
 
 The number of request partitions caps the number of concurrent requests against the API.  The
 transport and the sleep are injectable: a transport is any callable
@@ -16,7 +16,6 @@ the transport and is never written to a table or a log line.
 
 from __future__ import annotations
 
-import math
 import time
 import xml.etree.ElementTree as ET
 from collections.abc import Callable, Iterator
@@ -27,6 +26,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeyard.operators.paging import UNIT, decode_pages, expected_pages
+
 Transport = Callable[[str, str, int, int], tuple]
 
 API_URL = "https://apis.data.go.kr/1613000/RTMSDataSvcAptTradeDev/getRTMSDataSvcAptTradeDev"
@@ -57,82 +58,66 @@ def http_transport(service_key: str, url: str = API_URL, timeout: float = REQUES
     return call
 
 
-def paging_counts(body: str | None) -> tuple[int, int] | None:
-    """``(totalCount, numOfRows)`` of a valid response body, or None if it is not one."""
-    if not body:
-        return None
+def is_valid(status: int | None, body: str | None) -> bool:
+    """Whether a response is HTTP 200 with well-formed XML that has a ``response/body``."""
+    if status != 200 or not body:
+        return False
     try:
         root = ET.fromstring(body)
     except ET.ParseError:
-        return None
-    if root.tag != "response" or root.find("body") is None:
-        return None
-    try:
-        total = int((root.findtext("body/totalCount") or "").strip())
-        size = int((root.findtext("body/numOfRows") or "").strip())
-    except ValueError:
-        return None
-    return total, size
+        return False
+    return root.tag == "response" and root.find("body") is not None
 
 
-def fetch_unit(transport: Transport, sleep: Callable[[float], None], run_id: str, deal_ymd: str, lawd_cd: str,
+def fetch_page(transport: Transport, sleep: Callable[[float], None], deal_ymd: str, lawd_cd: str, page_no: int,
                rows: int = PAGE_SIZE, attempts: int = ATTEMPTS, delay: float = RETRY_DELAY_SECONDS,
                clock: Callable[[], datetime] = partial(datetime.now, timezone.utc)) -> Iterator[dict]:
-    """Every attempt of every page of one unit.  Stops at the first page that fails all attempts."""
-    page, pages = 1, None
-    while pages is None or page <= pages:
-        counts = None
-        for attempt in range(1, attempts + 1):
-            at = clock()
-            status, body = transport(lawd_cd, deal_ymd, page, rows)
-            yield {"run_id": run_id, "deal_ymd": deal_ymd, "lawd_cd": lawd_cd, "page_no": page,
-                   "rows_requested": rows, "attempt": attempt, "requested_at": at,
-                   "http_status": status, "body": body}
-            counts = paging_counts(body) if status == 200 else None
-            if counts is not None:
-                break
-            if attempt < attempts:
-                sleep(delay)
-        if counts is None:
-            break
-        if pages is None:
-            total, size = counts
-            pages = max(1, math.ceil(total / size)) if size > 0 else 1
-        page += 1
-
-
-def fetch_units(requests_df: DataFrame, run_id: str, connect: Callable[[dict], Transport],
-                sleep: Callable[[float], None] = time.sleep, rows: int = PAGE_SIZE,
-                concurrency: int = 8) -> DataFrame:
-    """Fetch every unit of ``requests_df`` (``deal_ymd, lawd_cd``) on the executors.
+    """Every attempt to fetch one page, up to the first valid response."""
+    for attempt in range(1, attempts + 1):
+        at = clock()
+        status, body = transport(lawd_cd, deal_ymd, page_no, rows)
+        yield {"deal_ymd": deal_ymd, "lawd_cd": lawd_cd, "page_no": page_no, "rows_requested": rows, "attempt": attempt,
+               "requested_at": at, "http_status": status, "body": body}
+        if is_valid(status, body):
+            return
+        if attempt < attempts:
+            sleep(delay)
+
+
+def fetch_pages(pages: DataFrame, run_id: str, connect: Callable[[dict], Transport],
+                sleep: Callable[[float], None] = time.sleep, rows: int = PAGE_SIZE, concurrency: int = 8) -> DataFrame:
+    """Fetch every row of ``pages`` (``deal_ymd, lawd_cd, page_no``) on the executors.
 
     Returns one row per attempt (``ATTEMPT_SCHEMA``).  ``concurrency`` request partitions bound the
-    parallel load on the API.  Materialize the result once (write it) before checking or landing:
-    every action on a lazy plan would call the API again.
+    parallel load on the API.  Materialize the result once (write it) before using it: every action on a
+    lazy plan would call the API again.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for request in pdf.to_dict("records"):
-                for attempt in fetch_unit(connect(request), sleep, run_id, request["deal_ymd"], request["lawd_cd"], rows):
-                    yield pd.DataFrame([attempt])
+                for attempt in fetch_page(connect(request), sleep, request["deal_ymd"], request["lawd_cd"], request["page_no"], rows):
+                    yield pd.DataFrame([{"run_id": run_id, **attempt}])
 
-    return requests_df.repartition(concurrency).mapInPandas(run, ATTEMPT_SCHEMA)
+    return pages.repartition(concurrency).mapInPandas(run, ATTEMPT_SCHEMA)
 
 
-def record_run(requests_df: DataFrame, run_id: str, connect: Callable[[dict], Transport], table_path: str,
-               sleep: Callable[[float], None] = time.sleep, rows: int = PAGE_SIZE, concurrency: int = 8) -> DataFrame:
-    """Fetch a run and record every attempt in the fetch table at ``table_path``, then read it back.
+def record_run(units: DataFrame, run_id: str, connect: Callable[[dict], Transport], table_path: str, **options) -> DataFrame:
+    """Fetch all pages of ``units`` and record every attempt in the fetch table at ``table_path``.
 
-    The attempts are written once, partitioned by ``run_id`` (rewriting a run replaces only that
-    run), so checking and landing read recorded responses and never call the API again; a lost
-    executor recomputes from the recording, not from the API.  ``attempt_id`` is a hash of run, unit,
-    page and attempt number, stable across reruns.
+    The table is partitioned by ``run_id``; recording a run anew replaces only that run.  Each phase is written
+    once and read back, so checking and landing read recorded responses and never call the API again; a
+    lost executor recomputes from the recording, not from the API.  ``attempt_id`` is a hash of run, unit,
+    page and attempt number, stable across reruns.  ``options`` are those of ``fetch_pages``.
     """
-    attempts = fetch_units(requests_df, run_id, connect, sleep, rows, concurrency)
-    ids = F.xxhash64("run_id", "deal_ymd", "lawd_cd", "page_no", "attempt")
-    (attempts.withColumn("attempt_id", ids)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
-     .parquet(table_path))
-    spark = requests_df.sparkSession
-    return spark.read.schema("attempt_id bigint, " + ATTEMPT_SCHEMA).parquet(table_path).filter(
-        F.col("run_id") == run_id)
+    ids = F.xxhash64("run_id", *UNIT, "page_no", "attempt")
+    spark = units.sparkSession
+
+    def record(pages: DataFrame, mode: str) -> DataFrame:
+        attempts = fetch_pages(pages, run_id, connect, **options).withColumn("attempt_id", ids)
+        attempts.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(table_path)
+        return spark.read.schema("attempt_id bigint, " + ATTEMPT_SCHEMA).parquet(table_path).filter(F.col("run_id") == run_id)
+
+    first = record(units.withColumn("page_no", F.lit(1)), "overwrite")
+    counts = decode_pages(first).filter("valid").select(*UNIT, expected_pages("total_count", "num_of_rows").alias("_pages"))
+    further = units.join(counts.filter("_pages > 1"), list(UNIT)).withColumn("page_no", F.explode(F.sequence(F.lit(2), "_pages")))
+    return record(further.drop("_pages"), "append")
