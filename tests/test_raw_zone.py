@@ -155,3 +155,40 @@ def test_reads_indented_documents_written_by_other_tools(spark):
     assert document_records(read).count() == 3
     published = curate_raw_files(spark, root, ["202505"], f"{root}/curated", f"{root}/aside")
     assert [(r.apt_name, r.deal_amount) for r in published.collect()] == [("가람", 82500)]
+
+
+def test_corrupt_or_missing_files_leave_the_table_as_it_was(spark):
+    """A month published from files is not touched by a later run that fails (documents made up for the test)."""
+    import os
+
+    root = new_location(spark, "raw-failing")
+    folder = os.path.join(root, "apartment_trade", "deal_ymd=202505", "lawd_cd=01110")
+    os.makedirs(folder)
+    path = os.path.join(folder, "apt_trade_202505_01110.json")
+
+    def curate(text, month="202505"):
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(text)
+        curate_raw_files(spark, root, [month], f"{root}/curated", f"{root}/aside")
+
+    curate(doc([REC], 1))
+    before = sink.read_curated(spark, f"{root}/curated").collect()
+    with pytest.raises(Exception, match="apt_trade_202505_01110.json"):
+        curate(doc([REC, REC | {"aptNm": "other"}], 2)[:-9])
+    with pytest.raises(Exception, match="202506"):
+        curate(doc([REC], 1), "202506")
+    assert sink.read_curated(spark, f"{root}/curated").collect() == before
+
+
+def test_publishing_shows_in_the_catalog_table_and_repeats_safely(spark):
+    import datetime as dt
+
+    out, table = new_location(spark, "catalog"), "published_months"
+    months = {"202504": dt.date(2025, 4, 1), "202505": dt.date(2025, 5, 1)}
+    for month in ("202504", "202505", "202505"):
+        day = months[month]
+        row = (month, day.year, day.month, 1, "a", 1, 1.0, 1, "1", "x", day, day.year, day.month)
+        publish(spark, _batch(spark, [row]), f"{out}/t", f"{out}/aside", [month], table=table)
+        rows = spark.sql(f"SELECT month, count(*) FROM {table} GROUP BY month ORDER BY month").collect()
+        assert [tuple(r) for r in rows] == [(4, 1), (5, 1)][: int(month[-1]) - 3]
+    spark.sql(f"DROP TABLE {table}")
