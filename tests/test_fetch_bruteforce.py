@@ -142,3 +142,77 @@ def test_refresh_month_matches_python_and_sql(spark, sf01_dir):
     got = [tuple(r) for r in refresh.refresh_month(spark, sf01_dir, month, run_id).collect()]
     assert len(got) == len(want) and len(got) > 0
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def by_page(tables_dir, run_id):
+    """(unit, page) -> its attempts in the order of their requests."""
+    pages = {}
+    for a in sorted(_attempts(tables_dir), key=lambda a: (a["requested_at"], a["attempt_id"])):
+        if a["run_id"] == run_id:
+            pages.setdefault((a["deal_ymd"], a["lawd_cd"], a["page_no"]), []).append(a)
+    return pages
+
+
+@pytest.mark.parametrize("run_id", ["r20270105-0020", "r20270109-0240"])
+def test_assembled_and_failed_pages_match_python(spark, fetch_dir, run_id):
+    chosen, attempts = chosen_pages(fetch_dir, run_id), by_page(fetch_dir, run_id)
+    want = {(*key, len(attempts[key]), *((c[0][1], c[1][3], c[1][4], len(c[1][6])) if c else (None,) * 4)) for key, c in chosen.items()}
+    assert {tuple(r) for r in fetch.assemble_unit_pages(spark, fetch_dir, run_id).collect()} == want
+
+    failed = {key for key, c in chosen.items() if c is None}
+    report = {(r.deal_ymd, r.lawd_cd, r.page_no): r for r in fetch.fetch_failure_report(spark, fetch_dir, run_id).collect()}
+    assert report.keys() == failed
+    for key in failed:
+        last = attempts[key][-1]
+        if last["http_status"] is None:
+            reason = "network"
+        elif last["http_status"] != 200:
+            reason = "http"
+        else:
+            reason = "error_envelope" if last["body"] is not None and decode(last["body"])[0] else "malformed"
+        assert (report[key].attempts, report[key].last_status, report[key].reason) == (len(attempts[key]), last["http_status"], reason)
+
+
+def test_run_summary_matches_python(spark, sf01_dir):
+    want = {}
+    for run_id in {a["run_id"] for a in _attempts(sf01_dir)}:
+        own = [a for a in _attempts(sf01_dir) if a["run_id"] == run_id]
+        units, chosen = completeness(sf01_dir, run_id)
+        want[run_id] = (
+            len(own), sum(a["http_status"] == 200 and a["body"] is not None and decode(a["body"])[1] for a in own),
+            sum(a["attempt"] > 1 for a in own), len(units), sum(u[5] for u in units.values()),
+            sum(c is None for c in chosen.values()), sum(u[4] for u in units.values() if u[5]))
+    assert {r[0]: tuple(r)[1:] for r in fetch.fetch_run_summary(spark, sf01_dir).collect()} == want
+
+
+def test_ingested_units_match_python(spark, sf01_dir):
+    status, _ = completeness(sf01_dir, "r20270109-0020")
+    regions = pq.read_table(os.path.join(sf01_dir, "regions.parquet")).to_pylist()
+    want = {("202610", r["lawd_cd"]): status["202610", r["lawd_cd"]] for r in regions if r["active"]}
+    got = {(r.deal_ymd, r.lawd_cd): (r.total_count, r.page_size, r.pages, r.pages, r.records, True)
+           for r in refresh.ingest_month_pages(spark, sf01_dir).collect()}
+    assert got == want
+
+
+def test_change_report_compares_before_and_after(spark, sf01_dir):
+    from tradeyard.plans.curate import curate_landed_month
+
+    before = {tuple(r) for r in curate_landed_month(spark, sf01_dir, refresh.DEFAULT_MONTH).collect()}
+    after = {tuple(r) for r in refresh.refresh_month(spark, sf01_dir).collect()}
+    report = refresh.refresh_change_report(spark, sf01_dir).collect()
+    by_change = {c: {tuple(r)[:-1] for r in report if r.change == c} for c in ("added", "removed", "kept")}
+    assert by_change == {"added": after - before, "removed": before - after, "kept": before & after}
+    assert len(report) == len(before | after)
+
+
+def test_first_gap_is_named(spark):
+    """Pages 1, 2 and 4 of 5 arrived (made up for the test)."""
+    from pyspark.sql import functions as F
+
+    from tradeyard.operators.paging import unit_completeness
+
+    rows = [("202505", "1", p, 50 if p != 3 else None, 10, p if p != 3 else None, 10) for p in (1, 2, 3, 4)]
+    pages = spark.createDataFrame(rows, "deal_ymd string, lawd_cd string, page_no int, total_count int, page_size int, attempt_id long, records int")
+    check = lambda df: unit_completeness(df.withColumn("valid_at", F.current_timestamp())).first().first_bad_page
+    assert check(pages) == 3 and check(pages.filter("page_no <> 3")) == 3
+    assert check(pages.filter("page_no < 3")) == 3 and check(pages.filter("page_no > 1")) == 1

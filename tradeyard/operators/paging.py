@@ -103,12 +103,12 @@ def failure_reason() -> Column:
     )
 
 
-def assemble_pages(decoded: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def assemble_pages(decoded: DataFrame, by: tuple[str, ...] = (), counts: dict[str, Column] | None = None) -> DataFrame:
     """One row per requested ``(deal_ymd, lawd_cd, page_no)`` of the decoded attempts of one run.
 
     ``attempts`` counts them; ``attempt_id``, ``total_count``, ``page_size`` and ``records`` belong to
     the chosen response (latest valid ``requested_at``, ties: greatest ``attempt_id``) and are null when
-    none is valid.  ``valid_at`` is the time of the first valid response.  ``last`` holds the latest attempt's ``attempt_id, http_status, requested_at, reason``.
+    none is valid.  ``counts`` names further conditions whose attempts are counted.  ``valid_at`` is the time of the first valid response.  ``last`` holds the latest attempt's ``attempt_id, http_status, requested_at, reason``.
     """
     chosen = F.max(F.when(F.col("valid"), F.struct(
         "requested_at", "attempt_id", "total_count", F.col("num_of_rows").alias("page_size"),
@@ -116,12 +116,14 @@ def assemble_pages(decoded: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     last = F.max(F.struct("requested_at", "attempt_id", "http_status", failure_reason().alias("reason")))
     agg = decoded.groupBy(*by, *PAGE).agg(
         F.count(F.lit(1)).alias("attempts"), chosen.alias("c"), last.alias("last"),
-        F.min(F.when(F.col("valid"), F.col("requested_at"))).alias("valid_at"))
+        F.min(F.when(F.col("valid"), F.col("requested_at"))).alias("valid_at"),
+        *[F.count_if(condition).alias(name) for name, condition in (counts or {}).items()])
     return agg.select(
         *by, *PAGE, "attempts",
         F.col("c.attempt_id"), F.col("c.total_count"), F.col("c.page_size"), F.col("c.records"),
         "valid_at",
         "last",
+        *(counts or {}),
     )
 
 
@@ -130,7 +132,7 @@ def expected_pages(total_count: str, page_size: str) -> Column:
     return F.greatest(F.lit(1), F.ceil(F.try_divide(F.col(total_count), F.col(page_size)))).cast("int")
 
 
-def unit_completeness(assembled: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def unit_completeness(assembled: DataFrame, by: tuple[str, ...] = (), sums: tuple[str, ...] = ()) -> DataFrame:
     """Per unit: page 1's ``total_count`` and ``page_size``, the ``expected_pages``, how many of
     those pages have a chosen response (``valid_pages``), their ``records`` and ``complete``.
 
@@ -138,7 +140,7 @@ def unit_completeness(assembled: DataFrame, by: tuple[str, ...] = ()) -> DataFra
     the first of pages ``1..expected_pages`` without a valid response, or else the first with fewer
     records than its share of the total (null if there is none), and
     ``completed_at`` is when the last of the unit's pages first arrived, when complete; requesting a page again
-    does not move it.
+    does not move it.  ``sums`` names columns of the pages that are added up for each unit.
     """
     w = Window.partitionBy(*by, *UNIT)
     p1 = F.when(F.col("page_no") == 1, F.struct("total_count", "page_size", "attempt_id"))
@@ -147,21 +149,25 @@ def unit_completeness(assembled: DataFrame, by: tuple[str, ...] = ()) -> DataFra
     with_p1 = with_p1.withColumn("_expected", F.when(F.col("_p1.attempt_id").isNotNull(), expected))
     in_range = F.col("page_no").between(F.lit(1), F.col("_expected"))
     ok = in_range & F.col("attempt_id").isNotNull()
+    # the valid pages have the numbers 1, 2, 3... up to the first gap
+    nth = F.sum(F.when(ok, 1).otherwise(0)).over(w.orderBy("page_no"))
+    with_p1 = with_p1.withColumn("_nth", nth)
     share = F.least(F.col("_p1.page_size"), F.col("_p1.total_count") - F.col("_p1.page_size") * (F.col("page_no") - 1))
     agg = with_p1.groupBy(*by, *UNIT).agg(
         F.first("_p1", ignorenulls=True).alias("p1"),
         F.first("_expected", ignorenulls=True).alias("expected_pages"),
         F.count(F.when(ok, 1)).alias("_valid"),
         F.sum(F.when(ok, F.col("records"))).alias("_records"),
-        F.collect_set(F.when(ok, F.col("page_no"))).alias("_ok_pages"),
+        F.min(F.when(ok & (F.col("page_no") != F.col("_nth")), F.col("_nth"))).alias("_gap"),
         F.min(F.when(ok & (F.col("records") < share), F.col("page_no"))).alias("_short_page"),
         F.max(F.when(ok, F.col("valid_at"))).alias("completed_at"),
+        *[F.sum(c).alias(c) for c in sums],
     )
     has_p1 = F.col("expected_pages").isNotNull()
     valid_pages = F.when(has_p1, F.col("_valid").cast("int"))
     records = F.when(has_p1, F.coalesce(F.col("_records"), F.lit(0)).cast("int"))
     complete = has_p1 & (valid_pages == F.col("expected_pages")) & (records == F.col("p1.total_count"))
-    missing = F.array_min(F.array_except(F.sequence(F.lit(1), F.coalesce("expected_pages", F.lit(1))), "_ok_pages"))
+    missing = F.coalesce("_gap", F.when(F.col("_valid") < F.col("expected_pages"), F.col("_valid") + 1)).cast("int")
     return agg.select(
         *by, *UNIT,
         F.col("p1.total_count").alias("total_count"),
@@ -172,4 +178,5 @@ def unit_completeness(assembled: DataFrame, by: tuple[str, ...] = ()) -> DataFra
         F.coalesce(complete, F.lit(False)).alias("complete"),
         F.when(~has_p1, F.lit(1)).otherwise(F.coalesce(missing, "_short_page")).alias("first_bad_page"),
         F.when(complete, F.col("completed_at")).alias("completed_at"),
+        *sums,
     )

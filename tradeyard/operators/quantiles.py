@@ -1,17 +1,15 @@
 """Exact median per group without gathering a group on one task.
 
-One district-month may hold a large share of all rows, so the middle values are searched for in rounds.
-Rows are first counted by group and value.  Each round sums those counts in equal-width buckets over the
-range that holds the wanted rank, an aggregate of at most ``buckets`` rows per group, and narrows the range
-to the values of the bucket that the rank falls in.  A range of one value is the answer.  Only the
-per-group ranges go round the loop, and they are checkpointed each round.
+One district-month may hold a large share of all rows.  Rows are therefore counted by group and value, and
+the counted values are sorted into ranges that may cut a group anywhere.  The number of rows in each part of a
+group tells which part holds the wanted rank, and only that part is searched.  The number of passes is fixed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tradeyard.sources.workspace import new_location
@@ -19,38 +17,32 @@ from tradeyard.sources.workspace import new_location
 _G = "_group"
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, buckets: int = 1024) -> DataFrame:
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, buckets: int | None = None) -> DataFrame:
     """``keys`` plus ``median`` (the middle value, or the mean of the two middle values) and ``n``.
 
-    Null ``value`` rows are ignored; a null key is a group of its own.  Values must be finite.
+    Null ``value`` rows are ignored; a null key is a group of its own.  Values must be finite.  ``buckets`` is the
+    number of ranges, by default the session's number of shuffle partitions.
     """
     spark, location = df.sparkSession, new_location(df.sparkSession, "median-values")
-    rows = df.select(F.struct(*keys).alias(_G), F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    rows.groupBy(_G, "_v").agg(F.count(F.lit(1)).alias("_c")).write.parquet(location)
+    v = F.col("_v")
+    rows = df.select(F.struct(*keys).alias(_G), F.col(value).cast("double").alias("_v")).filter(v.isNotNull())
+    counted = rows.groupBy(_G, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranges = counted.repartitionByRange(*([buckets] if buckets else []), _G, "_v")
+    seen = Observation()
+    (ranges.select("*", F.spark_partition_id().alias("_part"))
+     .observe(seen, F.count_if(F.isnan(v) | (F.abs(v) == float("inf"))).alias("infinite"))
+     .write.parquet(location))
+    if seen.get["infinite"]:
+        raise ValueError("a median needs finite values")
     values = spark.read.parquet(location)
-    groups = values.groupBy(_G).agg(F.sum("_c").alias("n"), F.min("_v").alias("low"), F.max("_v").alias("high"))
+
+    group, part = Window.partitionBy(_G), Window.partitionBy(_G, "_part", "rank").orderBy("_v")
+    parts = values.groupBy(_G, "_part").agg(F.sum("_c").alias("held")).select(
+        _G, "_part", "held", F.sum("held").over(group).alias("n"),
+        (F.sum("held").over(group.orderBy("_part")) - F.col("held")).alias("before"))
     middle = F.array_distinct(F.array(F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2)))
-    state = groups.select(_G, "n", F.posexplode(middle).alias("t", "rank"), "low", "high", F.lit(True).alias("narrower")).checkpoint()
-    unsolved = F.col("low") != F.col("high")
-    while True:
-        left, stuck = state.filter(unsolved).agg(F.count(F.lit(1)), F.count_if(~F.col("narrower"))).first()
-        if stuck:
-            raise ValueError(f"the median of {stuck} groups cannot be narrowed down; values must be finite")
-        if not left:
-            break
-        state = state.filter(~unsolved).unionByName(_narrowed(values, state.filter(unsolved), buckets)).checkpoint()
-    return state.groupBy(_G).agg(F.sum(F.col("low") / 2).alias("half"), F.count(F.lit(1)).alias("ranks"), F.any_value("n").alias("n")).select(
+    wanted = parts.withColumn("rank", F.explode(F.transform(middle, lambda m: m - F.col("before")))).filter("rank >= 0 AND rank < held")
+    reached = values.join(wanted.select(_G, "_part", "n", "rank"), [_G, "_part"]).withColumn("reached", F.sum("_c").over(part))
+    hit = reached.filter((F.col("reached") > F.col("rank")) & (F.col("reached") - F.col("_c") <= F.col("rank")))
+    return hit.groupBy(_G).agg(F.sum(v / 2).alias("half"), F.count(F.lit(1)).alias("ranks"), F.any_value("n").alias("n")).select(
         *[F.col(f"{_G}.{k}").alias(k) for k in keys], (F.col("half") * 2 / F.col("ranks")).alias("median"), "n")
-
-
-def _narrowed(values: DataFrame, state: DataFrame, buckets: int) -> DataFrame:
-    """``state`` with each range reduced to the values of the bucket that holds its rank."""
-    within = values.join(state.drop("narrower"), _G).filter(F.col("_v").between(F.col("low"), F.col("high")))
-    part = (F.col("_v") / 2 - F.col("low") / 2) / (F.col("high") / 2 - F.col("low") / 2)
-    bucket = F.least(F.floor(part * buckets), F.lit(buckets - 1))
-    sums = within.groupBy(_G, "n", "t", "rank", "low", "high", bucket.alias("bucket")).agg(
-        F.sum("_c").alias("held"), F.min("_v").alias("first"), F.max("_v").alias("last"))
-    before = F.sum("held").over(Window.partitionBy(_G, "t").orderBy("bucket")) - F.col("held")
-    hit = sums.withColumn("before", before).filter(F.col("rank").between(F.col("before"), F.col("before") + F.col("held") - 1))
-    return hit.select(_G, "n", "t", (F.col("rank") - F.col("before")).alias("rank"), F.col("first").alias("low"), F.col("last").alias("high"),
-                      ((F.col("first") > F.col("low")) | (F.col("last") < F.col("high"))).alias("narrower"))

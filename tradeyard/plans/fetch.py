@@ -57,28 +57,20 @@ def validate_fetch_completeness_of(fetch_pages: DataFrame, run_id: str) -> DataF
 
 
 def fetch_run_summary_of(fetch_pages: DataFrame) -> DataFrame:
-    """Per run: requests, valid answers, retries, units, complete units, failed pages and records."""
-    decoded = decode_pages(fetch_pages)
+    """Per run: requests, valid answers, retries, units, complete units, failed pages and records.
+
+    Attempts are counted by page, pages by unit and units by run, so every response is decoded once.
+    """
     by = ("run_id",)
-    attempts = decoded.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if(F.col("valid")).alias("ok"),
-        F.count_if(F.col("attempt") > 1).alias("retries"),
-    )
-    pages = assemble_pages(decoded, by)
-    failed = pages.groupBy("run_id").agg(F.count_if(F.col("attempt_id").isNull()).alias("failed_pages"))
-    units = unit_completeness(pages, by).groupBy("run_id").agg(
+    pages = assemble_pages(decode_pages(fetch_pages), by, {"ok": F.col("valid"), "retries": F.col("attempt") > 1})
+    pages = pages.withColumn("failed_pages", F.when(F.col("attempt_id").isNull(), 1).otherwise(0))
+    units = unit_completeness(pages, by, ("attempts", "ok", "retries", "failed_pages"))
+    return units.groupBy("run_id").agg(
+        F.sum("attempts").alias("requests"), F.sum("ok").alias("ok"), F.sum("retries").alias("retries"),
         F.count(F.lit(1)).alias("units"),
         F.count_if(F.col("complete")).alias("complete_units"),
-        F.sum(F.when(F.col("complete"), F.col("records"))).cast("bigint").alias("records"),
-    )
-    out = attempts.join(units, "run_id", "left").join(failed, "run_id", "left")
-    return out.select(
-        "run_id", "requests", "ok", "retries",
-        F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
-        F.coalesce("complete_units", F.lit(0)).cast("bigint").alias("complete_units"),
-        F.coalesce("failed_pages", F.lit(0)).cast("bigint").alias("failed_pages"),
-        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+        F.sum("failed_pages").alias("failed_pages"),
+        F.coalesce(F.sum(F.when(F.col("complete"), F.col("records"))), F.lit(0)).cast("bigint").alias("records"),
     )
 
 

@@ -69,15 +69,15 @@ def top_complexes_by_volume_of(curated: DataFrame, k: int = 10) -> DataFrame:
 def sido_month_rollup_of(curated: DataFrame, regions: DataFrame) -> DataFrame:
     """Sales per month at district, province and national level.
 
-    The region lookup is joined without a hint: adaptive execution broadcasts it when its measured
-    size is under the broadcast threshold (the usual case, one row per district) and falls back to a
-    shuffle join, with skew splitting for a hot district, when the list is larger.
+    Sales are combined by district and month first, so that only these sums are joined to the districts and
+    expanded for the three levels.  Adaptive execution broadcasts the list of districts when its measured size is
+    under the broadcast threshold, and falls back to a shuffle join when it is larger.
     """
     lookup = regions.select(F.col("lawd_cd").alias("sgg_code"), "sido_name")
-    joined = curated.join(lookup, "sgg_code", "left")
+    joined = district_month_sales_of(curated).join(lookup, "sgg_code", "left")
     rolled = joined.rollup("year", "month", "sido_name", "sgg_code").agg(
-        F.count(F.lit(1)).alias("trades"),
-        _amount_total().alias("amount_total"),
+        F.sum("trades").alias("trades"),
+        F.sum("amount_total").alias("amount_total"),
         F.grouping_id("year", "month", "sido_name", "sgg_code").alias("_gid"),
     )
     level = F.when(F.col("_gid") == 0, "district").when(F.col("_gid") == 1, "province").when(

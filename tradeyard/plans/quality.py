@@ -12,14 +12,8 @@ from pyspark.sql import functions as F
 
 from tradeyard.functions import cleaning as fn
 from tradeyard.operators.clean import clean_trade_records
-from tradeyard.operators.current import (
-    UNIT,
-    current_items,
-    current_landings,
-    flag_current,
-)
+from tradeyard.operators.current import UNIT, current_cleaned, current_items, current_landings, current_versions, flag_current
 from tradeyard.operators.nested import parse_documents
-from tradeyard.operators.current import current_cleaned
 from tradeyard.plans.curate import current_documents, document_records, month_range
 from tradeyard.plans.sql_parts import (
     CLEANED12,
@@ -54,21 +48,15 @@ def field_null_profile_of(landings: DataFrame, items: DataFrame) -> DataFrame:
 def duplicate_summary_of(landings: DataFrame, items: DataFrame) -> DataFrame:
     """Per month batch: raw rows, exact raw repeats, distinct rows after cleaning and rows removed.
 
-    Cleaning is a function of the raw fields, so the distinct cleaned rows are counted from the
-    distinct raw rows.  Both counts come from one aggregate of the raw rows (partial before its
-    shuffle), which Spark computes once and reuses for the two branches.
+    Records are counted by their raw fields, these counts by the cleaned fields that they lead to, and those by
+    month.  Each step only combines the rows of the one before, so the records are read once.
     """
-    raw = current_items(landings, items)
-    per_raw = raw.groupBy("deal_ymd", *RECORD_FIELDS).agg(F.count(F.lit(1)).alias("n"))
-    raw_stats = per_raw.groupBy("deal_ymd").agg(
-        F.sum("n").alias("raw_rows"), F.count(F.lit(1)).alias("distinct_raw"))
-    cleaned = clean_trade_records(per_raw, keep=("deal_ymd",))
-    clean_stats = (
-        cleaned.groupBy("deal_ymd", *CLEANED_COLUMNS).agg(F.lit(1).alias("one"))
-        .groupBy("deal_ymd").agg(F.count(F.lit(1)).alias("after_clean"))
-    )
-    joined = raw_stats.join(clean_stats, "deal_ymd")
-    return joined.select(
+    per_raw = current_items(landings, items).groupBy("deal_ymd", *RECORD_FIELDS).agg(F.count(F.lit(1)).alias("n"))
+    cleaned = clean_trade_records(per_raw, keep=("deal_ymd", "n"))
+    per_clean = cleaned.groupBy("deal_ymd", *CLEANED_COLUMNS).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct_raw"))
+    months = per_clean.groupBy("deal_ymd").agg(
+        F.sum("n").alias("raw_rows"), F.sum("distinct_raw").alias("distinct_raw"), F.count(F.lit(1)).alias("after_clean"))
+    return months.select(
         "deal_ymd", "raw_rows",
         (F.col("raw_rows") - F.col("distinct_raw")).alias("exact_repeats"),
         "after_clean",
@@ -150,8 +138,7 @@ def inactive_region_landings_of(landings: DataFrame, regions: DataFrame) -> Data
 
 def latest_landing_per_unit_of(landings: DataFrame, items: DataFrame) -> DataFrame:
     """The current landing of each unit with its version count, item count and totalCount."""
-    cur = current_landings(landings.select(*UNIT, "landed_at", "landing_id", "total_count"))
-    cur = cur.join(landings.select("landing_id", "total_count"), "landing_id")
+    cur = current_versions(landings, "landing_id", ("total_count",))
     counts = items.groupBy("landing_id").agg(F.count(F.lit(1)).alias("items"))
     out = cur.join(counts, "landing_id", "left")
     return out.select(
@@ -197,13 +184,11 @@ def landing_revision_diff_of(landings: DataFrame, items: DataFrame) -> DataFrame
     })
     pairs = seq.filter(F.col("prev_landing_id").isNotNull()).select("landing_id", "prev_landing_id", *UNIT)
     cleaned = clean_trade_records(items, keep=("landing_id",)).select("landing_id", *CLEANED_COLUMNS)
-    links = seq.select("landing_id", "prev_landing_id", "next_landing_id")
-    tagged = cleaned.join(links, "landing_id")
-    as_new = tagged.filter(F.col("prev_landing_id").isNotNull()).select(
-        F.col("landing_id").alias("pair"), *CLEANED_COLUMNS, F.lit(1).alias("new"), F.lit(0).alias("old"))
-    as_old = tagged.filter(F.col("next_landing_id").isNotNull()).select(
-        F.col("next_landing_id").alias("pair"), *CLEANED_COLUMNS, F.lit(0).alias("new"), F.lit(1).alias("old"))
-    rows = as_new.unionByName(as_old).groupBy("pair", *CLEANED_COLUMNS).agg(
+    sides = F.array(
+        F.struct(F.when(F.col("prev_landing_id").isNotNull(), F.col("landing_id")).alias("pair"), F.lit(1).alias("new"), F.lit(0).alias("old")),
+        F.struct(F.col("next_landing_id").alias("pair"), F.lit(0).alias("new"), F.lit(1).alias("old")))
+    links = seq.select("landing_id", F.inline(sides)).filter(F.col("pair").isNotNull())
+    rows = cleaned.join(links, "landing_id").groupBy("pair", *CLEANED_COLUMNS).agg(
         F.max("new").alias("new"), F.max("old").alias("old"))
     per_pair = rows.groupBy("pair").agg(
         F.count_if((F.col("new") == 1) & (F.col("old") == 0)).alias("added"),
