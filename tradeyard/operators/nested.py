@@ -41,7 +41,7 @@ def _is_json(doc: Column) -> Column:
     """Whether any text is exactly one JSON value: an object made of it and a mark has these two members."""
     mark = F.xxhash64(doc).cast("string")
     members = F.from_json(F.concat(F.lit('{"doc":'), doc, F.lit(',"'), mark, F.lit('":1}')), "map<string,string>", _JSON_OPTIONS)
-    return F.coalesce((F.size(members) == 2) & F.map_contains_key(members, mark), F.lit(False))
+    return F.coalesce(F.map_keys(members) == F.array(F.lit("doc"), mark), F.lit(False))
 
 
 def records_from_item_text(item: Column) -> Column:
@@ -62,8 +62,8 @@ def parse_documents(docs: DataFrame, text_col: str = "doc") -> DataFrame:
 
     Documents are parsed once with ``item`` declared as a list.  Only a document that does not fit
     that schema -- one with a single record or an unusual envelope, or one that is not valid JSON -- is looked at
-    again, value by value.  The parse stands behind an explode of one element, so that no later filter can
-    repeat it.
+    again, value by value.  Both looks stand behind an explode of one element, so that no later filter can
+    repeat them.
     """
     doc = F.col(text_col)
     out = docs.select("*", F.explode(F.array(_parse_marked(doc))).alias("_parsed"))
@@ -71,30 +71,31 @@ def parse_documents(docs: DataFrame, text_col: str = "doc") -> DataFrame:
     fits = (F.col("_parsed._corrupt_record").isNull() & (F.size("_parsed.docs") == 2) & envelope.isNotNull()
             & (F.get("_parsed.docs", F.lit(1))["mark"] == F.xxhash64(doc)))
     out = out.withColumn("_fits", F.coalesce(fits, F.lit(False)))
-    out = out.withColumn("corrupt", ~F.col("_fits") & ~_is_json(doc))
-    out = out.withColumn("_item", F.when(~F.col("_fits") & ~F.col("corrupt"), F.get_json_object(doc, _ITEM)))
+    values = [F.get_json_object(doc, path).alias(name) for name, path in (("item", _ITEM), ("total", _TOTAL), ("rows", _ROWS))]
+    again = F.when(~F.col("_fits"), F.struct(_is_json(doc).alias("is_json"), *values))
+    out = out.select("*", F.explode(F.array(again)).alias("_again"))
+    out = out.withColumn("corrupt", F.when(F.col("_fits"), F.lit(False)).otherwise(~F.col("_again.is_json")))
     body = envelope["response"]["body"]
     listed = body["items"]["item"]
     shape = (
         F.when(F.col("corrupt"), F.lit("corrupt"))
-        .when(listed.isNotNull() & F.col("_fits") | F.startswith("_item", F.lit("[")), F.lit("many"))
-        .when(F.startswith("_item", F.lit("{")), F.lit("one"))
+        .when(listed.isNotNull() & F.col("_fits") | F.startswith("_again.item", F.lit("[")), F.lit("many"))
+        .when(F.startswith("_again.item", F.lit("{")), F.lit("one"))
         .otherwise(F.lit("none"))
     )
     records = F.when(F.col("_fits"), F.coalesce(listed, F.array().cast(T.ArrayType(RECORD_MAP)))).when(
-        ~F.col("corrupt"), records_from_item_text(F.col("_item")))
+        ~F.col("corrupt"), records_from_item_text(F.col("_again.item")))
 
-    def number(fitting: Column, path: str) -> Column:
-        text = F.when(F.col("_fits"), fitting).when(~F.col("corrupt"), F.get_json_object(doc, path))
-        return text.try_cast("int")
+    def number(fitting: Column, name: str) -> Column:
+        return F.when(F.col("_fits"), fitting).when(~F.col("corrupt"), F.col(f"_again.{name}")).try_cast("int")
 
     return (
         out.withColumn("shape", shape)
         .withColumn("records", records)
         .withColumn("item_count", F.when(~F.col("corrupt"), F.size("records")))
-        .withColumn("total_count", number(body["totalCount"], _TOTAL))
-        .withColumn("num_of_rows", number(body["numOfRows"], _ROWS))
-        .drop("_parsed", "_fits", "_item")
+        .withColumn("total_count", number(body["totalCount"], "total"))
+        .withColumn("num_of_rows", number(body["numOfRows"], "rows"))
+        .drop("_parsed", "_fits", "_again")
     )
 
 
