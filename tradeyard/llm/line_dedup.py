@@ -21,6 +21,8 @@ from tradeyard.llm.storage import read, written
 EDITS = 2
 #: Characters that each segment of a line must have for the line to be compared by edits.
 LEAST_SEGMENT = 8
+#: Bits of the map that rules out entries of one line only.
+SHARED_BITS = 1 << 26
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -48,6 +50,20 @@ def entries(line: Column, edits: int) -> Column:
     return F.array_distinct(F.array(*found))
 
 
+def _bit_word() -> Column:
+    return F.shiftright(F.col("entry").bitwiseAND(SHARED_BITS - 1), 6) == F.col("word")
+
+
+def shared_bits(shared: DataFrame) -> DataFrame:
+    """A bitmap of entries, 64 bits to a row, in which an entry's lowest bits are its place.
+
+    It tells most entries that no other line shares before they are shuffled.  It never has more than a million rows;
+    the more entries there are to mark, the fewer others it can rule out.
+    """
+    word = F.shiftright(F.col("entry").bitwiseAND(SHARED_BITS - 1), 6).alias("word")
+    return shared.groupBy(word).agg(F.bit_or(F.expr("shiftleft(1L, CAST(entry & 63 AS INT))")).alias("bits"))
+
+
 def near_earlier(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
     """``key`` of every line for which a different, earlier line lies within ``edits`` edits.
 
@@ -56,7 +72,9 @@ def near_earlier(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
     entered = lines.where(F.length("line") >= LEAST_SEGMENT * (edits + 1)).select("key", F.explode(entries(F.col("line"), edits)).alias("entry"))
     mark = F.col("key").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")  # enough to tell two lines of an entry apart
     shared = entered.groupBy("entry").agg(F.min(mark).alias("a"), F.max(mark).alias("b")).where("a != b").select("entry")
-    met = written(entered.join(written(shared, "line-entries"), "entry").distinct(), "line-meetings")
+    shared = written(shared, "line-entries")
+    likely = entered.join(F.broadcast(shared_bits(shared)), _bit_word()).where(F.getbit("bits", F.col("entry").bitwiseAND(63)) == 1)
+    met = written(likely.select("key", "entry").join(shared, "entry").distinct(), "line-meetings")
     texts = lines.select("key", "line").join(met.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
     rows = written(met.join(texts.join(firsts, "key"), "key"), "line-candidates")
     earlier = rows.select("entry", F.col("line").alias("other"), F.col("first").alias("before"))
