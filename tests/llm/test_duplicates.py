@@ -4,6 +4,7 @@ import random
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from tradeyard.llm import line_dedup, near_join, paragraph_dedup, repeated_bytes
 
@@ -165,3 +166,11 @@ def test_empty_tables(docs):
     assert repeated_bytes.remove_repeats(none).count() == 0
     assert line_dedup.drop_repeated_lines(none).count() == 0
     assert paragraph_dedup.repeated_paragraphs(none).count() == 0
+
+
+def test_a_bucket_of_many_short_texts_is_cut_into_small_tiles(spark):
+    """20,000 texts that share one band: no two blocks hold more than some thousand of them."""
+    signed = spark.range(20_000).select("id", F.lit(20).cast("long").alias("size"), F.array(F.lit(7).cast("long")).alias("bands"))
+    tiles, shelves = near_join.bucket_tiles(signed)
+    blocks = tiles.select("id", F.explode("tiles").alias("tile")).groupBy("tile.low", "tile.high").agg(F.count_distinct("id").alias("texts"))
+    assert blocks.agg(F.max("texts")).first()[0] < 5000 and tiles.count() == 20_000 and shelves > 1

@@ -26,6 +26,8 @@ from tradeyard.llm.storage import read, written
 SIMILARITY, RECALL, MOST_HASHES = 0.8, 0.998, 64
 #: Shingles that a tile's two blocks hold together, on average.
 TILE_SHINGLES = 1_000_000
+#: Shingles that any text counts for besides its own, as a tile compares its texts in a square matrix.
+TEXT_SHINGLES = 250
 
 
 def _texts(part: pa.RecordBatch) -> list[bytes]:
@@ -60,7 +62,7 @@ def bucket_tiles(signed: DataFrame) -> tuple[DataFrame, int]:
     """
     members = signed.select("id", "size", F.posexplode("bands").alias("band", "bucket"))
     held = members.groupBy("bucket").agg(
-        F.count("*").alias("texts"), F.sum("size").alias("held"), F.min("id").alias("least"), F.min("band").alias("band"), F.bit_xor(F.xxhash64("id")).alias("who")
+        F.count("*").alias("texts"), F.sum(F.col("size") + TEXT_SHINGLES).alias("held"), F.min("id").alias("least"), F.min("band").alias("band"), F.bit_xor(F.xxhash64("id")).alias("who")
     )
     first = held.where("texts > 1").groupBy("texts", "held", "least", "who").agg(F.min_by("bucket", "band").alias("bucket"))
     buckets = written(first.select("bucket", "held", F.ceil(F.col("held") / (TILE_SHINGLES / 2)).cast("int").alias("blocks")), "near-buckets")
