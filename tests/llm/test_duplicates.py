@@ -174,3 +174,8 @@ def test_a_bucket_of_many_short_texts_is_cut_into_small_tiles(spark):
     tiles, shelves = near_join.bucket_tiles(signed)
     blocks = tiles.select("id", F.explode("tiles").alias("tile")).groupBy("tile.low", "tile.high").agg(F.count_distinct("id").alias("texts"))
     assert blocks.agg(F.max("texts")).first()[0] < 5000 and tiles.count() == 20_000 and shelves > 1
+
+
+def test_blank_lines_stay_whatever_ends_them(spark):
+    docs = spark.createDataFrame([(k, f"line {k * 1000} of its own, unlike the rest: {'xyz'[k] * 30}\r\n\r\n \t\r\nend {k}\r", "k", "i", 1, 1) for k in range(3)], SCHEMA)
+    assert line_dedup.drop_repeated_lines(docs).exceptAll(docs).count() == 0 and line_dedup.drop_repeated_lines(docs).count() == 3

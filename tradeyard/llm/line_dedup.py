@@ -28,7 +28,7 @@ SHARED_BITS = 1 << 26
 def split_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``number`` (from 0), ``line`` and its hash ``key`` for all lines that are not blank."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    return lines.where(F.trim("line") != "").withColumn("key", F.xxhash64("line"))
+    return lines.where(F.trim("line", F.lit(" \t\r\f\v")) != "").withColumn("key", F.xxhash64("line"))
 
 
 def entries(line: Column, edits: int) -> Column:
