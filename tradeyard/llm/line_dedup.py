@@ -31,23 +31,25 @@ def split_lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.trim("line", F.lit(" \t\r\f\v")) != "").withColumn("key", F.xxhash64("line"))
 
 
-def entries(line: Column, edits: int) -> Column:
-    """Hashes under which lines within ``edits`` edits of each other meet.
+def entries(lines: DataFrame, edits: int) -> DataFrame:
+    """``key`` and ``entry`` of ``lines``: hashes under which lines within ``edits`` edits of each other meet.
 
     For a line as long as this one or up to ``edits`` characters shorter, each segment is looked for at
-    the places to which the edits before it, and after it, can have moved it.
+    the places to which the edits before it, and after it, can have moved it.  Each place is a row of its
+    own before anything is hashed: one short expression is compiled well, twelve in one row are not.
     """
-    parts, length, found = edits + 1, F.length(line), []
-    for shorter in range(edits + 1):
-        other = length - shorter
-        base, longer = F.floor(other / parts), other % parts
-        for k in range(parts):
-            begin = base * k + F.greatest(F.lit(0), F.lit(k - parts) + longer)
-            size = base + (longer >= parts - k).cast("int")
-            for move in range(max(-k, shorter - (edits - k)), min(k, shorter + (edits - k)) + 1):
-                piece = F.substring(line, (begin + move + 1).cast("int"), size.cast("int"))
-                found.append(F.xxhash64(other, F.lit(k), piece))
-    return F.array_distinct(F.array(*found))
+    parts = edits + 1
+    places = [
+        F.struct(F.lit(shorter).alias("shorter"), F.lit(k).alias("k"), F.lit(move).alias("move"))
+        for shorter in range(parts) for k in range(parts)
+        for move in range(max(-k, shorter - (edits - k)), min(k, shorter + (edits - k)) + 1)
+    ]
+    placed = lines.select("key", "line", F.length("line").alias("length"), F.explode(F.array(*places)).alias("at"))
+    other, k = F.col("length") - F.col("at.shorter"), F.col("at.k")
+    base, longer = (other / parts).cast("int"), other % parts
+    begin = base * k + F.greatest(F.lit(0), k - parts + longer)
+    size = base + (longer >= parts - k).cast("int")
+    return placed.select("key", F.xxhash64(other, k, F.substring("line", begin + F.col("at.move") + 1, size)).alias("entry"))
 
 
 def _bit_word() -> Column:
@@ -69,9 +71,8 @@ def near_earlier(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
 
     ``firsts`` has the place where each line occurs first.
     """
-    entered = lines.where(F.length("line") >= LEAST_SEGMENT * (edits + 1)).select("key", F.explode(entries(F.col("line"), edits)).alias("entry"))
-    mark = F.col("key").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")  # enough to tell two lines of an entry apart
-    shared = entered.groupBy("entry").agg(F.min(mark).alias("a"), F.max(mark).alias("b")).where("a != b").select("entry")
+    entered = entries(lines.where(F.length("line") >= LEAST_SEGMENT * (edits + 1)), edits)
+    shared = entered.groupBy("entry").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("entry")
     shared = written(shared, "line-entries")
     likely = entered.join(F.broadcast(shared_bits(shared)), _bit_word()).where(F.getbit("bits", F.col("entry").bitwiseAND(63)) == 1)
     met = written(likely.select("key", "entry").join(shared, "entry").distinct(), "line-meetings")
