@@ -90,7 +90,7 @@ def distance(a, b):
 
 def test_repeated_lines(spark):
     rng = random.Random(5)
-    base = ["".join(rng.choice("abcdé ") for _ in range(rng.randint(20, 40))) for _ in range(25)]
+    base = ["".join(rng.choice("abcdé ") for _ in range(rng.randint(10, 40))) for _ in range(25)]
     rows = [(0, None), (1, ""), (2, " \n\n")]
     for k in range(3, 60):
         lines = []
@@ -104,7 +104,8 @@ def test_repeated_lines(spark):
     places = [(k, n, line) for k, text in rows for n, line in enumerate((text or "").split("\n")) if line.strip()]
     expected = {}
     for at, (k, n, line) in enumerate(places):
-        near = lambda other: line == other or min(len(line), len(other)) >= 24 and distance(line, other) <= 2
+        limit = lambda other: sum(min(len(line), len(other)) >= least for least in (12, 24))
+        near = lambda other: distance(line, other) <= limit(other)
         expected.setdefault(k, set()).update({n} if any(near(other) for _, _, other in places[:at]) else ())
     assert {row.doc_id: set(row.removed) for row in line_dedup.repeated_lines(df).collect()} == expected
     left = line_dedup.drop_repeated_lines(df)

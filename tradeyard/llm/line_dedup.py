@@ -7,7 +7,10 @@ little shorter.  Lines that meet under an entry are compared with a banded edit
 beyond the limit.  A line goes if any earlier line is that near, judged on the input and not on what is
 left of it.  Everything is DataFrame expressions.
 
-Blank lines and null texts are left alone.  Lines too short for telling segments only go when equal.
+Segments of short lines would be shared by many unlike lines.  They may differ by one edit only, and meet
+under what is left of them without any one character.  Lines under 12 characters only go when equal.
+
+Blank lines and null texts are left alone.
 Rows that repeat a document id count as one document.
 """
 
@@ -19,8 +22,10 @@ from pyspark.sql import functions as F
 from tradeyard.llm.storage import read, written
 
 EDITS = 2
-#: Characters that each segment of a line must have for the line to be compared by edits.
+#: Characters that each segment of a line must have; shorter lines are compared for one edit.
 LEAST_SEGMENT = 8
+#: Characters from which on a short line is compared for one edit.
+LEAST_LINE = 12
 #: Bits of the map that rules out entries of one line only.
 SHARED_BITS = 1 << 26
 
@@ -52,6 +57,13 @@ def entries(lines: DataFrame, edits: int) -> DataFrame:
     return placed.select("key", F.xxhash64(other, k, F.substring("line", begin + F.col("at.move") + 1, size)).alias("entry"))
 
 
+def shortened(lines: DataFrame) -> DataFrame:
+    """``key`` and ``entry`` of ``lines``: each line whole, and without each one of its characters."""
+    at = F.explode(F.sequence(F.lit(0), F.length("line"))).alias("at")
+    rest = F.concat(F.substring("line", F.lit(1), F.col("at") - 1), F.substring("line", F.col("at") + 1, F.length("line")))
+    return lines.select("key", "line", at).select("key", F.xxhash64(rest).alias("entry"))
+
+
 def _bit_word() -> Column:
     return F.shiftright(F.col("entry").bitwiseAND(SHARED_BITS - 1), 6) == F.col("word")
 
@@ -67,11 +79,14 @@ def shared_bits(shared: DataFrame) -> DataFrame:
 
 
 def near_earlier(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
-    """``key`` of every line for which a different, earlier line lies within ``edits`` edits.
+    """``key`` of every line for which a different, earlier line lies within ``edits`` edits, or within one
+    edit if either line is short.
 
     ``firsts`` has the place where each line occurs first.
     """
-    entered = entries(lines.where(F.length("line") >= LEAST_SEGMENT * (edits + 1)), edits)
+    length, long = F.length("line"), LEAST_SEGMENT * (edits + 1)
+    # a line just long enough can be one character longer than a short one
+    entered = entries(lines.where(length >= long), edits).union(shortened(lines.where(length.between(LEAST_LINE, long))))
     shared = entered.groupBy("entry").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("entry")
     shared = written(shared, "line-entries")
     likely = entered.join(F.broadcast(shared_bits(shared)), _bit_word()).where(F.getbit("bits", F.col("entry").bitwiseAND(63)) == 1)
@@ -79,7 +94,8 @@ def near_earlier(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
     texts = lines.select("key", "line").join(met.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
     rows = written(met.join(texts.join(firsts, "key"), "key"), "line-candidates")
     earlier = rows.select("entry", F.col("line").alias("other"), F.col("first").alias("before"))
-    near = (F.col("before") < F.col("first")) & (F.levenshtein("line", "other", edits) >= 0)
+    limit = F.when(F.least(length, F.length("other")) >= long, edits).otherwise(min(edits, 1))
+    near = (F.col("before") < F.col("first")) & F.levenshtein("line", "other", edits).between(0, limit)
     return rows.join(earlier.withColumnRenamed("entry", "met"), (F.col("entry") == F.col("met")) & near, "left_semi").select("key").distinct()
 
 
@@ -109,7 +125,8 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
 def dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which lines of every document repeat an earlier line of any document.
 
-    Lines of 24 characters or more repeat within two edits, shorter ones only when equal.
+    Lines of 24 characters or more repeat within two edits, those of 12 or more within one, shorter ones
+    only when equal.
     """
     docs = read(spark, tables_dir, "documents")
     every = docs.select("doc_id").join(repeated_lines(docs), "doc_id", "left")
