@@ -53,6 +53,10 @@ CASES = [
     ("land_raw_documents", storage.land_raw_documents, storage.LAND_RAW_DOCUMENTS_SQL),
     ("deal_type_share_by_month", market.deal_type_share_by_month, market.DEAL_TYPE_SHARE_BY_MONTH_SQL),
     ("registration_lag_by_month", market.registration_lag_by_month, market.REGISTRATION_LAG_BY_MONTH_SQL),
+    ("cancellation_lag_by_month", market.cancellation_lag_by_month, market.CANCELLATION_LAG_BY_MONTH_SQL),
+    ("building_age_at_sale", market.building_age_at_sale, market.BUILDING_AGE_AT_SALE_SQL),
+    ("sales_after_cancellation", resales.sales_after_cancellation, resales.SALES_AFTER_CANCELLATION_SQL),
+    ("price_against_recent_sales", valuation.price_against_recent_sales, valuation.PRICE_AGAINST_RECENT_SALES_SQL),
     ("repeat_sales_index", resales.repeat_sales_index, resales.REPEAT_SALES_SQL),
     ("record_high_sales", valuation.record_high_sales, valuation.RECORD_HIGH_SALES_SQL),
 ]

@@ -61,3 +61,15 @@ def test_quarters_without_a_chain_to_the_base_have_no_index(spark):
     assert found[2020, 1][0] is None and found[2020, 2][0] is None
     assert found[2021, 1][0] == 100 and found[2020, 3][0] == pytest.approx(100 / 1.1)
     assert index_of(spark, [("2020-01-01", "2020-02-01", 1, 2)]) == {}
+
+
+def test_cancelled_sales_find_the_next_valid_one(spark):
+    rows = [
+        sale("2020-1-5", "2,000", cdealType="O"), sale("2020-1-5", "2000", cdealType=" O "),  # one cancelled sale, reported twice
+        sale("2020-1-4", "900"), sale("2020-3-1", "1,600"), sale("2020-3-1", "1,500"), sale("2020-2-1", "100", aptDong="102"),
+        sale("2020-3-1", "1,500", cdealType="O"), sale("2020-3-2", "0", cdealType="O"), sale("2021-1-1", None, cdealType="O"),
+    ]
+    found = resales.sales_after_cancellation_of(spark.createDataFrame(rows, REGISTER)).orderBy("deal_date").collect()
+    assert [(str(r.deal_date), r.deal_amount, str(r.next_date), r.next_amount, r.days, r.change) for r in found] == [
+        ("2020-01-05", 2000, "2020-03-01", 1500, 56, -0.25), ("2020-03-01", 1500, "2020-03-01", 1500, 0, 0.0),
+        ("2020-03-02", 0, "None", None, None, None)]

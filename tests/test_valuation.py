@@ -69,3 +69,22 @@ def test_estimates_are_close_on_the_feed(spark, sf01_dir):
     plain = found.exclusive_area * found.sgg_code.map(last.groupby("sgg_code").price.median()).fillna(last.price.median())
     error = lambda estimate: ((estimate - found.deal_amount).abs() / found.deal_amount).median()
     assert error(found.estimated_amount) <= 1.25 * error(plain)
+
+
+def test_recent_sales_equal_brute_force(spark):
+    """Many sales around the ends of the period, of sizes around the limit, and of one date."""
+    rng = np.random.default_rng(3)
+    some = lambda *values: values[rng.integers(len(values))]
+    rows = [(some("1", "1", "2", None), "u", some("A", "B"), some(59.9, 60.0, 62.99, 63.0, 64.2, None, 0.0), some(None, 0, -5, *range(100, 110)),
+             dt.date(2023, 1, 1) + dt.timedelta(some(0, 1, 180, 364, 365, 366, 367, 730))) for _ in range(300)]
+    rows = sorted(set(rows), key=str)
+    valid = [r for r in rows if r[0] and r[3] and r[4] and r[4] > 0]
+    expected = {}
+    for own in valid:
+        prices = [r[4] / r[3] for r in valid if (r[0], r[2]) == (own[0], own[2]) and abs(int(r[3]) - int(own[3])) <= 3 and 1 <= (own[5] - r[5]).days <= 365]
+        usual = float(np.median(prices)) if prices else None
+        expected[own] = (len(prices), usual and round(usual, 9), usual and round(own[4] / own[3] / usual, 9))
+    found = valuation.price_against_recent_sales_of(curated(spark, rows)).collect()
+    assert len(found) == len(valid) and {
+        (r.sgg_code, r.umd_name, r.apt_name, r.exclusive_area, r.deal_amount, r.deal_date):
+            (r.comparables, r.usual_ppm2 and round(r.usual_ppm2, 9), r.ratio and round(r.ratio, 9)) for r in found} == expected

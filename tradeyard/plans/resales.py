@@ -1,9 +1,10 @@
-"""Price change of homes that were sold more than once, and the price index that follows from it.
+"""Price change of homes that were sold more than once, the price index that follows from it, and what
+homes sold for after a cancelled sale.
 
 The register of sales has no column for the home.  A home is what shares district, complex, lot, building,
 storey and private area; a sale with one of these missing cannot be matched and is left out, as is a
 cancelled one.  Each sale is compared with the sale of the same home just before it, so a changing mix of
-homes does not move the result.
+homes does not move the result.  Cancelled sales are looked at only to find the next valid one of their home.
 """
 
 from __future__ import annotations
@@ -21,17 +22,22 @@ from tradeyard.sources.tables import Tables
 HOME: tuple[str, ...] = ("lawd_cd", "apt_name", "jibun", "apt_dong", "floor_no", "exclusive_area")
 
 
+def home_sales(history: DataFrame) -> DataFrame:
+    """Distinct sales of homes that can be told: ``HOME``, ``deal_date``, ``deal_amount`` and ``cancelled``."""
+    cleaned = clean_trade_records(history, keep=("lawd_cd", "jibun", "aptDong", "cdealType"))
+    return cleaned.select(
+        "lawd_cd", "apt_name", fn.blank_to_null("jibun").alias("jibun"), fn.blank_to_null("aptDong").alias("apt_dong"),
+        "floor_no", "exclusive_area", "deal_date", "deal_amount", fn.is_cancelled("cdealType").alias("cancelled"),
+    ).dropna().distinct()
+
+
 def repeat_sales_of(history: DataFrame) -> DataFrame:
     """One row per sale that has an earlier one of the same home, with that sale's date and amount.
 
     Sales of one home are ordered by date, then amount.  Repeated records of a sale count once; they are
     combined before the rows move.  ``change`` is the relative change of the amount, null after an amount of 0.
     """
-    cleaned = clean_trade_records(history, keep=("lawd_cd", "jibun", "aptDong", "cdealType"))
-    sales = cleaned.filter(~fn.is_cancelled("cdealType")).select(
-        "lawd_cd", "apt_name", fn.blank_to_null("jibun").alias("jibun"), fn.blank_to_null("aptDong").alias("apt_dong"),
-        "floor_no", "exclusive_area", "deal_date", "deal_amount",
-    ).dropna().distinct()
+    sales = home_sales(history).filter(~F.col("cancelled"))
     before = F.lag(F.struct("deal_date", "deal_amount")).over(Window.partitionBy(*HOME).orderBy("deal_date", "deal_amount"))
     change = F.try_divide(F.col("deal_amount"), F.col("_before.deal_amount")) - 1
     return sales.withColumn("_before", before).filter(F.col("_before").isNotNull()).select(
@@ -39,6 +45,23 @@ def repeat_sales_of(history: DataFrame) -> DataFrame:
         F.col("_before.deal_amount").alias("prev_amount"), "deal_amount", change.alias("change"))
 
 
+def sales_after_cancellation_of(history: DataFrame) -> DataFrame:
+    """One row per cancelled sale, with the first valid sale of the same home on that date or later.
+
+    A price that was only reported to be cancelled shows in a next sale far below it.  Equal cancelled records
+    are one sale.  Of several valid sales on the next date the cheapest counts.  The date of the cancellation
+    plays no part, as a home may be signed again before the first deal is reported as cancelled.  Without a next
+    sale its columns are null.
+    """
+    # from the last date backwards, so that the earliest valid sale so far is a running minimum
+    later = Window.partitionBy(*HOME).orderBy(F.desc("deal_date"))
+    following = F.min(F.when(~F.col("cancelled"), F.struct("deal_date", "deal_amount"))).over(later)
+    change = F.try_divide(F.col("_next.deal_amount"), F.col("deal_amount")) - 1
+    return home_sales(history).withColumn("_next", following).filter("cancelled").select(
+        *HOME, "deal_date", "deal_amount", F.col("_next.deal_date").alias("next_date"), F.col("_next.deal_amount").alias("next_amount"),
+        F.datediff("_next.deal_date", "deal_date").alias("days"), change.alias("change"))
+
+
 def quarterly_price_index_of(repeat_sales: DataFrame) -> DataFrame:
     """Price index per quarter: 100 in the latest quarter, null where no chain of sales leads to it.
 
@@ -88,12 +111,34 @@ def repeat_sales_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeat_sales_of(Tables(spark, tables_dir).sale_history)
 
 
+def sales_after_cancellation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the home of every cancelled sale sold for next."""
+    return sales_after_cancellation_of(Tables(spark, tables_dir).sale_history)
+
+
 def quarterly_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apartment price index per quarter from homes sold more than once."""
     return quarterly_price_index_of(repeat_sales_index(spark, tables_dir))
 
 
-# DuckDB SQL stating what ``repeat_sales_index`` returns; the tests compare with it.
+# DuckDB SQL stating what the jobs return; the tests compare with it.
+
+SALES_AFTER_CANCELLATION_SQL = f"""WITH c AS ({sql_cleaned_select('sale_history', 'lawd_cd, cdealType, jibun AS lot, aptDong AS building,')}),
+s AS (SELECT DISTINCT lawd_cd, apt_name, {sql_blank_to_null('lot')} AS jibun, {sql_blank_to_null('building')} AS apt_dong,
+             floor_no, exclusive_area, deal_date, deal_amount, coalesce(trim(cdealType, ' '), '') = 'O' AS cancelled
+      FROM c),
+k AS (SELECT * FROM s WHERE lawd_cd IS NOT NULL AND apt_name IS NOT NULL AND jibun IS NOT NULL AND apt_dong IS NOT NULL
+             AND floor_no IS NOT NULL AND exclusive_area IS NOT NULL AND deal_date IS NOT NULL AND deal_amount IS NOT NULL),
+n AS (SELECT a.*, b.deal_date AS next_date, b.deal_amount AS next_amount,
+             row_number() OVER (PARTITION BY a.lawd_cd, a.apt_name, a.jibun, a.apt_dong, a.floor_no, a.exclusive_area, a.deal_date, a.deal_amount
+                                ORDER BY b.deal_date, b.deal_amount) AS place
+      FROM k a LEFT JOIN k b ON a.lawd_cd = b.lawd_cd AND a.apt_name = b.apt_name AND a.jibun = b.jibun AND a.apt_dong = b.apt_dong
+           AND a.floor_no = b.floor_no AND a.exclusive_area = b.exclusive_area AND NOT b.cancelled AND b.deal_date >= a.deal_date
+      WHERE a.cancelled)
+SELECT lawd_cd, apt_name, jibun, apt_dong, floor_no, exclusive_area, deal_date, deal_amount, next_date, next_amount,
+       CAST(next_date - deal_date AS INTEGER) AS days, CASE WHEN deal_amount <> 0 THEN next_amount / deal_amount - 1 END AS change
+FROM n WHERE place = 1"""
+
 REPEAT_SALES_SQL = f"""WITH c AS ({sql_cleaned_select('sale_history', 'lawd_cd, cdealType, jibun AS lot, aptDong AS building,')}),
 s AS (SELECT DISTINCT lawd_cd, apt_name, {sql_blank_to_null('lot')} AS jibun, {sql_blank_to_null('building')} AS apt_dong,
              floor_no, exclusive_area, deal_date, deal_amount

@@ -1,6 +1,7 @@
-"""Prices of single sales: records within a complex, and estimates learnt from past years.
+"""Prices of single sales: records within a complex, comparison with recent sales, and estimates learnt from
+past years.
 
-Both jobs read the curated table.
+All jobs read the curated table.
 
 The estimate multiplies the private area by a price per m².  Its logarithm is the sum of the market's level,
 carried on from its growth in the years before, and of effects for district, neighbourhood, complex and home size.  An effect is the mean of what the
@@ -45,6 +46,33 @@ def record_high_sales_of(curated: DataFrame) -> DataFrame:
         *CURATED_COLUMNS, "previous_high")
 
 
+def price_against_recent_sales_of(curated: DataFrame, days: int = 365, metres: int = 3) -> DataFrame:
+    """Every sale with the exact median price per m² of similar homes in its complex over the ``days`` before it.
+
+    Similar homes differ by at most ``metres`` in whole m².  A ratio far from 1 is a typing error or an unusual
+    deal.  Sales without a complex, a positive amount or a positive area are left out.
+
+    All sales of one complex, size and date have the same comparable ones, so these are looked up once.  Equal
+    prices of a date are counted before they move.  Dates are cut into blocks as long as the period, of which it
+    touches two, so a large complex is spread over its sizes and years.
+    """
+    cell = ["sgg_code", "apt_name", "size"]
+    sales = curated.filter("sgg_code IS NOT NULL AND apt_name IS NOT NULL AND deal_amount > 0 AND exclusive_area > 0").select(
+        *CURATED_COLUMNS, F.floor("exclusive_area").alias("size"), (F.col("deal_amount") / F.col("exclusive_area")).alias("ppm2"))
+    day = F.unix_date("deal_date")
+    block = F.floor(day / days)
+    known = sales.groupBy(*cell, day.alias("sold"), "ppm2").agg(F.count(F.lit(1)).alias("n")).withColumn("block", F.floor(F.col("sold") / days))
+    asked = sales.select(*cell, "deal_date").distinct().select(
+        *cell[:2], F.col("size").alias("own_size"), "deal_date", day.alias("day"),
+        F.explode(F.sequence(F.col("size") - metres, F.col("size") + metres)).alias("size"), F.array(block - 1, block).alias("blocks"),
+    ).withColumn("block", F.explode("blocks"))
+    pairs = asked.join(known, [*cell, "block"]).filter((F.col("sold") < F.col("day")) & (F.col("sold") >= F.col("day") - days))
+    usual = pairs.groupBy(*cell[:2], F.col("own_size").alias("size"), "deal_date").agg(
+        F.sum("n").alias("comparables"), F.percentile("ppm2", 0.5, F.col("n")).alias("usual_ppm2"))
+    return sales.join(usual, [*cell, "deal_date"], "left").select(
+        *CURATED_COLUMNS, F.coalesce("comparables", F.lit(0)).alias("comparables"), "usual_ppm2", (F.col("ppm2") / F.col("usual_ppm2")).alias("ratio"))
+
+
 def _same(level: tuple[str, ...], left: str, right: str) -> Column:
     """Null-safe equality on the columns of a level: rows without a neighbourhood are a group, too."""
     condition = F.lit(True)
@@ -140,7 +168,22 @@ def estimate_sale_prices(spark: SparkSession, tables_dir: str, year: int = 2026)
     return estimate_sale_prices_of(curated_table(spark, tables_dir), year)
 
 
-# DuckDB SQL stating what ``record_high_sales`` returns; the tests compare with it.
+def price_against_recent_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sale of the curated table compared with those of similar homes in its complex in the year before."""
+    return price_against_recent_sales_of(curated_table(spark, tables_dir))
+
+
+# DuckDB SQL stating what the jobs return; the tests compare with it.
+
+PRICE_AGAINST_RECENT_SALES_SQL = f"""WITH {curated_history_cte()},
+s AS (SELECT *, deal_amount / exclusive_area AS ppm2 FROM curated
+      WHERE sgg_code IS NOT NULL AND apt_name IS NOT NULL AND deal_amount > 0 AND exclusive_area > 0)
+SELECT {", ".join(f"a.{c}" for c in CURATED_COLUMNS)}, count(b.ppm2) AS comparables, median(b.ppm2) AS usual_ppm2,
+       any_value(a.ppm2) / median(b.ppm2) AS ratio
+FROM s a LEFT JOIN s b ON a.sgg_code = b.sgg_code AND a.apt_name = b.apt_name AND abs(floor(a.exclusive_area) - floor(b.exclusive_area)) <= 3
+     AND b.deal_date BETWEEN a.deal_date - 365 AND a.deal_date - 1
+GROUP BY {", ".join(f"a.{c}" for c in CURATED_COLUMNS)}"""
+
 RECORD_HIGH_SALES_SQL = f"""WITH {curated_history_cte()},
 s AS (SELECT *, max(deal_amount) OVER (PARTITION BY sgg_code, apt_name, exclusive_area ORDER BY deal_date
                                        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) AS previous_high
