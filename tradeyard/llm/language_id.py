@@ -101,7 +101,8 @@ def learn_languages(docs: DataFrame, per_language: int = 600, most_rows: int = 3
     """A model from about ``per_language`` documents of each language, ``most_rows`` in all.
 
     The sample is drawn by a hash of the id, at a rate that follows each language's count, from documents
-    that are not held out.  None if there is no labelled document.
+    that are not held out, so it doesn't depend on how they are laid out in files.  Of more languages than
+    a tenth of ``most_rows``, the most frequent are learnt.  None if there is no labelled document.
     """
     labelled = docs.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_rows // 10).collect()
@@ -110,7 +111,7 @@ def learn_languages(docs: DataFrame, per_language: int = 600, most_rows: int = 3
     wanted = min(per_language, most_rows // len(counts))
     rate = F.create_map(*[F.lit(x) for row in counts for x in (row["lang"], min(1.0, wanted / row["count"]))])
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < rate[F.col("lang")] * (1 << 30)
-    sample = labelled.where(drawn).select("lang", "text", F.xxhash64("doc_id", F.lit(1)).alias("order")).limit(most_rows).toPandas().sort_values(["order", "text"])
+    sample = labelled.where(drawn).select("lang", "text", F.xxhash64("doc_id", F.lit(1)).alias("order")).orderBy("order", "text").limit(most_rows).toPandas()
     return Languages(sample["text"].tolist(), sample["lang"].tolist(), landmarks)
 
 
