@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradeyard.operators.recent import with_recent_median
 from tradeyard.plans.curate import curated_table
 from tradeyard.plans.sql_parts import CURATED9, curated_history_cte
 from tradeyard.schema import CURATED_COLUMNS
@@ -52,25 +53,12 @@ def price_against_recent_sales_of(curated: DataFrame, days: int = 365, metres: i
     Similar homes differ by at most ``metres`` in whole m².  A ratio far from 1 is a typing error or an unusual
     deal.  Sales without a complex, a positive amount or a positive area are left out.
 
-    All sales of one complex, size and date have the same comparable ones, so these are looked up once.  Equal
-    prices of a date are counted before they move.  Dates are cut into blocks as long as the period, of which it
-    touches two, so a large complex is spread over its sizes and years.
+    Every sale is moved once, and about half of them a second time, whatever the number of comparable ones.
     """
-    cell = ["sgg_code", "apt_name", "size"]
     sales = curated.filter("sgg_code IS NOT NULL AND apt_name IS NOT NULL AND deal_amount > 0 AND exclusive_area > 0").select(
         *CURATED_COLUMNS, F.floor("exclusive_area").alias("size"), (F.col("deal_amount") / F.col("exclusive_area")).alias("ppm2"))
-    day = F.unix_date("deal_date")
-    block = F.floor(day / days)
-    known = sales.groupBy(*cell, day.alias("sold"), "ppm2").agg(F.count(F.lit(1)).alias("n")).withColumn("block", F.floor(F.col("sold") / days))
-    asked = sales.select(*cell, "deal_date").distinct().select(
-        *cell[:2], F.col("size").alias("own_size"), "deal_date", day.alias("day"),
-        F.explode(F.sequence(F.col("size") - metres, F.col("size") + metres)).alias("size"), F.array(block - 1, block).alias("blocks"),
-    ).withColumn("block", F.explode("blocks"))
-    pairs = asked.join(known, [*cell, "block"]).filter((F.col("sold") < F.col("day")) & (F.col("sold") >= F.col("day") - days))
-    usual = pairs.groupBy(*cell[:2], F.col("own_size").alias("size"), "deal_date").agg(
-        F.sum("n").alias("comparables"), F.percentile("ppm2", 0.5, F.col("n")).alias("usual_ppm2"))
-    return sales.join(usual, [*cell, "deal_date"], "left").select(
-        *CURATED_COLUMNS, F.coalesce("comparables", F.lit(0)).alias("comparables"), "usual_ppm2", (F.col("ppm2") / F.col("usual_ppm2")).alias("ratio"))
+    compared = with_recent_median(sales, ["sgg_code", "apt_name"], "size", "deal_date", "ppm2", days, metres)
+    return compared.select(*CURATED_COLUMNS, "comparables", F.col("median").alias("usual_ppm2"), (F.col("ppm2") / F.col("median")).alias("ratio"))
 
 
 def _same(level: tuple[str, ...], left: str, right: str) -> Column:
