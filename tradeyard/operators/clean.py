@@ -86,6 +86,9 @@ def clean_trade_records(records: DataFrame, keep: Sequence[str] = LINEAGE_COLUMN
     """Apply all field cleaning: trim, blanks to null, amount parsing, casts and the contract date.
 
     The result has ``keep`` columns followed by the twelve cleaned columns.  No row is dropped.
+
+    The date stands behind an explode of one element.  A later filter on it would otherwise be evaluated on the raw
+    fields, and parse them again for each time that the date names its parts.
     """
     typed = records.select(
         *_present(records, keep),
@@ -94,7 +97,7 @@ def clean_trade_records(records: DataFrame, keep: Sequence[str] = LINEAGE_COLUMN
     cleaned = typed.withColumns({c: fn.blank_to_null(c) for c in TEXT_COLUMNS})
     cleaned = cleaned.withColumn("deal_amount", fn.parse_amount("deal_amount"))
     d = fn.contract_date("deal_year", "deal_month", "deal_day")
-    return cleaned.withColumns({"deal_date": d}).withColumns(
+    return cleaned.select("*", F.explode(F.array(d)).alias("deal_date")).withColumns(
         {"year": F.year("deal_date"), "month": F.month("deal_date")}
     )
 
