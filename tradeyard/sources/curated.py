@@ -53,14 +53,16 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CURATED_SCHEMA).parquet(path).select(*CURATED_COLUMNS)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], covered: Sequence[tuple]) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], covered: Sequence[tuple],
+                       source: DataFrame | None = None) -> None:
     """Write ``df`` so that every ``covered`` partition holds its rows and nothing else.
 
     ``covered`` lists partition values in the order of ``partition_by``.  A dynamic overwrite leaves
-    alone the partitions for which it has no rows, so covered ones among them are emptied afterwards.
+    alone the partitions for which it has no rows, so covered ones among them are emptied afterwards.  ``source``
+    can be given when it has rows in the same partitions as ``df`` and is cheaper to look through.
     """
     write_partitioned(df, path, partition_by)
-    present = {tuple(row) for row in df.select(*partition_by).distinct().collect()}
+    present = {tuple(row) for row in (source or df).select(*partition_by).distinct().collect()}
     without_rows = [values for values in covered if values not in present]
     if not without_rows:
         return

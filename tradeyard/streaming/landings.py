@@ -91,7 +91,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: Lan
     partitions = sink.month_partitions(months)
     sink.replace_partitions(published, paths.curated, sink.PARTITIONS, partitions)
     sink.replace_partitions(set_aside(rows), paths.set_aside, ("deal_ymd",), [(m,) for m in months])
-    sink.replace_partitions(district_month_sales_of(published), paths.sales, sink.PARTITIONS, partitions)
+    sink.replace_partitions(district_month_sales_of(published), paths.sales, sink.PARTITIONS, partitions, source=published)
 
 
 def start(spark: SparkSession, source_dir: str, paths: LandingStreamPaths,
