@@ -84,6 +84,22 @@ def fetch_page(transport: Transport, sleep: Callable[[float], None], deal_ymd: s
             sleep(delay)
 
 
+def fetch_unit(transport: Transport, sleep: Callable[[float], None], run_id: str, deal_ymd: str, lawd_cd: str,
+               rows: int = PAGE_SIZE, **options) -> Iterator[dict]:
+    """Every attempt of every page of one unit, in order.  Stops at the first page that fails all attempts."""
+    page, pages = 1, 1
+    while page <= pages:
+        for attempt in fetch_page(transport, sleep, deal_ymd, lawd_cd, page, rows, **options):
+            yield {"run_id": run_id, **attempt}
+        if not is_valid(attempt["http_status"], attempt["body"]):
+            return
+        if page == 1:
+            body = ET.fromstring(attempt["body"]).find("body")
+            total, size = (int(body.findtext(name) or 0) for name in ("totalCount", "numOfRows"))
+            pages = -(-total // size) if size > 0 else 1
+        page += 1
+
+
 def fetch_pages(pages: DataFrame, run_id: str, connect: Callable[[dict], Transport],
                 sleep: Callable[[float], None] = time.sleep, rows: int = PAGE_SIZE, concurrency: int = 8) -> DataFrame:
     """Fetch every row of ``pages`` (``deal_ymd, lawd_cd, page_no``) on the executors.
