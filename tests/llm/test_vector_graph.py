@@ -53,3 +53,17 @@ def test_links_equal_brute_force(spark, monkeypatch, sizes):
 
 def test_empty_table(spark):
     assert vector_graph.near_duplicates(spark.createDataFrame([], VECTORS), 0.95).count() == 0
+
+
+def test_search_returns_the_pairs_in_range():
+    """A search lists what it finds, so its cost does not follow the number of vectors beside it."""
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(600, 16))
+    vectors[400:] = vectors[:200] + rng.normal(size=(200, 16)) * 0.1
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = vector_graph.pruned_neighbours(vectors)
+    lists = np.full((600, max(map(len, near))), -1)
+    for k, own in enumerate(near):
+        lists[k, : len(own)] = own
+    who, where = vector_graph.in_range(vectors, np.arange(600), vectors, lists, np.array([0]), 0.95)
+    assert sorted(zip(who.tolist(), where.tolist(), strict=True)) == [tuple(p) for p in np.argwhere(vectors @ vectors.T >= 0.95).tolist()]

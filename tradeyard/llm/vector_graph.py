@@ -37,6 +37,8 @@ SHARD_ROWS, REGION_ROWS, SEARCHES = 1024, 8192, 8192
 CENTRES, SAMPLE_NUMBERS = 1024, 1 << 22
 #: Neighbours kept in a list, and how much nearer a kept neighbour must be to replace another.
 DEGREE, ALPHA = 24, 1.2
+#: Nearest vectors, and others by chance, that a list of neighbours is chosen from.
+NEAREST, BY_CHANCE = 96, 32
 #: Expansions without a nearer vector that end the greedy walk, and searches that a task runs side by side.
 PATIENCE, TOGETHER = 8, 256
 #: Vectors whose links are counted in full, and the share of these links that must have been found.
@@ -69,19 +71,29 @@ def centres_of(sample: np.ndarray, count: int) -> np.ndarray:
 def pruned_neighbours(vectors: np.ndarray) -> list[np.ndarray]:
     """For each vector its nearest others, without those that a nearer one leads to, and some that chose it.
 
-    Of the vectors that chose one as a neighbour, those that fewest others chose are added, so that all can be reached.
+    They are chosen from the nearest ones and from some that chance gives, which lead on to other places.  Of the
+    vectors that chose one as a neighbour, those that fewest others chose are added, so that all can be reached.
     """
-    far = np.sqrt(np.maximum(2 - 2 * vectors @ vectors.T, 0))
-    left, rows, pairs = far.copy(), np.arange(len(vectors)), []
-    np.fill_diagonal(left, np.inf)
-    for _ in range(min(DEGREE, len(vectors) - 1)):
-        best = left.argmin(axis=1)
-        some = np.isfinite(left[rows, best])
-        pairs.append(np.stack([rows[some], best[some]]))
-        left[rows, best] = np.inf
-        left[some] = np.where(ALPHA * far[best[some]] <= far[some], np.inf, left[some])
+    count, rows = len(vectors), np.arange(len(vectors))
+    near = vectors @ vectors.T
+    np.fill_diagonal(near, -np.inf)
+    pool = np.argpartition(-near, NEAREST - 1, axis=1)[:, :NEAREST] if count > NEAREST else np.tile(rows, (count, 1))
+    chance = np.random.default_rng(count).integers(0, count, (count, BY_CHANCE))
+    pool = np.concatenate([pool, chance], axis=1)
+    own = np.take_along_axis(near, pool, axis=1)
+    order = np.argsort(-own, axis=1, kind="stable")
+    pool, own = np.take_along_axis(pool, order, axis=1), np.take_along_axis(own, order, axis=1)
+    far, left, pairs = np.maximum(2 - 2 * own, 0), own > -np.inf, []
+    np.fill_diagonal(near, 1.0)
+    for _ in range(min(DEGREE, count - 1)):
+        some = np.flatnonzero(left.any(axis=1))
+        at = left[some].argmax(axis=1)
+        best = pool[some, at]
+        pairs.append(np.stack([some, best]))
+        left[some] &= ALPHA**2 * np.maximum(2 - 2 * near[best[:, None], pool[some]], 0) > far[some]
+        left[some, at] = False
     source, target = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
-    chosen = np.bincount(target, minlength=len(vectors))
+    chosen = np.bincount(target, minlength=count)
     order = np.lexsort((chosen[source], target))
     back, to = source[order], target[order]
     early = np.arange(len(to)) - np.searchsorted(to, to) < DEGREE
@@ -90,54 +102,68 @@ def pruned_neighbours(vectors: np.ndarray) -> list[np.ndarray]:
     return np.split(ends[order], np.searchsorted(starts[order], rows[1:]))
 
 
-def in_range(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, lists: np.ndarray, medoids: np.ndarray, least: float) -> np.ndarray:
-    """Which vectors each query finds at a similarity of ``least``.
+def in_range(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, lists: np.ndarray, medoids: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and a vector that it finds at a similarity of ``least``, itself included.
 
     ``own`` is each query's place among the vectors, or -1.  ``lists`` has each vector's neighbours, filled up with -1.
     """
-    met = np.full((len(queries), len(vectors)), -np.inf)  # similarities to the vectors met so far
-    ahead = met.copy()  # the same, without those whose neighbours have been met
+    met, gone_on = np.zeros((2, len(queries), len(vectors)), bool)
+    found: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def meet(who: np.ndarray, where: np.ndarray) -> None:
-        new = (where >= 0) & (met[who, where] == -np.inf)
+    def meet(who: np.ndarray, where: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pairs that are new, each once, and their similarities."""
+        new = where >= 0
         who, where = who[new], where[new]
-        met[who, where] = ahead[who, where] = np.einsum("ij,ij->i", queries[who], vectors[where])
-
-    def go_on(who: np.ndarray, where: np.ndarray) -> None:
-        ahead[who, where] = -np.inf
-        meet(np.repeat(who, lists.shape[1]), lists[where].ravel())
+        new = ~met[who, where]
+        who, where = np.divmod(np.unique(who[new] * len(vectors) + where[new]), len(vectors))
+        met[who, where] = True
+        near = np.einsum("ij,ij->i", queries[who], vectors[where])
+        found.append((who[near >= least], where[near >= least]))
+        return who, where, near
 
     everyone = np.arange(len(queries))
-    meet(np.repeat(everyone, len(medoids)), np.tile(medoids, len(queries)))
-    meet(everyone, own)
-    best, tired = met.max(axis=1), np.zeros(len(queries), int)
-    while True:
-        where = ahead.argmax(axis=1)
-        walking = np.flatnonzero((tired < PATIENCE) & (ahead[everyone, where] > -np.inf))
-        if not len(walking):
-            break
-        go_on(walking, where[walking])
-        now = met[walking].max(axis=1)
+    ahead, nearness = np.zeros((len(queries), PATIENCE), int), np.full((len(queries), PATIENCE), -np.inf)
+
+    def look_ahead(who: np.ndarray, where: np.ndarray, near: np.ndarray) -> None:
+        """Keeps each query's nearest vectors whose neighbours have not been met."""
+        who, where, near = np.concatenate([np.repeat(everyone, PATIENCE), who]), np.concatenate([ahead.ravel(), where]), np.concatenate([nearness.ravel(), near])
+        order = np.lexsort((-near, who))
+        who, where, near = who[order], where[order], near[order]
+        place = np.arange(len(who)) - np.searchsorted(who, who)
+        some = place < PATIENCE
+        ahead[who[some], place[some]], nearness[who[some], place[some]] = where[some], near[some]
+
+    look_ahead(*meet(np.concatenate([everyone, np.repeat(everyone, len(medoids))]), np.concatenate([own, np.tile(medoids, len(queries))])))
+    best, tired = nearness[:, 0].copy(), np.zeros(len(queries), int)
+    while len(walking := np.flatnonzero((tired < PATIENCE) & (nearness[:, 0] > -np.inf))):
+        where = ahead[walking, 0]
+        gone_on[walking, where], nearness[walking, 0] = True, -np.inf
+        look_ahead(*meet(np.repeat(walking, lists.shape[1]), lists[where].ravel()))
+        now = nearness[walking, 0]
         tired[walking] = np.where(now > best[walking], 0, tired[walking] + 1)
-        best[walking] = now
-    while len((found := np.argwhere(ahead >= least))):
-        for begin in range(0, len(found), 20_000):
-            go_on(*found[begin : begin + 20_000].T)
-    return met >= least
-
-
-def spanning_links(near: np.ndarray, queries: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Few links that connect all that the pairs in ``near`` connect: everyone to the least id of its component."""
-    columns = np.flatnonzero(near.any(axis=0))
-    asking = np.flatnonzero(near.any(axis=1))
-    near, most = near[np.ix_(asking, columns)], np.iinfo(np.int64).max
-    if not len(columns):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    label, before = ids[columns], None
+        best[walking] = np.maximum(now, best[walking])
+    done = 0
+    while done < len(found):
+        who, where = found[done]
+        new = ~gone_on[who, where]
+        who, where = who[new], where[new]
+        for begin in range(0, len(who), 20_000):
+            some = slice(begin, begin + 20_000)
+            meet(np.repeat(who[some], lists.shape[1]), lists[where[some]].ravel())
+        done += 1
+    who, where = (np.concatenate(side) for side in zip(*found, strict=True))
+    return who, where
+
+
+def spanning_links(who: np.ndarray, where: np.ndarray, queries: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Few links that connect all that the pairs of a query and a vector connect: everyone to the least id of its component."""
+    asking, who = np.unique(who, return_inverse=True)
+    columns, where = np.unique(where, return_inverse=True)
+    of_query, label, before = queries[asking], ids[columns], None
     while before is None or (label != before).any():
-        before = label
-        of_query = np.minimum(np.where(near, label, most).min(axis=1), queries[asking])
-        label = np.minimum(label, np.where(near, of_query[:, None], most).min(axis=0))
+        before = label.copy()
+        np.minimum.at(of_query, who, label[where])
+        np.minimum.at(label, where, of_query[who])
     return np.concatenate([queries[asking], ids[columns]]), np.concatenate([of_query, label])
 
 
@@ -229,10 +255,13 @@ def search_graph(points: DataFrame, least: float, overlap: int) -> tuple[DataFra
                 some = slice(begin, begin + TOGETHER)
                 at = np.minimum(np.searchsorted(ids, queries[some]), len(ids) - 1)
                 at[ids[at] != queries[some]] = -1
-                found = in_range(asked[some], at, vectors, lists, medoids, least)
-                found[np.flatnonzero(at >= 0), at[at >= 0]] = False
-                out.append((queries[some], found @ copies, queries[some]))
-                linked = spanning_links(found, queries[some], ids)
+                who, where = in_range(asked[some], at, vectors, lists, medoids, least)
+                others_only = at[who] != where
+                who, where = who[others_only], where[others_only]
+                counts = np.zeros(len(at), np.int64)
+                np.add.at(counts, who, copies[where])
+                out.append((queries[some], counts, queries[some]))
+                linked = spanning_links(who, where, queries[some], ids)
                 out.append((linked[0], np.zeros(len(linked[0]), np.int64), linked[1]))
         columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, np.int64)] * 3
         return pa.table(dict(zip(("id", "found", "linked"), columns, strict=True)))
