@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tradeyard.plans.curate import read_published
+from tradeyard.plans.curate import current_documents, read_published
 from tradeyard.plans.fetch import run_attempts
 from tradeyard.plans.indicators import curated_table
 from tradeyard.plans.curate import curated_table_path
@@ -28,3 +28,17 @@ def test_report_reads_only_needed_columns(spark, sf01_dir):
     df = curated_table(spark, sf01_dir).groupBy("sgg_code").count()
     schema = plan_of(df).split("ReadSchema: ", 1)[1].split("\n")[0]
     assert "sgg_code" in schema and "apt_name" not in schema and "deal_amount" not in schema
+
+
+def without_small_tables(spark, make) -> str:
+    """The plan of ``make()`` when Spark takes no table for small enough to broadcast by itself."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return plan_of(make())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_documents_are_not_sorted_to_find_the_current_ones(spark, sf01_dir):
+    docs = Tables(spark, sf01_dir).raw_docs
+    assert "SortMergeJoin" not in without_small_tables(spark, lambda: current_documents(docs))

@@ -28,13 +28,13 @@ def current_versions(versions: DataFrame, id_col: str, extra: tuple[str, ...] =
 def flag_current(versions: DataFrame, id_col: str, flag: str = "current") -> DataFrame:
     """Add a boolean ``flag``: no other version of the same unit is later (ties: greater id).
 
-    The newest version per unit is an aggregate over the narrow key columns, joined back by unit; the
-    wide rows (whole documents) are not shuffled when the per-unit table is small enough for AQE to
-    broadcast.  The flag is computed from the joined column, so a later filter on it (or a check that
-    names it) cannot be evaluated below the join.
+    The newest version per unit is an aggregate over the narrow key columns, joined back by unit.  It is
+    broadcast, some 70 bytes for each month and district, so the wide rows (whole documents) are never
+    shuffled or sorted.  The flag is computed from the joined column, so a later filter on it (or a check
+    that names it) cannot be evaluated below the join.
     """
     newest = versions.groupBy(*UNIT).agg(F.max(F.struct("landed_at", id_col)).alias("_newest"))
-    joined = versions.join(newest, list(UNIT), "left")
+    joined = versions.join(F.broadcast(newest), list(UNIT), "left")
     return joined.withColumn(flag, F.struct("landed_at", id_col) == F.col("_newest")).drop("_newest")
 
 
