@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tradeyard.operators.current import current_items
 from tradeyard.plans.curate import current_documents, read_published
 from tradeyard.plans.fetch import run_attempts
 from tradeyard.plans.indicators import curated_table
@@ -42,3 +43,8 @@ def without_small_tables(spark, make) -> str:
 def test_documents_are_not_sorted_to_find_the_current_ones(spark, sf01_dir):
     docs = Tables(spark, sf01_dir).raw_docs
     assert "SortMergeJoin" not in without_small_tables(spark, lambda: current_documents(docs))
+
+
+def test_raw_records_are_not_sorted_to_find_the_current_ones(spark, sf01_dir):
+    t = Tables(spark, sf01_dir)
+    assert "SortMergeJoin" not in without_small_tables(spark, lambda: current_items(t.landings, t.trade_items))

@@ -52,11 +52,11 @@ def earliest_landings(landings: DataFrame) -> DataFrame:
 def items_of(landing_ids: DataFrame, items: DataFrame) -> DataFrame:
     """Trade items of the given landings, tagged with the landing's unit.
 
-    ``landing_ids`` holds ``landing_id, deal_ymd, lawd_cd``.  It is small next to the items, so AQE
-    turns this join into a broadcast when its measured size is under the broadcast threshold and keeps
-    a sort-merge join (with skew splitting for one huge landing) otherwise.
+    ``landing_ids`` holds ``landing_id, deal_ymd, lawd_cd``, one row for each month and district.  It is
+    broadcast, so the raw records are not shuffled before they are cleaned, and one huge landing stays spread
+    over the tasks that read it.
     """
-    return items.join(landing_ids.select("landing_id", *UNIT), "landing_id", "inner")
+    return items.join(F.broadcast(landing_ids.select("landing_id", *UNIT)), "landing_id", "inner")
 
 
 def current_items(landings: DataFrame, items: DataFrame, months: list[str] | None = None) -> DataFrame:
