@@ -165,10 +165,13 @@ def register_curated_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clear_month(spark: SparkSession, tables_dir: str, month: str = "202505") -> DataFrame:
-    """Remove one month from a copy of the curated table on explicit request, files included; read back."""
+    """Remove one month from a copy of the curated table on explicit request, files included; read back.
+
+    The table lies in months already, so the copy is written as it is read, without a shuffle.
+    """
     t = Tables(spark, tables_dir)
     path = new_location(spark, "curated-copy")
-    sink.write_partitioned(curated_table(spark, tables_dir), path, sink.PARTITIONS)
+    curated_table(spark, tables_dir).write.partitionBy(*sink.PARTITIONS).parquet(path)
     name = register_curated(spark, path)
     empty = landed_batches(t.landings, t.trade_items, [month]).filter(F.lit(False))
     reload_month(spark, name, path, empty, month, clear=True)
