@@ -84,7 +84,8 @@ def month_partitions(months: Sequence[str]) -> list[tuple[int, int]]:
 
 def in_months(months: Sequence[str], ymd_col: str | None = None):
     """Condition: the row's ``(year, month)`` is one of ``months`` (or its own ``ymd_col`` month)."""
-    ym = F.format_string("%04d%02d", F.col("year"), F.col("month"))
+    plain = F.when(F.col("year") >= 1000, (F.col("year") * 100 + F.col("month")).cast("string"))  # formatting is slow
+    ym = plain.otherwise(F.format_string("%04d%02d", F.col("year"), F.col("month")))
     if ymd_col is not None:
         return F.coalesce(ym == F.col(ymd_col), F.lit(False))
     return F.coalesce(ym.isin(list(months)), F.lit(False))
