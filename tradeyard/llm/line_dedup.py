@@ -39,9 +39,13 @@ def split_lines(docs: DataFrame) -> DataFrame:
 def entries(lines: DataFrame, edits: int) -> DataFrame:
     """``key`` and ``entry`` of ``lines``: hashes under which lines within ``edits`` edits of each other meet.
 
+    ``own`` tells that the entry is one of the line's own segments.  Of two lines that near, at least one meets the
+    other under a segment of its own.
+
     For a line as long as this one or up to ``edits`` characters shorter, each segment is looked for at
     the places to which the edits before it, and after it, can have moved it.  Each place is a row of its
     own before anything is hashed: one short expression is compiled well, twelve in one row are not.
+    Characters of equal width are found without reading the line up to them.
     """
     parts = edits + 1
     places = [
@@ -49,19 +53,22 @@ def entries(lines: DataFrame, edits: int) -> DataFrame:
         for shorter in range(parts) for k in range(parts)
         for move in range(max(-k, shorter - (edits - k)), min(k, shorter + (edits - k)) + 1)
     ]
-    placed = lines.select("key", "line", F.length("line").alias("length"), F.explode(F.array(*places)).alias("at"))
-    other, k = F.col("length") - F.col("at.shorter"), F.col("at.k")
+    wide = lines.select("key", F.encode("line", "UTF-32").alias("wide"))
+    placed = wide.select("key", "wide", F.explode(F.array(*places)).alias("at"))
+    other, k = (F.octet_length("wide") / 4).cast("int") - F.col("at.shorter"), F.col("at.k")
     base, longer = (other / parts).cast("int"), other % parts
     begin = base * k + F.greatest(F.lit(0), k - parts + longer)
     size = base + (longer >= parts - k).cast("int")
-    return placed.select("key", F.xxhash64(other, k, F.substring("line", begin + F.col("at.move") + 1, size)).alias("entry"))
+    segment = F.substring("wide", (begin + F.col("at.move")) * 4 + 1, size * 4)
+    own = (F.col("at.shorter") == 0) & (F.col("at.move") == 0)
+    return placed.select("key", F.xxhash64(other, k, segment).alias("entry"), own.alias("own"))
 
 
 def shortened(lines: DataFrame) -> DataFrame:
-    """``key`` and ``entry`` of ``lines``: each line whole, and without each one of its characters."""
+    """``key``, ``entry`` and ``own`` (always true) of ``lines``: each line whole, and without each one of its characters."""
     at = F.explode(F.sequence(F.lit(0), F.length("line"))).alias("at")
     rest = F.concat(F.substring("line", F.lit(1), F.col("at") - 1), F.substring("line", F.col("at") + 1, F.length("line")))
-    return lines.select("key", "line", at).select("key", F.xxhash64(rest).alias("entry"))
+    return lines.select("key", "line", at).select("key", F.xxhash64(rest).alias("entry"), F.lit(True).alias("own"))
 
 
 def _bit_word() -> Column:
@@ -87,15 +94,15 @@ def near_earlier(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
     length, long = F.length("line"), LEAST_SEGMENT * (edits + 1)
     # a line just long enough can be one character longer than a short one
     entered = entries(lines.where(length >= long), edits).union(shortened(lines.where(length.between(LEAST_LINE, long))))
-    shared = entered.groupBy("entry").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("entry")
+    shared = entered.groupBy("entry").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.max("own").alias("own")).where("own AND a != b").select("entry")
     shared = written(shared, "line-entries")
     likely = entered.join(F.broadcast(shared_bits(shared)), _bit_word()).where(F.getbit("bits", F.col("entry").bitwiseAND(63)) == 1)
-    met = written(likely.select("key", "entry").join(shared, "entry").distinct(), "line-meetings")
+    met = written(likely.select("key", "entry", "own").join(shared, "entry").distinct(), "line-meetings")
     texts = lines.select("key", "line").join(met.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
     rows = written(met.join(texts.join(firsts, "key"), "key"), "line-candidates")
-    earlier = rows.select("entry", F.col("line").alias("other"), F.col("first").alias("before"))
+    earlier = rows.select("entry", F.col("own").alias("theirs"), F.col("line").alias("other"), F.col("first").alias("before"))
     limit = F.when(F.least(length, F.length("other")) >= long, edits).otherwise(min(edits, 1))
-    near = (F.col("before") < F.col("first")) & F.levenshtein("line", "other", edits).between(0, limit)
+    near = (F.col("own") | F.col("theirs")) & (F.col("before") < F.col("first")) & F.levenshtein("line", "other", edits).between(0, limit)
     return rows.join(earlier.withColumnRenamed("entry", "met"), (F.col("entry") == F.col("met")) & near, "left_semi").select("key").distinct()
 
 
