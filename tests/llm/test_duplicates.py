@@ -1,8 +1,10 @@
 """Deduplication operators against brute force on rows made up for the test."""
 
 import random
+import tracemalloc
 from hashlib import sha256
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -180,3 +182,35 @@ def test_a_bucket_of_many_short_texts_is_cut_into_small_tiles(spark):
 def test_blank_lines_stay_whatever_ends_them(spark):
     docs = spark.createDataFrame([(k, f"line {k * 1000} of its own, unlike the rest: {'xyz'[k] * 30}\r\n\r\n \t\r\nend {k}\r", "k", "i", 1, 1) for k in range(3)], SCHEMA)
     assert line_dedup.drop_repeated_lines(docs).exceptAll(docs).count() == 0 and line_dedup.drop_repeated_lines(docs).count() == 3
+
+
+def test_near_lines_meet_under_a_segment_of_their_own(spark):
+    rng = random.Random(5)
+    pairs = []
+    for _ in range(60):
+        one = "".join(rng.choices("abcdéß한🙂 ", k=rng.randint(26, 60)))
+        other = list(one)
+        for _ in range(2):
+            at = rng.randrange(len(other))
+            other[at : at + rng.randint(0, 1)] = rng.choice(["", "x"])
+        pairs.append((one, "".join(other)))
+    lines = spark.createDataFrame([(2 * k + side, line) for k, pair in enumerate(pairs) for side, line in enumerate(pair)], "key long, line string")
+    found: dict[int, dict[int, bool]] = {}
+    for row in line_dedup.entries(lines, 2).collect():
+        of_line = found.setdefault(row["key"], {})
+        of_line[row["entry"]] = of_line.get(row["entry"], False) or row["own"]
+    for k in range(len(pairs)):
+        one, other = found[2 * k], found[2 * k + 1]
+        assert any(one[entry] or other[entry] for entry in one.keys() & other.keys()), pairs[k]
+
+
+def test_comparing_a_tile_takes_little_more_than_its_matrix():
+    rng = np.random.default_rng(1)
+    sets = [np.unique(rng.integers(0, 1 << 32, 12, dtype=np.uint32)) for _ in range(2400)]
+    sets[7] = sets[2000]
+    tracemalloc.start()
+    like = near_join.similar_pairs(sets, 0.8)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.argwhere(like).tolist() == [[7, 2000], [2000, 7]]
+    assert most < 15 * len(sets) ** 2

@@ -96,12 +96,17 @@ def similar_pairs(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     shared = np.zeros((len(sets), len(sets)), np.float32)
     order = np.argsort(column, kind="stable")
     column, of_set = column[order], of_set[order]
-    for begin in range(0, len(weight), 4096):
-        some = slice(*np.searchsorted(column, [begin, begin + 4096]))
-        present = np.zeros((len(sets), min(4096, len(weight) - begin)), np.float32)
+    # a few rows at a time, as each step needs several matrices besides the two kept
+    rows = [slice(begin, begin + 256) for begin in range(0, len(sets), 256)]
+    for begin in range(0, len(weight), 2048):
+        some = slice(*np.searchsorted(column, [begin, begin + 2048]))
+        present = np.zeros((len(sets), min(2048, len(weight) - begin)), np.float32)
         present[of_set[some], column[some] - begin] = 1
-        shared += (present * weight[begin : begin + 4096]) @ present.T
-    like = shared >= similarity * (sizes[:, None] + sizes - shared) - 1e-3
+        for part in rows:
+            shared[part] += (present[part] * weight[begin : begin + 2048].astype(np.float32)) @ present.T
+    like = np.empty(shared.shape, bool)
+    for part in rows:
+        like[part] = shared[part] >= similarity * (sizes[part, None] + sizes - shared[part]) - 1e-3
     np.fill_diagonal(like, False)
     return like
 
