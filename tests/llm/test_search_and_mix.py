@@ -92,3 +92,13 @@ def test_packing_round_trip(spark):
         ends = np.cumsum([length for _, length in sorted(parts)])
         assert [offset for offset, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] in {1 << n for n in range(12)}
     assert packing.packed_pieces(docs.limit(0), path).count() == 0
+
+
+def test_forgotten_words_are_encoded_anew():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [b"One word, two words; a third.", b"Caf\xc3\xa9, word. A Fourth, third!", b"one caf\xc3\xa9; the fourth: 12 words"]
+    words = packing.WordTokenizer(path)
+    for text in texts * 2:
+        assert words.encode([text])[0].tolist() == words.tokenizer.encode(text.decode(), add_special_tokens=False).ids
+        words.forget(4)
+        assert [*words.known] == [b"One", b"word,", b"two", b"words;"]

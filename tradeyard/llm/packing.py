@@ -28,7 +28,9 @@ from tradeyard.llm.storage import read
 
 PIECES = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, ids binary"
 #: Words whose ids a task remembers, and tokens it holds in partially filled sequences before it closes them.
-MOST_WORDS, MOST_HELD = 1_500_000, 16_000_000
+MOST_WORDS, MOST_HELD = 1_000_000, 16_000_000
+#: Words that a Python worker still remembers between tasks, when other steps need the memory.
+KEPT_WORDS = 150_000
 
 
 class WordTokenizer:
@@ -49,16 +51,25 @@ class WordTokenizer:
         # the model sees bytes as characters: printable ones as themselves, the others from 256 on
         shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
         self.letters = {b: chr(b) for b in shown} | {b: chr(256 + k) for k, b in enumerate(sorted({*range(256)} - {*shown}))}
-        self.forget()
-
-    def forget(self) -> None:
         self.known, self.parts = Numbered(), {}
         self.ids, self.begins = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def forget(self, kept: int) -> None:
+        """Keeps so many of the words met first; common words are among them."""
+        self.known = Numbered(islice(self.known.items(), kept))
+        self.begins = self.begins[: len(self.known) + 1].copy()
+        self.ids = self.ids[: self.begins[-1]].copy()
+
     def of_letters(self, run: str) -> list[int]:
         if (ids := self.parts.get(run)) is None:
-            seen = run if run.isascii() else "".join(map(self.letters.__getitem__, run.encode()))
-            ids = self.parts[run] = [token.id for token in self.tokenizer.model.tokenize(seen)]
+            word = run.encode()
+            number = self.known.get(word, len(self.begins))
+            if number < len(self.begins) - 1:
+                ids = self.ids[self.begins[number] : self.begins[number + 1]].tolist()
+            else:
+                seen = run if run.isascii() else "".join(map(self.letters.__getitem__, word))
+                ids = [token.id for token in self.tokenizer.model.tokenize(seen)]
+            self.parts[run] = ids
         return ids
 
     def of_word(self, word: str) -> list[int]:
@@ -70,13 +81,14 @@ class WordTokenizer:
     def encode(self, texts: list[bytes | None]) -> list[np.ndarray]:
         """The ids of each text; null is taken as empty."""
         if len(self.known) > MOST_WORDS:
-            self.forget()
+            self.forget(MOST_WORDS // 2)
         before = len(self.known)
         numbers = [np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)) for words in ((text or b"").split() for text in texts)]
         if len(self.known) > before:
             new = [self.of_word(word.decode()) for word in islice(self.known, before, None)]
             self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum([len(ids) for ids in new])])
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.uint32)])
+            self.parts = {}  # from now on their ids are looked up by word
         return [self.of_numbers(word) for word in numbers]
 
     def of_numbers(self, word: np.ndarray) -> np.ndarray:
@@ -189,6 +201,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2
             for doc_id, ids in zip(part.column("doc_id").to_pylist(), words.encode(texts), strict=True):
                 packer.add(doc_id, np.append(ids, np.uint32(end_id)))
             yield packer.take()
+        words.forget(KEPT_WORDS)
         packer.finish()
         yield packer.take()
 

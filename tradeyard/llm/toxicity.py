@@ -17,7 +17,7 @@ from math import exp, log1p
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +27,7 @@ from tradeyard.llm.storage import read
 TOKEN = re.compile(r"[^\W_]+")
 PREFIXES = range(3, 9)
 WINDOW = 32
+SPANS = pa.list_(pa.struct({"begin": pa.int32(), "end": pa.int32()}))
 #: Words whose emissions a task remembers.
 MOST_WORDS = 100_000
 
@@ -237,11 +238,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 1200, m
 def toxicity(text: Column, model: ToxicityModel) -> Column:
     """A struct of ``score`` and ``spans``, each the begin and end of a toxic passage in characters."""
 
-    @F.pandas_udf("score double, spans array<struct<begin: int, end: int>>")
-    def tag(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("score double, spans array<struct<begin: int, end: int>>")
+    def tag(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             scores, spans = [], []
-            for text in texts:
+            for text in (value.as_py() for value in texts):  # a batch may hold many long texts, so they are copied one by one
                 found = model.tokens(text)
                 scores.append(model.score(text, found))
                 own: list[dict] = []
@@ -251,7 +252,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
                     else:
                         own.append({"begin": begin, "end": end})
                 spans.append(own)
-            yield pd.DataFrame({"score": scores, "spans": spans})
+            yield pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(spans, SPANS)], ["score", "spans"])
 
     return tag.asNondeterministic()(text)
 
