@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from tradeyard.operators import quantiles
 from tradeyard.operators.quantiles import exact_median
 
 
@@ -39,3 +41,12 @@ def test_selection_with_clustered_values(spark):
 def test_values_without_a_range_are_refused(spark):
     with pytest.raises(ValueError, match="finite"):
         exact_median(spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", math.nan)], "g string, v double"), ["g"], "v")
+
+
+def test_more_values_are_sorted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "TASK_VALUES", 100)
+    rows = [(f"g{k % 7}", float(k)) for k in range(2050)]
+    _check(spark, rows)
+    found = exact_median(spark.createDataFrame(rows, "g string, v double"), ["g"], "v")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"RepartitionByExpression \[.*\], 21\b", plan), plan

@@ -39,7 +39,7 @@ def split_lines(docs: DataFrame) -> DataFrame:
 def entries(lines: DataFrame, edits: int) -> DataFrame:
     """``key`` and ``entry`` of ``lines``: hashes under which lines within ``edits`` edits of each other meet.
 
-    ``own`` tells that the entry is one of the line's own segments.  Of two lines that near, at least one meets the
+    ``own`` tells that the entry is one of the line's own segments.  Of two near lines, at least one meets the
     other under a segment of its own.
 
     For a line as long as this one or up to ``edits`` characters shorter, each segment is looked for at
