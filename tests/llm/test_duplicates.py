@@ -204,6 +204,24 @@ def test_near_lines_meet_under_a_segment_of_their_own(spark):
         assert any(one[entry] or other[entry] for entry in one.keys() & other.keys()), pairs[k]
 
 
+def test_only_lines_with_a_like_one_are_compared(spark):
+    """Texts of lines like no other stay where they are; near lines are compared at all lengths, copies of one line are not."""
+    rng = random.Random(3)
+    line = lambda length: "".join(rng.choices("abcdefghijklmnopéß한🙂 ", k=length))
+    rows, near = [line(rng.randint(24, 300)) for _ in range(2000)], set()
+    rows += rows[:50]
+    for length in [*range(24, 70), *range(94, 100), *range(126, 134), *range(254, 262)] * 3:
+        one = other = line(length)
+        for _ in range(2 if length > 25 else 1):
+            at = rng.randrange(len(other))
+            other = other[:at] + rng.choice(["", "x", other[at] + "y"]) + other[at + 1 :]
+        near |= {one, other} if one != other else set()
+        rows += [one, other]
+    lines = line_dedup.split_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    found = [row.line for row in line_dedup.compared_lines(lines, 2).where("length(line) > 24").collect()]
+    assert len(found) == len(set(found)) and set(found) == {x for x in near if len(x) > 24}
+
+
 def test_comparing_a_tile_takes_little_more_than_its_matrix():
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.integers(0, 1 << 32, 12, dtype=np.uint32)) for _ in range(2400)]

@@ -7,6 +7,9 @@ little shorter.  Lines that meet under an entry are compared with a banded edit
 beyond the limit.  A line goes if any earlier line is that near, judged on the input and not on what is
 left of it.  Everything is DataFrame expressions.
 
+Most lines are like no other.  A few rougher entries a line tell the others first, and only the texts of those are
+moved and compared.
+
 Segments of short lines would be shared by many unlike lines.  They may differ by one edit only, and meet
 under what is left of them without any one character.  Lines under 12 characters only go when equal.
 
@@ -16,7 +19,7 @@ Rows that repeat a document id count as one document.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeyard.llm.storage import read, written
@@ -26,8 +29,8 @@ EDITS = 2
 LEAST_SEGMENT = 8
 #: Characters from which on a short line is compared for one edit.
 LEAST_LINE = 12
-#: Bits of the map that rules out entries of one line only.
-SHARED_BITS = 1 << 26
+#: Bits of the map that rules out lines like no other.
+MARKED_BITS = 1 << 26
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -71,18 +74,57 @@ def shortened(lines: DataFrame) -> DataFrame:
     return lines.select("key", "line", at).select("key", F.xxhash64(rest).alias("entry"), F.lit(True).alias("own"))
 
 
+def rough_entries(lines: DataFrame, edits: int) -> DataFrame:
+    """Fewer entries than those of ``entries``, under which near lines meet too, but also lines of other lengths.
+
+    Lengths are rounded down to three leading bits, and segments cut from the rounded length, the first ones counted from
+    the start of a line and the last ones from its end.  Some segment has as many edits before it as there are segments
+    before it, and no more edits after it than segments after it, so few places remain for each.  Where a line up to
+    ``edits`` characters shorter is rounded to another length, the line is entered under that one too.
+    """
+    parts = edits + 1
+    places = [(k, move) for k in range(parts) for move in range(-min(k, edits - k), min(k, edits - k) + 1)]
+    under = lambda *sides: F.array(*(F.struct(F.lit(side).alias("shorter"), F.lit(k).alias("k"), F.lit(move).alias("move")) for side in sides for k, move in places))
+    rounded = lambda length: length - length % F.pow(F.lit(2), F.floor(F.log2(length)) - 2).cast("int")
+    wide = lines.select("key", F.encode("line", "UTF-32").alias("wide"), F.length("line").alias("length"))
+    wide = wide.withColumns({"same": rounded(F.col("length")), "less": rounded(F.greatest(F.col("length") - edits, F.lit(LEAST_SEGMENT * parts)))})
+    placed = wide.select("*", F.explode(F.when(F.col("same") == F.col("less"), under(False)).otherwise(under(False, True))).alias("at"))
+    other, k = F.when(F.col("at.shorter"), F.col("less")).otherwise(F.col("same")), F.col("at.k")
+    size = (other / parts).cast("int")
+    begin = F.when(k <= edits - k, k * size).otherwise(F.col("length") - (parts - k) * size)
+    segment = F.substring("wide", (begin + F.col("at.move")) * 4 + 1, size * 4)
+    return placed.select("key", F.xxhash64(other, k, segment).alias("entry"), (F.col("at.move") == 0).alias("own"))
+
+
+def meetings(entered: DataFrame) -> DataFrame:
+    """The rows of ``entered`` whose entry belongs to different lines and is a segment of its own for one of them."""
+    same = Window.partitionBy("entry")
+    met = entered.select("*", F.min("key").over(same).alias("least"), F.max("key").over(same).alias("most"), F.max("own").over(same).alias("owned"))
+    return met.where("owned AND least != most").select("key", "entry", "own")
+
+
 def _bit_word() -> Column:
-    return F.shiftright(F.col("entry").bitwiseAND(SHARED_BITS - 1), 6) == F.col("word")
+    return F.shiftright(F.col("key").bitwiseAND(MARKED_BITS - 1), 6)
 
 
-def shared_bits(shared: DataFrame) -> DataFrame:
-    """A bitmap of entries, 64 bits to a row, in which an entry's lowest bits are its place.
+def marked_bits(keys: DataFrame) -> DataFrame:
+    """A bitmap of keys, 64 bits to a row, in which a key's lowest bits are its place.
 
-    It tells most entries that no other line shares before they are shuffled.  It never has more than a million rows;
-    the more entries there are to mark, the fewer others it can rule out.
+    It tells most other lines before their texts are shuffled.  It never has more than a million rows; the more keys
+    there are to mark, the fewer others it can rule out.
     """
-    word = F.shiftright(F.col("entry").bitwiseAND(SHARED_BITS - 1), 6).alias("word")
-    return shared.groupBy(word).agg(F.bit_or(F.expr("shiftleft(1L, CAST(entry & 63 AS INT))")).alias("bits"))
+    return keys.groupBy(_bit_word().alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(key & 63 AS INT))")).alias("bits"))
+
+
+def compared_lines(lines: DataFrame, edits: int) -> DataFrame:
+    """``key`` and ``line``, once each, of the lines that may be near another one: short ones, and those that share a rough entry."""
+    length, long = F.length("line"), LEAST_SEGMENT * (edits + 1)
+    shared = written(meetings(rough_entries(lines.where(length >= long), edits)).select("key").distinct(), "line-shared")
+    short = length.between(LEAST_LINE, long)
+    marked = F.getbit("bits", F.col("key").bitwiseAND(63)) == 1
+    likely = lines.select("key", "line").join(F.broadcast(marked_bits(shared)), _bit_word() == F.col("word"), "left").where(short | marked)
+    once = likely.select("key", "line").dropDuplicates(["key"]).join(shared.withColumn("shared", F.lit(True)), "key", "left")
+    return written(once.where(short | F.col("shared")).select("key", "line"), "line-compared")
 
 
 def near_earlier(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
@@ -92,13 +134,10 @@ def near_earlier(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
     ``firsts`` has the place where each line occurs first.
     """
     length, long = F.length("line"), LEAST_SEGMENT * (edits + 1)
+    texts = compared_lines(lines, edits)
     # a line just long enough can be one character longer than a short one
-    entered = entries(lines.where(length >= long), edits).union(shortened(lines.where(length.between(LEAST_LINE, long))))
-    shared = entered.groupBy("entry").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.max("own").alias("own")).where("own AND a != b").select("entry")
-    shared = written(shared, "line-entries")
-    likely = entered.join(F.broadcast(shared_bits(shared)), _bit_word()).where(F.getbit("bits", F.col("entry").bitwiseAND(63)) == 1)
-    met = written(likely.select("key", "entry", "own").join(shared, "entry").distinct(), "line-meetings")
-    texts = lines.select("key", "line").join(met.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
+    entered = entries(texts.where(length >= long), edits).union(shortened(texts.where(length.between(LEAST_LINE, long))))
+    met = written(meetings(entered).distinct(), "line-meetings")
     rows = written(met.join(texts.join(firsts, "key"), "key"), "line-candidates")
     earlier = rows.select("entry", F.col("own").alias("theirs"), F.col("line").alias("other"), F.col("first").alias("before"))
     limit = F.when(F.least(length, F.length("other")) >= long, edits).otherwise(min(edits, 1))
