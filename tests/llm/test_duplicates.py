@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tradeyard.llm import line_dedup, near_join, paragraph_dedup, repeated_bytes
+from tradeyard.llm import line_dedup, marks, near_join, paragraph_dedup, repeated_bytes
 
 SCHEMA = "doc_id long, text string, key string, id string, first int, row int"
 
@@ -232,3 +232,12 @@ def test_comparing_a_tile_takes_little_more_than_its_matrix():
     tracemalloc.stop()
     assert np.argwhere(like).tolist() == [[7, 2000], [2000, 7]]
     assert most < 15 * len(sets) ** 2
+
+
+def test_most_rows_that_a_join_would_drop_are_ruled_out(spark):
+    wanted = spark.range(0, 100_000, 100)
+    rows = spark.range(100_000).union(spark.sql("SELECT CAST(NULL AS LONG)"))
+    kept = [row.id for row in marks.likely_rows(rows, "id", wanted).collect()]
+    assert {*range(0, 100_000, 100)} <= set(kept) and len(kept) < 1100
+    more = {row.id for row in marks.likely_rows(rows, "id", wanted, anyway=F.col("id") % 100 == 7).collect()}
+    assert more == set(kept) | {*range(7, 100_000, 100)}

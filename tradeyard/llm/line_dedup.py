@@ -19,9 +19,10 @@ Rows that repeat a document id count as one document.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradeyard.llm.marks import likely_rows
 from tradeyard.llm.storage import read, written
 
 EDITS = 2
@@ -29,8 +30,6 @@ EDITS = 2
 LEAST_SEGMENT = 8
 #: Characters from which on a short line is compared for one edit.
 LEAST_LINE = 12
-#: Bits of the map that rules out lines like no other.
-MARKED_BITS = 1 << 26
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -103,27 +102,12 @@ def meetings(entered: DataFrame) -> DataFrame:
     return met.where("owned AND least != most").select("key", "entry", "own")
 
 
-def _bit_word() -> Column:
-    return F.shiftright(F.col("key").bitwiseAND(MARKED_BITS - 1), 6)
-
-
-def marked_bits(keys: DataFrame) -> DataFrame:
-    """A bitmap of keys, 64 bits to a row, in which a key's lowest bits are its place.
-
-    It tells most other lines before their texts are shuffled.  It never has more than a million rows; the more keys
-    there are to mark, the fewer others it can rule out.
-    """
-    return keys.groupBy(_bit_word().alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(key & 63 AS INT))")).alias("bits"))
-
-
 def compared_lines(lines: DataFrame, edits: int) -> DataFrame:
     """``key`` and ``line``, once each, of the lines that may be near another one: short ones, and those that share a rough entry."""
     length, long = F.length("line"), LEAST_SEGMENT * (edits + 1)
     shared = written(meetings(rough_entries(lines.where(length >= long), edits)).select("key").distinct(), "line-shared")
     short = length.between(LEAST_LINE, long)
-    marked = F.getbit("bits", F.col("key").bitwiseAND(63)) == 1
-    likely = lines.select("key", "line").join(F.broadcast(marked_bits(shared)), _bit_word() == F.col("word"), "left").where(short | marked)
-    once = likely.select("key", "line").dropDuplicates(["key"]).join(shared.withColumn("shared", F.lit(True)), "key", "left")
+    once = likely_rows(lines.select("key", "line"), "key", shared, anyway=short).dropDuplicates(["key"]).join(shared.withColumn("shared", F.lit(True)), "key", "left")
     return written(once.where(short | F.col("shared")).select("key", "line"), "line-compared")
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tradeyard.llm.batches import text_slices
 from tradeyard.llm.components import connected_components
+from tradeyard.llm.marks import likely_rows
 from tradeyard.llm.shingles import band_hashes, mixed, text_shingles, tune_bands
 from tradeyard.llm.storage import read, written
 
@@ -60,7 +61,9 @@ def bucket_tiles(signed: DataFrame) -> tuple[DataFrame, int]:
     A bucket whose texts have many n-grams is dealt into blocks, and each pair of blocks is a tile.  Of
     buckets that hold the same texts only the first counts.
     """
-    members = signed.select("id", "size", F.posexplode("bands").alias("band", "bucket"))
+    every = signed.select("id", "size", F.posexplode("bands").alias("band", "bucket"))
+    shared = written(every.groupBy("bucket").count().where("count > 1").select("bucket"), "near-shared")
+    members = likely_rows(every, "bucket", shared)
     held = members.groupBy("bucket").agg(
         F.count("*").alias("texts"), F.sum(F.col("size") + TEXT_SHINGLES).alias("held"), F.min("id").alias("least"), F.min("band").alias("band"), F.bit_xor(F.xxhash64("id")).alias("who")
     )
@@ -71,7 +74,8 @@ def bucket_tiles(signed: DataFrame) -> tuple[DataFrame, int]:
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     met = members.join(buckets, "bucket").select("id", "band", "bucket", own.alias("own"), other.alias("other"))
     tile = F.struct("bucket", "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own")
-    return met.groupBy("id").agg(F.collect_list(tile).alias("tiles")).join(signed.select("id", "bands"), "id"), shelves
+    tiles = written(met.groupBy("id").agg(F.collect_list(tile).alias("tiles")), "near-tiles")
+    return written(tiles.join(likely_rows(signed.select("id", "bands"), "id", tiles), "id"), "near-met"), shelves
 
 
 def alike(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
@@ -161,7 +165,7 @@ def links(texts: DataFrame, met: DataFrame, shelves: int, similarity: float) ->
         columns = [np.concatenate(c).astype(np.int64) for c in zip(*found, strict=True)] or [np.zeros(0, np.int64)] * 3
         return pa.table(dict(zip(("id", "root", "links"), columns, strict=True)))
 
-    rows = texts.select("id", "text").join(met, "id")
+    rows = likely_rows(texts.select("id", "text"), "id", met).join(met, "id")
     spread = rows.mapInArrow(expand, "id long, bands array<long>, bucket long, band int, low int, high int, own int, ngrams binary")
     # small tiles share a task call; their number follows what all tiles hold
     return spread.groupBy(F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(shelves)).alias("shelf")).applyInArrow(compare, "id long, root long, links long")

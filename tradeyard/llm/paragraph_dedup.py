@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeyard.llm.batches import text_slices
+from tradeyard.llm.marks import likely_rows
 from tradeyard.llm.near_join import near_classes
 from tradeyard.llm.shingles import byte_sums, mixed, string_hashes
 from tradeyard.llm.storage import read, written
@@ -154,7 +155,7 @@ def exact_repeats(docs: DataFrame) -> DataFrame:
     stretches = split_stretches(docs)
     held = stretches.where("NOT again").groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
     shared = written(held.where("least < most").select("key", "least"), "paragraph-stretches")
-    return stretches.join(shared, "key", "left").where("again OR doc_id > least").select("doc_id", "first", "last")
+    return likely_rows(stretches, "key", shared, anyway=F.col("again")).join(shared, "key", "left").where("again OR doc_id > least").select("doc_id", "first", "last")
 
 
 def near_repeats(docs: DataFrame) -> DataFrame:
